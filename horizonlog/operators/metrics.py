@@ -243,3 +243,27 @@ FROM a LEFT JOIN f USING (email)"""
 
 CUSTOMER_LOG_SQL = _customer_log_sql(HORIZONS, DEFAULT_RUN_DATE)
 CUSTOMER_LOG_LEGACY_LAYOUT_SQL = _customer_log_sql(HORIZONS, DEFAULT_RUN_DATE, legacy=True)
+
+_LOG_CTE = f"log AS ({CUSTOMER_LOG_SQL})"
+
+LIFETIME_STATS_SQL = f"""WITH {_LOG_CTE}
+SELECT email, first_order_date, latest_order_date, lifetime_spend, lifetime_order_cnt FROM log"""
+
+LIFETIME_AOV_SQL = f"""WITH {_LOG_CTE} SELECT email, lifetime_aov FROM log"""
+
+HORIZON_SPEND_FREQ_SQL = f"""WITH {_LOG_CTE}
+SELECT email, spend_60_days AS spend_n_days, freq_60_days AS freq_n_days FROM log
+WHERE freq_60_days IS NOT NULL"""
+
+HORIZON_AOV_SQL = f"""WITH {_LOG_CTE}
+SELECT email, aov_60_days AS aov_n_days FROM log WHERE freq_60_days IS NOT NULL"""
+
+ATTACH_HORIZON_METRICS_SQL = f"""WITH {_LOG_CTE}
+SELECT email, lifetime_spend, lifetime_order_cnt, spend_30_days AS spend_n,
+       freq_30_days AS freq_n, aov_30_days AS aov_n FROM log"""
+
+CUSTOMER_LOG_SORTED_SQL = f"""WITH {_LOG_CTE}
+SELECT email, lifetime_spend FROM log ORDER BY encode(email)"""
+
+OUTPUT_ROW_COUNT_SQL = """
+SELECT COUNT(DISTINCT email) AS "rows" FROM line_items WHERE email <> ''"""

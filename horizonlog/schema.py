@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 from horizonlog.config import HORIZONS
 
 # Raw line items as the lake holds them: every business value is text.
+# Arrival times are UTC wall-clock values without a zone (TIMESTAMP_NTZ), so
+# their calendar day never depends on the session time zone.
 RAW_LINE_ITEM_SCHEMA = T.StructType([
     T.StructField("line_item_id", T.LongType()),
     T.StructField("order_id", T.StringType()),
@@ -16,7 +18,7 @@ RAW_LINE_ITEM_SCHEMA = T.StructType([
     T.StructField("sku_name", T.StringType()),
     T.StructField("quantity", T.StringType()),
     T.StructField("price", T.StringType()),
-    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("ingested_at", T.TimestampNTZType()),
     T.StructField("partition_date", T.StringType()),
 ])
 
@@ -32,7 +34,7 @@ LOG_FILE_LINE_SCHEMA = T.StructType([
 RUN_REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("as_of", T.StringType()),
-    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
     T.StructField("trigger_kind", T.StringType()),
     T.StructField("legacy_freq", T.BooleanType()),
 ])
