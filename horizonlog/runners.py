@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from horizonlog.config import DEFAULT_RUN_DATE
-from horizonlog.operators import analytics, cohorts, metrics, prepare, quality
-from horizonlog.sources.tables import read_line_items
+from horizonlog.operators import analytics, cohorts, metrics, prepare, quality, snapshots
+from horizonlog.sources.tables import read_line_items, read_log_file_lines, read_run_requests
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,3 +213,43 @@ def repeat_purchase_rate(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame
 
 def horizon_maturity_counts(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     return analytics.horizon_maturity_counts(_lines(spark, tables_dir), as_of)
+
+
+# --- published snapshots ------------------------------------------------------------
+
+def _log_lines(spark, tables_dir) -> DataFrame:
+    return read_log_file_lines(spark, tables_dir)
+
+
+def snapshot_typed_read(spark, tables_dir, day=None) -> DataFrame:
+    return snapshots.snapshot_typed_read(_log_lines(spark, tables_dir), day)
+
+
+def snapshot_file_quarantine(spark, tables_dir) -> DataFrame:
+    return snapshots.snapshot_file_quarantine(_log_lines(spark, tables_dir))
+
+
+def snapshot_partition_inventory(spark, tables_dir) -> DataFrame:
+    return snapshots.snapshot_partition_inventory(_log_lines(spark, tables_dir))
+
+
+def snapshot_day_over_day(spark, tables_dir, day_before=snapshots.DEFAULT_DAY_BEFORE,
+                          day_after=snapshots.DEFAULT_DAY_AFTER) -> DataFrame:
+    return snapshots.snapshot_day_over_day(_log_lines(spark, tables_dir), day_before, day_after)
+
+
+def snapshot_latest_per_customer(spark, tables_dir) -> DataFrame:
+    return snapshots.snapshot_latest_per_customer(_log_lines(spark, tables_dir))
+
+
+def legacy_snapshot_normalize(spark, tables_dir) -> DataFrame:
+    return snapshots.legacy_snapshot_normalize(_log_lines(spark, tables_dir))
+
+
+def snapshot_partition_date(spark, tables_dir) -> DataFrame:
+    return snapshots.snapshot_partition_date(read_run_requests(spark, tables_dir))
+
+
+def pending_snapshot_runs(spark, tables_dir) -> DataFrame:
+    return snapshots.pending_snapshot_runs(read_run_requests(spark, tables_dir),
+                                           _log_lines(spark, tables_dir))
