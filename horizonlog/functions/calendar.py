@@ -49,4 +49,7 @@ def to_date_value(value) -> _dt.date:
 
 
 def date_lit(value) -> Column:
+    """A run date as a literal, or a date column passed through."""
+    if isinstance(value, Column):
+        return value
     return F.lit(to_date_value(value))

@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS, MONEY_SUM_TYPE
-from horizonlog.functions.calendar import date_lit
-from horizonlog.functions.parsing import money_sum
+from horizonlog.functions.calendar import date_lit, to_date_value
+from horizonlog.functions.parsing import money_sum, parse_order_day
 from horizonlog.operators.prepare import TYPED_LINES_SQL, customer_lines
 from horizonlog.schema import customer_log_columns
 
@@ -196,6 +196,22 @@ def output_row_count(raw: DataFrame) -> DataFrame:
     return emails.distinct().agg(F.count(F.lit(1)).alias("rows"))
 
 
+def known_lines(raw: DataFrame, as_of) -> DataFrame:
+    """Lines known before a past run date: dated before it and ingested by then.
+
+    The arrival filter compares the raw ``ingested_at`` column with a literal,
+    so it is pushed into the Parquet scan; the day filter follows parsing.
+    """
+    cutoff = F.lit(f"{to_date_value(as_of)} 00:00:00").cast("timestamp_ntz")
+    return (raw.where(F.col("ingested_at") < cutoff)
+            .where(parse_order_day("order_date") <= F.date_sub(date_lit(as_of), 1)))
+
+
+def point_in_time_customer_log(raw: DataFrame, as_of, horizons=HORIZONS) -> DataFrame:
+    """The customer log as a run on ``as_of`` would have computed it."""
+    return customer_log(known_lines(raw, as_of), as_of, horizons)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB). Written with COUNT(DISTINCT) and FILTER so that it
 # shares nothing with the Spark plan above.
@@ -267,3 +283,15 @@ SELECT email, lifetime_spend FROM log ORDER BY encode(email)"""
 
 OUTPUT_ROW_COUNT_SQL = """
 SELECT COUNT(DISTINCT email) AS "rows" FROM line_items WHERE email <> ''"""
+
+
+def _point_in_time_sql(as_of: str) -> str:
+    base = _customer_log_sql(HORIZONS, as_of)
+    known = (f"(SELECT * FROM line_items WHERE ingested_at < TIMESTAMP '{as_of} 00:00:00')")
+    body = base.replace("FROM line_items) p", f"FROM {known}) p", 1)
+    return body.replace("WHERE email IS NOT NULL AND email <> ''",
+                        f"WHERE email IS NOT NULL AND email <> '' AND order_day <= DATE '{as_of}' - INTERVAL 1 DAY", 1)
+
+
+POINT_IN_TIME_RUN_DATE = "2024-07-01"
+POINT_IN_TIME_CUSTOMER_LOG_SQL = _point_in_time_sql(POINT_IN_TIME_RUN_DATE)

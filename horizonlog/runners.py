@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from horizonlog.config import DEFAULT_RUN_DATE
 from horizonlog.operators import analytics, cohorts, metrics, prepare, quality, snapshots
-from horizonlog.sources.tables import read_line_items, read_log_file_lines, read_run_requests
+from horizonlog.plans import backfill, daily_job, snapshot_table
+from horizonlog.session import fresh_name, fresh_work_dir
+from horizonlog.sources.tables import (read_line_items, read_log_file_lines, read_run_requests,
+                                      table_path)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,3 +256,67 @@ def snapshot_partition_date(spark, tables_dir) -> DataFrame:
 def pending_snapshot_runs(spark, tables_dir) -> DataFrame:
     return snapshots.pending_snapshot_runs(read_run_requests(spark, tables_dir),
                                            _log_lines(spark, tables_dir))
+
+
+# --- publishing ------------------------------------------------------------------------
+
+def point_in_time_customer_log(spark, tables_dir,
+                               as_of=metrics.POINT_IN_TIME_RUN_DATE) -> DataFrame:
+    return metrics.point_in_time_customer_log(_lines(spark, tables_dir), as_of)
+
+
+def snapshot_csv_write(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Write one day's log as CSV files in a fresh folder and read them back."""
+    folder = fresh_work_dir(spark, "snapshot-files")
+    log = metrics.customer_log(_lines(spark, tables_dir), as_of)
+    snapshot_table.write_day_files(log, folder, snapshot_table.day_label(as_of))
+    return snapshot_table.read_day_files(spark, folder)
+
+
+def snapshot_overwrite(spark, tables_dir, as_of1=DEFAULT_RUN_DATE,
+                       as_of2="2024-07-01") -> DataFrame:
+    """Publish as_of1, as_of2, then as_of1 again into a fresh table; read it all."""
+    table = fresh_name("customer_log_snapshot")
+    location = fresh_work_dir(spark, "snapshot-table")
+    snapshot_table.create_snapshot_table(spark, table, location)
+    raw = _lines(spark, tables_dir)
+    for as_of in (as_of1, as_of2, as_of1):
+        snapshot_table.publish_partition(spark, table, metrics.customer_log(raw, as_of),
+                                         snapshot_table.day_label(as_of))
+    return snapshot_table.read_partition(spark, table).select(
+        "email", "lifetime_spend", "lifetime_order_cnt", "freq_365_days", "partition_date")
+
+
+def snapshot_add_partition(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """Files written by path become visible once their day is added (twice is fine)."""
+    table = fresh_name("customer_log_snapshot")
+    location = fresh_work_dir(spark, "snapshot-table")
+    snapshot_table.create_snapshot_table(spark, table, location)
+    day = snapshot_table.day_label(as_of)
+    snapshot_table.write_day_files(metrics.customer_log(_lines(spark, tables_dir), as_of),
+                                   location, day)
+    if not snapshot_table.read_partition(spark, table, day).isEmpty():
+        raise AssertionError(f"partition {day} visible before it was added")
+    snapshot_table.add_partition(spark, table, day)
+    snapshot_table.add_partition(spark, table, day)
+    return snapshot_table.read_partition(spark, table, day).select(
+        "email", "lifetime_spend", "lifetime_order_cnt", "partition_date")
+
+
+def daily_snapshot_job(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """The whole daily run into a fresh table; the published day read back."""
+    table = fresh_name("customer_log_snapshot")
+    location = fresh_work_dir(spark, "snapshot-table")
+    return daily_job.daily_snapshot_job(spark, table_path(tables_dir, "line_items"), table,
+                                        location, as_of)
+
+
+def snapshot_backfill(spark, tables_dir, batch_days=31) -> DataFrame:
+    """Replay every requested run into a fresh table, stopping once and resuming."""
+    table = fresh_name("customer_log_snapshot")
+    location = fresh_work_dir(spark, "snapshot-table")
+    requests = read_run_requests(spark, tables_dir)
+    raw = _lines(spark, tables_dir)
+    backfill.run_backfill(spark, requests, raw, table, location, batch_days=batch_days,
+                          max_batches=1)
+    return backfill.run_backfill(spark, requests, raw, table, location, batch_days=batch_days)
