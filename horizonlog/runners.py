@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from horizonlog.config import DEFAULT_RUN_DATE
-from horizonlog.operators import analytics, cohorts, metrics, prepare, quality, snapshots
+from horizonlog.operators import (analytics, approx, cohorts, metrics, models, prepare, quality,
+                                  snapshots)
 from horizonlog.plans import backfill, daily_job, snapshot_table
 from horizonlog.session import fresh_name, fresh_work_dir
 from horizonlog.sources.tables import (read_line_items, read_log_file_lines, read_run_requests,
@@ -320,3 +321,40 @@ def snapshot_backfill(spark, tables_dir, batch_days=31) -> DataFrame:
     backfill.run_backfill(spark, requests, raw, table, location, batch_days=batch_days,
                           max_batches=1)
     return backfill.run_backfill(spark, requests, raw, table, location, batch_days=batch_days)
+
+
+# --- approximate and sampled --------------------------------------------------------------
+
+def approx_weekly_customers(spark, tables_dir) -> DataFrame:
+    return approx.approx_weekly_customers(_lines(spark, tables_dir))
+
+
+def approx_lifetime_spend_quantiles(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    return approx.approx_lifetime_spend_quantiles(_lines(spark, tables_dir), as_of)
+
+
+def approx_top_skus(spark, tables_dir) -> DataFrame:
+    return approx.approx_top_skus(_lines(spark, tables_dir))
+
+
+def customer_sample_log(spark, tables_dir, as_of=DEFAULT_RUN_DATE, fraction=0.01,
+                        seed=17) -> DataFrame:
+    return approx.customer_sample_log(_lines(spark, tables_dir), as_of, fraction, seed)
+
+
+# --- models -------------------------------------------------------------------------------
+
+def bgnbd_expected_purchases(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    return models.bgnbd_expected_purchases(_lines(spark, tables_dir), as_of)
+
+
+def clv_365_prediction(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    return models.clv_365_prediction(_lines(spark, tables_dir), as_of)
+
+
+def churn_prediction(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    return models.churn_prediction(_lines(spark, tables_dir), _log_lines(spark, tables_dir), as_of)
+
+
+def rfm_kmeans_segments(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    return models.rfm_kmeans_segments(_lines(spark, tables_dir), as_of)
