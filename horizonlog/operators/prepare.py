@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from horizonlog.functions.parsing import (has_text, parse_number, parse_order_day,
                                           unreadable)
+from horizonlog.functions.calendar import order_week as week_label
 from horizonlog.schema import TYPED_LINE_ITEM_COLUMNS
 
 
@@ -66,6 +67,14 @@ def normalize_order_date(raw: DataFrame) -> DataFrame:
                       parse_order_day("order_date").alias("order_day"))
 
 
+def order_week(raw: DataFrame) -> DataFrame:
+    """Each dated line with its %Y-%W week label (Monday weeks, week 00 first)."""
+    day = parse_order_day("order_date")
+    return (raw.select("line_item_id", day.alias("order_day"))
+            .where(F.col("order_day").isNotNull())
+            .select("line_item_id", "order_day", week_label("order_day").alias("week")))
+
+
 def cast_measures(raw: DataFrame) -> DataFrame:
     """Quantity and price as numbers, with a flag for text that was unreadable."""
     return (with_typed_columns(raw)
@@ -178,3 +187,9 @@ FROM typed WHERE NOT valid"""
 DROP_BLANK_CUSTOMERS_SQL = """
 SELECT line_item_id, email, order_id, order_date FROM line_items
 WHERE email IS NOT NULL AND email <> ''"""
+
+ORDER_WEEK_SQL = f"""WITH {TYPED_LINES_SQL}
+SELECT line_item_id, order_day,
+       strftime(order_day, '%Y') || '-' || lpad(CAST(CAST(floor((dayofyear(order_day) + 6
+         - ((dayofweek(order_day) + 6) % 7)) / 7) AS INTEGER) AS VARCHAR), 2, '0') AS week
+FROM typed WHERE order_day IS NOT NULL"""

@@ -38,6 +38,10 @@ def normalize_order_date(spark, tables_dir) -> DataFrame:
     return prepare.normalize_order_date(_lines(spark, tables_dir))
 
 
+def order_week(spark, tables_dir) -> DataFrame:
+    return prepare.order_week(_lines(spark, tables_dir))
+
+
 def cast_measures(spark, tables_dir) -> DataFrame:
     return prepare.cast_measures(_lines(spark, tables_dir))
 
