@@ -49,11 +49,15 @@ def parse_order_day(c) -> Column:
     """Order date text to the calendar day as written (offsets never move it).
 
     Accepts ``yyyy-MM-dd`` alone or followed by a time, fraction, offset or
-    ``UTC``; impossible days and any other layout give NULL.
+    ``UTC``; impossible days and any other layout give NULL. A bare day (the
+    common case) is checked by position and a strict date parse; only
+    longer text goes through the regular expression.
     """
     text = trim_outer(c)
-    return F.when(text.rlike(ORDER_DAY_PATTERN),
-                  F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    bare = ((F.length(text) == 10) & (F.substring(text, 5, 1) == "-")
+            & (F.substring(text, 8, 1) == "-"))
+    return F.when(bare, day).when(text.rlike(ORDER_DAY_PATTERN), day)
 
 
 def parse_iso_day(c) -> Column:
@@ -63,7 +67,11 @@ def parse_iso_day(c) -> Column:
 
 
 def parse_number(c) -> Column:
-    """Trimmed decimal or exponent-form text to double; anything else NULL."""
+    """Trimmed decimal or exponent-form text to double; anything else NULL.
+
+    NaN, Infinity, currency symbols and type suffixes do not match the
+    pattern; an exponent beyond the double range reads as an infinity.
+    """
     text = trim_outer(c)
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 

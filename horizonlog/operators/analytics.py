@@ -40,7 +40,9 @@ def _valid_email():
 
 def customer_value_deciles(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     """Lifetime-spend decile per customer, 1 being the top tenth (ties share)."""
-    log = customer_log(raw, as_of).select("email", "lifetime_spend")
+    # Ranking reads its input twice (range cuts, then counts): checkpoint
+    # the log once to the shared checkpoint folder instead of recomputing it.
+    log = customer_log(raw, as_of).select("email", "lifetime_spend").checkpoint()
     ranked = count_strictly_greater(log, "lifetime_spend", "n_greater", "n")
     decile = F.lit(1) + F.floor(F.lit(10) * F.col("n_greater") / F.col("n"))
     return ranked.select("email", "lifetime_spend", decile.cast("int").alias("decile"))
@@ -78,9 +80,9 @@ def rfm_scores(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     b = 1 + customers that are worse (longer recency, fewer orders, less
     spend); score = 1 + floor(5 * (b - 1) / n).
     """
-    base = rfm_base(raw, as_of)
-    r = count_strictly_greater(base, F.col("recency_days"), "r_worse", "n")
-    f = count_strictly_greater(r, -F.col("frequency"), "f_worse", "n_f").drop("n_f")
+    base = rfm_base(raw, as_of).checkpoint()
+    r = count_strictly_greater(base, F.col("recency_days"), "r_worse", "n").checkpoint()
+    f = count_strictly_greater(r, -F.col("frequency"), "f_worse", "n_f").drop("n_f").checkpoint()
     m = count_strictly_greater(f, -F.col("monetary"), "m_worse", "n_m").drop("n_m")
 
     def score(c):
@@ -185,13 +187,23 @@ def sku_units_last_120_days(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame
 
 # --- calendar summaries ----------------------------------------------------------
 
+def _period_orders(raw: DataFrame, to_period) -> DataFrame:
+    """(period, email, order_id) grain with lines and exact revenue.
+
+    One partial aggregate over raw rows; distinct orders and customers per
+    period are then counted on these reduced rows, after the shuffle.
+    """
+    lines = with_typed_columns(raw).where(F.col("order_day").isNotNull())
+    return (lines.groupBy(to_period(F.col("order_day")).alias("period"), "email", "order_id")
+            .agg(F.count(F.lit(1)).alias("lines"), money_sum("revenue").alias("rev")))
+
+
 def weekly_revenue(raw: DataFrame) -> DataFrame:
     """Lines, revenue, distinct orders and customers per %Y-%W week."""
-    lines = with_typed_columns(raw).where(F.col("order_day").isNotNull()) \
-        .withColumn("week", order_week("order_day"))
-    return (lines.groupBy("week")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.coalesce(money_sum("revenue"), F.lit(0).cast(MONEY_SUM_TYPE))
+    orders = _period_orders(raw, order_week)
+    return (orders.groupBy(F.col("period").alias("week"))
+            .agg(F.sum("lines").alias("lines"),
+                 F.coalesce(F.sum("rev"), F.lit(0).cast(MONEY_SUM_TYPE))
                  .cast("double").alias("revenue"),
                  F.count_distinct("order_id").alias("orders"),
                  F.count_distinct(F.when(_valid_email(), F.col("email"))).alias("customers")))
@@ -200,10 +212,10 @@ def weekly_revenue(raw: DataFrame) -> DataFrame:
 def daily_sales_summary(raw: DataFrame) -> DataFrame:
     """Per order day: lines, revenue, orders, customers, newly acquired ones."""
     typed = with_typed_columns(raw)
-    lines = typed.where(F.col("order_day").isNotNull())
-    daily = (lines.groupBy("order_day")
-             .agg(F.count(F.lit(1)).alias("lines"),
-                  money_sum("revenue").cast("double").alias("revenue"),
+    orders = _period_orders(raw, lambda day: day)
+    daily = (orders.groupBy(F.col("period").alias("order_day"))
+             .agg(F.sum("lines").alias("lines"),
+                  F.sum("rev").cast("double").alias("revenue"),
                   F.count_distinct("order_id").alias("orders"),
                   F.count_distinct(F.when(_valid_email(), F.col("email"))).alias("customers")))
     new = (customer_first_days(typed.where(_valid_email()))

@@ -98,9 +98,12 @@ DAYS = [("2024-03-05 23:30:00", dt.date(2024, 3, 5)),
         ("2024-03-05 23:30:00.000 UTC", dt.date(2024, 3, 5)),
         (" 2024-03-05 ", dt.date(2024, 3, 5)),
         ("", None), (None, None), ("2024-02-30", None), ("03/05/2024", None),
-        ("20240305", None), ("2024-02-29", dt.date(2024, 2, 29))]
+        ("20240305", None), ("2024-02-29", dt.date(2024, 2, 29)), ("2024-3-05 ", None),
+        ("2024-03-5 ", None), ("2024-03-05T23:30", dt.date(2024, 3, 5)), ("2024-03-05 25:00:00", None),
+        ("2024-03-05Z", None), ("2024/03/05", None)]
 
-NUMBERS = [(" 2 ", 2.0), ("1e2", 100.0), ("2.0", 2.0), ("-1", -1.0), ("", None),
+NUMBERS = [(" 2 ", 2.0), ("1e2", 100.0), ("2.0", 2.0), ("-1", -1.0), ("", None), ("1.2.3", None),
+           ("1e", None), ("1d", None), ("0x1p3", None), (".5", 0.5), ("-", None),
            ("$5", None), ("NaN", None), (None, None), ("Infinity", None), ("12.7400", 12.74)]
 
 
