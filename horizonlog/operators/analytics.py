@@ -20,7 +20,8 @@ from horizonlog.operators.metrics import (CUSTOMER_LOG_SQL, customer_day_facts,
                                           customer_totals_from_raw, horizon_measures,
                                           order_day_facts)
 from horizonlog.operators.prepare import TYPED_LINES_SQL, customer_lines, with_typed_columns
-from horizonlog.operators.ranking import count_strictly_greater
+from horizonlog.session import materialize
+from horizonlog.operators.ranking import count_strictly_greater, greater_counts_by_value
 
 
 def _as_double(c):
@@ -40,9 +41,9 @@ def _valid_email():
 
 def customer_value_deciles(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     """Lifetime-spend decile per customer, 1 being the top tenth (ties share)."""
-    # Ranking reads its input twice (range cuts, then counts): checkpoint
-    # the log once to the shared checkpoint folder instead of recomputing it.
-    log = customer_log(raw, as_of).select("email", "lifetime_spend").checkpoint()
+    # Ranking reads its input twice (range cuts, then counts): write the
+    # log once to the shared checkpoint folder instead of recomputing it.
+    log = materialize(customer_log(raw, as_of).select("email", "lifetime_spend"), "deciles")
     ranked = count_strictly_greater(log, "lifetime_spend", "n_greater", "n")
     decile = F.lit(1) + F.floor(F.lit(10) * F.col("n_greater") / F.col("n"))
     return ranked.select("email", "lifetime_spend", decile.cast("int").alias("decile"))
@@ -80,15 +81,21 @@ def rfm_scores(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     b = 1 + customers that are worse (longer recency, fewer orders, less
     spend); score = 1 + floor(5 * (b - 1) / n).
     """
-    base = rfm_base(raw, as_of).checkpoint()
-    r = count_strictly_greater(base, F.col("recency_days"), "r_worse", "n").checkpoint()
-    f = count_strictly_greater(r, -F.col("frequency"), "f_worse", "n_f").drop("n_f").checkpoint()
-    m = count_strictly_greater(f, -F.col("monetary"), "m_worse", "n_m").drop("n_m")
+    # Each measure is ranked over its distinct values only; the three
+    # value -> count tables are then joined back to the customers.
+    base = materialize(rfm_base(raw, as_of), "rfm")
+    r = greater_counts_by_value(base, F.col("recency_days"), "r_worse", "n") \
+        .withColumnRenamed("__key", "recency_days")
+    f = greater_counts_by_value(base, -F.col("frequency"), "f_worse", "n_f") \
+        .select((-F.col("__key")).alias("frequency"), "f_worse")
+    m = greater_counts_by_value(base, -F.col("monetary"), "m_worse", "n_m") \
+        .select((-F.col("__key")).alias("monetary"), "m_worse")
+    joined = base.join(r, "recency_days").join(f, "frequency").join(m, "monetary")
 
     def score(c):
         return (F.lit(1) + F.floor(F.lit(5) * F.col(c) / F.col("n"))).cast("int")
 
-    return m.select("email", F.col("recency_days").cast("int").alias("recency_days"),
+    return joined.select("email", F.col("recency_days").cast("int").alias("recency_days"),
                     F.col("frequency").cast("int").alias("frequency"), "monetary",
                     score("r_worse").alias("r_score"), score("f_worse").alias("f_score"),
                     score("m_worse").alias("m_score"))

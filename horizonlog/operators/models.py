@@ -13,8 +13,8 @@
 * RFM segments: k-means on scaled, log-transformed recency, frequency and
   monetary value, segments numbered by mean monetary value.
 
-Feature tables are checkpointed once (to the shared checkpoint folder) so
-that iterative training never recomputes the customer log.
+Feature tables are written once to the shared checkpoint folder so that
+iterative training never recomputes the customer log.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ from horizonlog.operators.cohorts import order_totals
 from horizonlog.operators.metrics import customer_log
 from horizonlog.operators.prepare import customer_lines
 from horizonlog.operators.snapshots import _best_of_day
+from horizonlog.session import materialize
 from horizonlog.sources.snapshot_files import typed_snapshot_rows
 
 log = logging.getLogger("horizonlog.models")
@@ -188,7 +189,7 @@ def bgnbd_expected(params: dict, x, t_x, t_age, horizon: float) -> np.ndarray:
 def bgnbd_expected_purchases(raw: DataFrame, as_of=DEFAULT_RUN_DATE,
                              horizon: int = 90) -> DataFrame:
     """Fit BG/NBD and predict each customer's purchases in the next ``horizon`` days."""
-    inputs = bgnbd_inputs(raw, as_of).checkpoint()
+    inputs = materialize(bgnbd_inputs(raw, as_of), "bgnbd")
     params = fit_bgnbd(inputs)
 
     @F.pandas_udf(T.DoubleType())
@@ -223,7 +224,7 @@ def clv_model(seed: int = 7) -> Pipeline:
 
 def clv_365_prediction(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     """Predicted first-year spend of customers between 30 and 365 days old."""
-    features = clv_features(raw, as_of).checkpoint()
+    features = materialize(clv_features(raw, as_of), "clv")
     model = clv_model().fit(features.where(F.col("spend_365_days").isNotNull()))
     young = features.where(F.col("spend_365_days").isNull())
     return model.transform(young).select(
@@ -282,7 +283,7 @@ def churn_model() -> Pipeline:
 def churn_prediction(raw: DataFrame, log_lines: DataFrame, as_of=DEFAULT_RUN_DATE,
                      window: int = 90) -> DataFrame:
     """Probability that each current customer places no order in the next ``window`` days."""
-    training = churn_training_rows(raw, log_lines, as_of, window).checkpoint()
+    training = materialize(churn_training_rows(raw, log_lines, as_of, window), "churn")
     model = churn_model().fit(training)
     current = (customer_log(raw, as_of).where(F.col("latest_order_date").isNotNull())
                .select("email", "lifetime_order_cnt", "lifetime_spend",
@@ -307,7 +308,7 @@ def rfm_features(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
 def rfm_kmeans_segments(raw: DataFrame, as_of=DEFAULT_RUN_DATE, k: int = 4,
                         seed: int = 11) -> DataFrame:
     """k-means segments on scaled log RFM; segment 1 has the highest mean spend."""
-    features = rfm_features(raw, as_of).checkpoint()
+    features = materialize(rfm_features(raw, as_of), "rfm-segments")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["f_recency", "f_frequency", "f_monetary"],
                         outputCol="raw_features"),

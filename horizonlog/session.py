@@ -69,6 +69,19 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/horizonlog-work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, purpose: str):
+    """Cut lineage by writing ``df`` as Parquet under the shared checkpoint folder.
+
+    Unlike an eager ``checkpoint()``, which runs the plan once to count and
+    again to write, this computes the plan once; the result is read back
+    with its schema, so losing an executor later never recomputes it.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fresh_name(prefix: str) -> str:
     """A unique catalog identifier, for tables a run creates for itself."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
