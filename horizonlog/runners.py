@@ -254,6 +254,11 @@ def legacy_snapshot_normalize(spark, tables_dir) -> DataFrame:
     return snapshots.legacy_snapshot_normalize(_log_lines(spark, tables_dir))
 
 
+def snapshot_reconciliation(spark, tables_dir, day=snapshots.DEFAULT_DAY_AFTER) -> DataFrame:
+    return snapshots.snapshot_reconciliation(_log_lines(spark, tables_dir),
+                                             _lines(spark, tables_dir), day)
+
+
 def snapshot_partition_date(spark, tables_dir) -> DataFrame:
     return snapshots.snapshot_partition_date(read_run_requests(spark, tables_dir))
 

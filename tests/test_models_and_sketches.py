@@ -116,3 +116,26 @@ def test_segments_cover_everyone_in_order(raw):
         means[s] = sum(vals) / len(vals)
     assert sorted(means) == list(range(1, len(means) + 1))
     assert [means[s] for s in sorted(means)] == sorted(means.values(), reverse=True)
+
+
+def test_churn_model_is_no_worse_than_the_base_rate(spark, sf001):
+    from horizonlog.sources.tables import read_log_file_lines
+    raw = read_line_items(spark, sf001)
+    rows = models.churn_training_rows(raw, read_log_file_lines(spark, sf001), AS_OF)
+    key = F.abs(F.xxhash64("email", "partition_date")) % 4
+    train, test = rows.where(key != 0), rows.where(key == 0)
+    model = models.churn_model().fit(train)
+    rate = train.agg(F.avg("churned")).first()[0]
+    scored = model.transform(test).select(
+        "churned", F.get(models.vector_to_array("probability"), 1).alias("p")).collect()
+    assert scored and all(0.0 <= r.p <= 1.0 for r in scored)
+
+    def log_loss(ps):
+        eps = 1e-12
+        return -sum(r.churned * math.log(max(p, eps)) + (1 - r.churned) * math.log(max(1 - p, eps))
+                    for r, p in zip(scored, ps)) / len(scored)
+
+    assert log_loss([r.p for r in scored]) <= log_loss([rate] * len(scored)) + 0.01
+    current = models.churn_prediction(raw, read_log_file_lines(spark, sf001), AS_OF)
+    emails = [r.email for r in current.select("email").collect()]
+    assert len(emails) == len(set(emails)) > 0
