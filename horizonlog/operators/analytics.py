@@ -194,37 +194,38 @@ def sku_units_last_120_days(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame
 
 # --- calendar summaries ----------------------------------------------------------
 
-def _period_orders(raw: DataFrame, to_period) -> DataFrame:
-    """(period, email, order_id) grain with lines and exact revenue.
+def _day_orders(raw: DataFrame) -> DataFrame:
+    """(order_day, email, order_id) grain with lines and exact revenue.
 
-    One partial aggregate over raw rows; distinct orders and customers per
-    period are then counted on these reduced rows, after the shuffle.
+    One partial aggregate over raw rows; labels, distinct orders and
+    distinct customers per period are computed on these reduced rows.
     """
     lines = with_typed_columns(raw).where(F.col("order_day").isNotNull())
-    return (lines.groupBy(to_period(F.col("order_day")).alias("period"), "email", "order_id")
+    return (lines.groupBy("order_day", "email", "order_id")
             .agg(F.count(F.lit(1)).alias("lines"), money_sum("revenue").alias("rev")))
 
 
-def weekly_revenue(raw: DataFrame) -> DataFrame:
-    """Lines, revenue, distinct orders and customers per %Y-%W week."""
-    orders = _period_orders(raw, order_week)
-    return (orders.groupBy(F.col("period").alias("week"))
+def _period_summary(day_orders: DataFrame, period, name: str) -> DataFrame:
+    return (day_orders.groupBy(period.alias(name))
             .agg(F.sum("lines").alias("lines"),
-                 F.coalesce(F.sum("rev"), F.lit(0).cast(MONEY_SUM_TYPE))
-                 .cast("double").alias("revenue"),
+                 F.sum("rev").alias("rev"),
                  F.count_distinct("order_id").alias("orders"),
                  F.count_distinct(F.when(_valid_email(), F.col("email"))).alias("customers")))
 
 
+def weekly_revenue(raw: DataFrame) -> DataFrame:
+    """Lines, revenue, distinct orders and customers per %Y-%W week."""
+    weeks = _period_summary(_day_orders(raw), order_week("order_day"), "week")
+    return weeks.select("week", "lines",
+                        F.coalesce(F.col("rev"), F.lit(0).cast(MONEY_SUM_TYPE))
+                        .cast("double").alias("revenue"), "orders", "customers")
+
+
 def daily_sales_summary(raw: DataFrame) -> DataFrame:
     """Per order day: lines, revenue, orders, customers, newly acquired ones."""
     typed = with_typed_columns(raw)
-    orders = _period_orders(raw, lambda day: day)
-    daily = (orders.groupBy(F.col("period").alias("order_day"))
-             .agg(F.sum("lines").alias("lines"),
-                  F.sum("rev").cast("double").alias("revenue"),
-                  F.count_distinct("order_id").alias("orders"),
-                  F.count_distinct(F.when(_valid_email(), F.col("email"))).alias("customers")))
+    daily = (_period_summary(_day_orders(raw), F.col("order_day"), "order_day")
+             .withColumn("revenue", F.col("rev").cast("double")))
     new = (customer_first_days(typed.where(_valid_email()))
            .groupBy(F.col("first_order_date").alias("order_day"))
            .agg(F.count(F.lit(1)).alias("new_customers")))
