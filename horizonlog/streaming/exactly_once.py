@@ -73,8 +73,10 @@ class BatchTables:
             rows = self.spark.createDataFrame([], self._stored_schema(name))
         else:
             rows = self.spark.read.schema(self._stored_schema(name)).parquet(path)
-        # The commit log has one row per micro-batch: small next to the data.
-        out = rows.join(F.broadcast(self.committed(before)), ["_batch_id", "_attempt"])
+        # The commit log has one row per micro-batch; it grows with the life
+        # of the stream, so the planner (and AQE at runtime) decide from its
+        # measured size whether to broadcast it.
+        out = rows.join(self.committed(before), ["_batch_id", "_attempt"])
         return out.drop("_attempt") if keep_batch else out.drop("_batch_id", "_attempt")
 
 
