@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS, MONEY_SUM_TYPE
 from horizonlog.functions.calendar import date_lit, month_index, month_label, order_week
 from horizonlog.functions.parsing import money, money_sum
-from horizonlog.operators.cohorts import customer_first_days, order_totals
+from horizonlog.operators.cohorts import customer_first_days, customer_orders
 from horizonlog.operators.metrics import (CUSTOMER_LOG_SQL, customer_day_facts,
-                                          customer_log, customer_totals,
+                                          customer_log,
                                           customer_totals_from_raw, horizon_measures,
                                           order_day_facts)
 from horizonlog.operators.prepare import TYPED_LINES_SQL, customer_lines, with_typed_columns
@@ -110,7 +110,7 @@ def order_gap_stats(raw: DataFrame) -> DataFrame:
     only needs the customer's distinct order days, at most one row per
     calendar day, so the ordered window never holds an unbounded group.
     """
-    orders = order_totals(raw).where(F.col("first_day").isNotNull())
+    orders = customer_orders(raw).where(F.col("first_day").isNotNull())
     per_customer = (orders.groupBy("email")
                     .agg(F.count(F.lit(1)).alias("orders"),
                          F.min("first_day").alias("d0"), F.max("first_day").alias("d1"))

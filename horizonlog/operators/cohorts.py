@@ -81,18 +81,27 @@ def maturity_filter(raw: DataFrame, n: int = 60, as_of=DEFAULT_RUN_DATE) -> Data
             .select("line_item_id", "email", "order_id", "order_day", "first_order_date"))
 
 
+def customer_orders(raw: DataFrame) -> DataFrame:
+    """One row per (email, order_id): first and last line day, lines, revenue.
+
+    A partial aggregate keyed by the order, so a customer with a third of all
+    rows still spreads over every task.
+    """
+    lines = customer_lines(raw)
+    return (lines.where(F.col("order_id").isNotNull())
+            .groupBy("email", "order_id")
+            .agg(F.min("order_day").alias("first_day"), F.max("order_day").alias("last_day"),
+                 F.count(F.lit(1)).alias("lines"), money_sum("revenue").alias("revenue")))
+
+
 def order_totals(raw: DataFrame) -> DataFrame:
     """One row per (email, order_id): day span, line count, revenue, age.
 
     The age is measured from the customer's first order day over all of
     its lines, including lines without an order id.
     """
-    lines = customer_lines(raw)
-    orders = (lines.where(F.col("order_id").isNotNull())
-              .groupBy("email", "order_id")
-              .agg(F.min("order_day").alias("first_day"), F.max("order_day").alias("last_day"),
-                   F.count(F.lit(1)).alias("lines"), money_sum("revenue").alias("revenue")))
-    return (orders.join(customer_first_days(lines), "email", "left")
+    firsts = customer_first_days(customer_lines(raw))
+    return (customer_orders(raw).join(firsts, "email", "left")
             .select("email", "order_id", "first_day", "last_day", "lines",
                     F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"),
                     F.datediff("first_day", "first_order_date").alias("age_days")))

@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 from horizonlog.config import DEFAULT_RUN_DATE
 from horizonlog.functions.calendar import date_lit
 from horizonlog.operators.analytics import rfm_base
-from horizonlog.operators.cohorts import order_totals
+from horizonlog.operators.cohorts import customer_orders
 from horizonlog.operators.metrics import customer_log
 from horizonlog.operators.prepare import customer_lines
 from horizonlog.operators.snapshots import _best_of_day
@@ -51,7 +51,7 @@ log = logging.getLogger("horizonlog.models")
 
 def bgnbd_inputs(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     """Per customer: x repeat days, t_x (last - first) and T (as_of - first)."""
-    days = (order_totals(raw)
+    days = (customer_orders(raw)
             .where(F.col("first_day").isNotNull() & (F.col("first_day") <= date_lit(as_of)))
             .select("email", "first_day").distinct())
     per = days.groupBy("email").agg(F.count(F.lit(1)).alias("n"),

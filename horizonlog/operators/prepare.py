@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from horizonlog.functions.parsing import (has_text, parse_number, parse_order_day,
-                                          unreadable)
+from horizonlog.functions.parsing import parse_number, parse_order_day, unreadable
 from horizonlog.functions.calendar import order_week as week_label
 from horizonlog.schema import TYPED_LINE_ITEM_COLUMNS
 

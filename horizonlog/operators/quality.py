@@ -18,7 +18,7 @@ from horizonlog.functions.parsing import (is_blank, parse_number, parse_order_da
                                           trim_outer, unreadable)
 from horizonlog.operators.metrics import (CUSTOMER_LOG_SQL, customer_totals_from_raw,
                                           log_from_totals)
-from horizonlog.operators.prepare import TYPED_LINES_SQL, with_typed_columns
+from horizonlog.operators.prepare import TYPED_LINES_SQL
 
 
 def null_order_date_count(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ Spark runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -103,7 +102,3 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (used for stream landing areas in local mode)."""
-    os.makedirs(local_path(path), exist_ok=True)

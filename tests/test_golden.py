@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from horizonlog.functions.calendar import order_week
 from horizonlog.functions.parsing import parse_number, parse_order_day

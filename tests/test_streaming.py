@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-
 from horizonlog.operators import analytics, metrics, prepare
 from horizonlog.session import fresh_work_dir
 from horizonlog.streaming import jobs
