@@ -91,5 +91,42 @@ def money_sum(c) -> Column:
     return F.sum(money(c))
 
 
+# Amounts are summed exactly in millionths when they have at most this many
+# decimals (almost every price times quantity); the rest as wide decimals.
+MONEY_FAST_DECIMALS = 6
+_MICROS = 10 ** MONEY_FAST_DECIMALS
+_EXACT_DOUBLE_INT = float(2 ** 53)
+
+
+def _micros_parts(c):
+    value = _col(c)
+    scaled = F.rint(value * F.lit(float(_MICROS)))
+    fits = ((scaled / F.lit(float(_MICROS)) == value)
+            & (F.abs(scaled) < F.lit(_EXACT_DOUBLE_INT)))
+    return value, scaled, fits
+
+
+def money_sum_parts(c, name: str) -> list:
+    """Partial sums that add up to ``money_sum(c)`` but are cheap on raw rows.
+
+    A double whose shortest decimal form has at most six decimals is summed
+    as a whole number of millionths (a long); any other amount goes to a
+    decimal sum. ``money_from_parts`` recombines them into the same exact
+    decimal that ``money_sum`` gives.
+    """
+    value, scaled, fits = _micros_parts(c)
+    return [F.sum(F.when(fits, scaled.cast("long"))).alias(f"{name}__micros"),
+            F.sum(F.when(value.isNotNull() & ~fits, money(value))).alias(f"{name}__rest"),
+            F.count(value).alias(f"{name}__n")]
+
+
+def money_from_parts(name: str) -> Column:
+    """The exact decimal sum from ``money_sum_parts`` (NULL when no amount)."""
+    micros = F.coalesce(F.col(f"{name}__micros"), F.lit(0)).cast("decimal(20,0)") \
+        / F.lit(_MICROS).cast("decimal(7,0)")
+    rest = F.coalesce(F.col(f"{name}__rest"), F.lit(0).cast(MONEY_SUM_TYPE))
+    return F.when(F.col(f"{name}__n") > 0, (micros + rest).cast(MONEY_SUM_TYPE))
+
+
 def as_double(c) -> Column:
     return _col(c).cast("double")

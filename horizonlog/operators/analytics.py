@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS, MONEY_SUM_TYPE
 from horizonlog.functions.calendar import date_lit, month_index, month_label, order_week
-from horizonlog.functions.parsing import money, money_sum
+from horizonlog.functions.parsing import money, money_from_parts, money_sum, money_sum_parts
 from horizonlog.operators.cohorts import customer_first_days, customer_orders
 from horizonlog.operators.metrics import (CUSTOMER_LOG_SQL, customer_day_facts,
                                           customer_log,
@@ -202,7 +202,8 @@ def _day_orders(raw: DataFrame) -> DataFrame:
     """
     lines = with_typed_columns(raw).where(F.col("order_day").isNotNull())
     return (lines.groupBy("order_day", "email", "order_id")
-            .agg(F.count(F.lit(1)).alias("lines"), money_sum("revenue").alias("rev")))
+            .agg(F.count(F.lit(1)).alias("lines"), *money_sum_parts("revenue", "rev"))
+            .select("order_day", "email", "order_id", "lines", money_from_parts("rev").alias("rev")))
 
 
 def _period_summary(day_orders: DataFrame, period, name: str) -> DataFrame:

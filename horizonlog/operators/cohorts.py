@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from horizonlog.config import DEFAULT_RUN_DATE
 from horizonlog.functions.calendar import date_lit, month_label
-from horizonlog.functions.parsing import money_sum, parse_order_day
+from horizonlog.functions.parsing import money_from_parts, money_sum_parts, parse_order_day
 from horizonlog.operators.prepare import TYPED_LINES_SQL, customer_lines
 
 
@@ -91,7 +91,9 @@ def customer_orders(raw: DataFrame) -> DataFrame:
     return (lines.where(F.col("order_id").isNotNull())
             .groupBy("email", "order_id")
             .agg(F.min("order_day").alias("first_day"), F.max("order_day").alias("last_day"),
-                 F.count(F.lit(1)).alias("lines"), money_sum("revenue").alias("revenue")))
+                 F.count(F.lit(1)).alias("lines"), *money_sum_parts("revenue", "revenue"))
+            .select("email", "order_id", "first_day", "last_day", "lines",
+                    money_from_parts("revenue").alias("revenue")))
 
 
 def order_totals(raw: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS, MONEY_SUM_TYPE
 from horizonlog.functions.calendar import date_lit, to_date_value
-from horizonlog.functions.parsing import money_sum, parse_order_day
+from horizonlog.functions.parsing import (money_from_parts, money_sum, money_sum_parts,
+                                          parse_order_day)
 from horizonlog.operators.prepare import TYPED_LINES_SQL, customer_lines
 from horizonlog.schema import customer_log_columns
 
@@ -41,9 +42,15 @@ LEGACY_FREQ_SOURCE = 60
 
 
 def order_day_facts(lines: DataFrame) -> DataFrame:
-    """(email, order_id, order_day) grain: exact revenue and line count."""
+    """(email, order_id, order_day) grain: exact revenue and line count.
+
+    This aggregate sees every raw row, so revenue is summed in the cheap
+    exact form (whole millionths as longs, wide decimals only for the rest).
+    """
     return (lines.groupBy("email", "order_id", "order_day")
-            .agg(money_sum("revenue").alias("rev"), F.count(F.lit(1)).alias("lines")))
+            .agg(*money_sum_parts("revenue", "rev"), F.count(F.lit(1)).alias("lines"))
+            .select("email", "order_id", "order_day", money_from_parts("rev").alias("rev"),
+                    "lines"))
 
 
 def customer_day_facts(order_days: DataFrame) -> DataFrame:
