@@ -17,13 +17,28 @@ from pyspark.sql import functions as F
 CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
+def unquote(field: Column) -> Column:
+    """A field's text: outer quotes removed and doubled quotes undone."""
+    return _unquote(field)
+
+
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
+def raw_csv_fields(line) -> Column:
+    """Array of a comma-separated line's fields, still quoted as written.
+
+    Unquote the fields you use with ``unquote(F.get(fields, i))``: a fixed
+    number of indexed expressions stays inside whole-stage code generation,
+    where a ``transform`` lambda over the array would be interpreted.
+    """
+    c = F.col(line) if isinstance(line, str) else line
+    return F.regexp_extract_all(c, F.lit(CSV_FIELD_PATTERN), 1)
+
+
 def split_csv_line(line) -> Column:
     """Array of unquoted field texts of a comma-separated line."""
-    c = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.regexp_extract_all(c, F.lit(CSV_FIELD_PATTERN), 1), _unquote)
+    return F.transform(raw_csv_fields(line), _unquote)

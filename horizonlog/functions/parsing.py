@@ -32,7 +32,7 @@ def _col(c) -> Column:
 
 def trim_outer(c) -> Column:
     """Remove white space from both ends (NULL stays NULL)."""
-    return F.trim(_col(c), F.lit(OUTER_WHITESPACE))
+    return F.btrim(_col(c), F.lit(OUTER_WHITESPACE))
 
 
 def is_blank(c) -> Column:
