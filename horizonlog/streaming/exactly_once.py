@@ -30,10 +30,12 @@ COMMIT_SCHEMA = T.StructType([
 class BatchTables:
     """A folder of append-only tables maintained by one streaming job."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
+                 partition_columns: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
+        self.partition_columns = partition_columns or {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -44,9 +46,12 @@ class BatchTables:
 
     def append(self, name: str, df: DataFrame, batch_id: int, attempt: str) -> None:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[name].fields]
-        (df.select(*cols, F.lit(batch_id).cast("long").alias("_batch_id"),
-                   F.lit(attempt).alias("_attempt"))
-         .write.mode("append").parquet(self.path(name)))
+        writer = (df.select(*cols, F.lit(batch_id).cast("long").alias("_batch_id"),
+                            F.lit(attempt).alias("_attempt"))
+                  .write.mode("append"))
+        if name in self.partition_columns:
+            writer = writer.partitionBy(self.partition_columns[name])
+        writer.parquet(self.path(name))
 
     def commit(self, batch_id: int, attempt: str) -> None:
         row = [(batch_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
@@ -66,13 +71,20 @@ class BatchTables:
                 .agg(F.max_by("attempt", "committed_at").alias("attempt"))
                 .select(F.col("batch_id").alias("_batch_id"), F.col("attempt").alias("_attempt")))
 
-    def read(self, name: str, before: int | None = None, keep_batch: bool = False) -> DataFrame:
-        """Committed rows of a table (of batches before ``before`` if given)."""
+    def read(self, name: str, before: int | None = None, keep_batch: bool = False,
+             partitions: list | None = None) -> DataFrame:
+        """Committed rows of a table (of batches before ``before`` if given).
+
+        ``partitions`` limits a partitioned table to those values of its
+        partition column, which prunes the folders read.
+        """
         path = self.path(name)
         if not path_exists(self.spark, path):
             rows = self.spark.createDataFrame([], self._stored_schema(name))
         else:
             rows = self.spark.read.schema(self._stored_schema(name)).parquet(path)
+        if partitions is not None and name in self.partition_columns:
+            rows = rows.where(F.col(self.partition_columns[name]).isin(partitions))
         # The commit log has one row per micro-batch; it grows with the life
         # of the stream, so the planner (and AQE at runtime) decide from its
         # measured size whether to broadcast it.

@@ -38,7 +38,15 @@ QUARANTINE_SCHEMA = T.StructType([
 ORDER_DAY_SCHEMA = T.StructType([
     T.StructField("email", T.StringType()), T.StructField("order_id", T.StringType()),
     T.StructField("order_day", T.DateType()), T.StructField("rev", MONEY),
-    T.StructField("lines", T.LongType())])
+    T.StructField("lines", T.LongType()), T.StructField("bucket", T.IntegerType())])
+
+# Order facts are stored in this many folders by a hash of the email, so a
+# micro-batch reads only the folders of the customers it touches.
+STATE_BUCKETS = 64
+
+
+def email_bucket(col="email"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS)).cast("int")
 
 
 def _totals_schema(horizons) -> T.StructType:
@@ -100,7 +108,8 @@ def read_ingested(spark: SparkSession, root: str, quarantine: bool = False) -> D
 
 def customer_log_tables(spark: SparkSession, root: str, horizons=HORIZONS) -> BatchTables:
     return BatchTables(spark, root, {"order_days": ORDER_DAY_SCHEMA,
-                                     "totals": _totals_schema(horizons)})
+                                     "totals": _totals_schema(horizons)},
+                       partition_columns={"order_days": "bucket"})
 
 
 def start_incremental_customer_log(stream: DataFrame, root: str, checkpoint: str,
@@ -108,19 +117,26 @@ def start_incremental_customer_log(stream: DataFrame, root: str, checkpoint: str
                                    available_now: bool = True) -> StreamingQuery:
     """Keep per-customer totals current as line items arrive.
 
-    Per micro-batch: the batch's (email, order, day) facts are appended; the
-    customers it touches are recomputed from all their committed facts plus
-    the batch's, and their new totals rows are appended. The current log is
-    the latest totals row of each customer, masked for a run date on read.
+    Per micro-batch: the batch's (email, order, day) facts are appended,
+    stored by a hash bucket of the email; the customers it touches are
+    recomputed from their committed facts (only the touched buckets are
+    read) plus the batch's, and their new totals rows are appended. The
+    current log is the latest totals row of each customer, masked for a run
+    date on read.
     """
     tables = customer_log_tables(stream.sparkSession, root, horizons)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = new_attempt()
-        facts = order_day_facts(customer_lines(batch)).persist()
-        tables.append("order_days", facts, batch_id, attempt)
+        facts = (order_day_facts(customer_lines(batch))
+                 .withColumn("bucket", email_bucket()).persist())
+        # One file per bucket and batch: the rows of a bucket go to one task.
+        tables.append("order_days", facts.repartition("bucket"), batch_id, attempt)
         touched = facts.select("email").distinct()
-        history = (tables.read("order_days", before=batch_id).unionByName(facts)
+        # At most STATE_BUCKETS values: the folders this batch has to read.
+        buckets = [r.bucket for r in facts.select("bucket").distinct().collect()]
+        history = (tables.read("order_days", before=batch_id, partitions=buckets)
+                   .unionByName(facts)
                    .join(touched, "email", "left_semi")
                    .groupBy("email", "order_id", "order_day")
                    .agg(F.sum("rev").alias("rev"), F.sum("lines").alias("lines")))
