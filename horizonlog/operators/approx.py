@@ -17,9 +17,9 @@ from horizonlog.operators.prepare import TYPED_LINES_SQL, with_typed_columns
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
-# Relative standard error of the distinct-customer sketch (5% is allowed:
-# 1% keeps every week of a year-long report well inside it).
-DISTINCT_RSD = 0.01
+# Log2 of the distinct-customer sketch's buckets: 2^14 buckets give a
+# relative standard error of about 0.8%, far inside the 5% a report allows.
+SKETCH_LG_K = 14
 
 # Rank accuracy of the quantile sketch: the rank error is at most n / 10000.
 QUANTILE_ACCURACY = 10000
@@ -29,13 +29,22 @@ QUANTILE_ACCURACY = 10000
 TOP_SKU_SHARE = 0.0075
 
 
-def approx_weekly_customers(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact lines and sketched distinct customers per %Y-%W week."""
-    lines = (with_typed_columns(raw).where(F.col("order_day").isNotNull())
-             .withColumn("week", order_week("order_day")))
+def approx_weekly_customers(raw: DataFrame, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
+    """Exact lines and sketched distinct customers per %Y-%W week.
+
+    One HyperLogLog sketch per order day (a partial aggregate over the
+    lines), then the day sketches of each week are merged: daily sketches
+    serve any period without rescanning lines, and the week label is
+    computed on day rows only.
+    """
+    lines = with_typed_columns(raw).where(F.col("order_day").isNotNull())
     valid = F.when(F.col("email").isNotNull() & (F.col("email") != ""), F.col("email"))
-    return lines.groupBy("week").agg(F.count(F.lit(1)).alias("lines"),
-                                     F.approx_count_distinct(valid, rsd).alias("approx_customers"))
+    days = lines.groupBy("order_day").agg(F.count(F.lit(1)).alias("lines"),
+                                          F.hll_sketch_agg(valid, lg_config_k).alias("sketch"))
+    weeks = days.groupBy(order_week("order_day").alias("week")).agg(
+        F.sum("lines").alias("lines"), F.hll_union_agg("sketch").alias("sketch"))
+    return weeks.select("week", "lines",
+                        F.hll_sketch_estimate("sketch").alias("approx_customers"))
 
 
 def approx_lifetime_spend_quantiles(raw: DataFrame, as_of=DEFAULT_RUN_DATE,
