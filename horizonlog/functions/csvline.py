@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: quoted (doubled quotes allowed, ending at a comma or the end of
-# the line) or anything up to the next comma. Each match starts at the line
-# start or at the comma that ends the previous field.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# One field after its separating comma: quoted (doubled quotes allowed,
+# ending at a comma or the end of the line) or anything up to the next comma.
+# The line is matched with a comma put in front, so every match starts at a
+# comma and none is empty; an empty first field is therefore never skipped.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def unquote(field: Column) -> Column:
@@ -36,7 +37,7 @@ def raw_csv_fields(line) -> Column:
     where a ``transform`` lambda over the array would be interpreted.
     """
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(c, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def split_csv_line(line) -> Column:

@@ -125,7 +125,19 @@ def customer_log_checks(raw: DataFrame, as_of=DEFAULT_RUN_DATE, horizons=HORIZON
     log = log_from_totals(totals, as_of, horizons)
     flags = totals.select("email", (F.coalesce(F.col("orders_0"), F.lit(0)) > 0)
                           .alias("first_day_order"))
-    log = log.join(flags, "email")
+    return log_law_violations(log.join(flags, "email"), horizons)
+
+
+def log_law_violations(log: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """(email, rule) for each broken law of any customer log, published or computed.
+
+    Rules: 'freq_monotone' (a longer horizon counts fewer orders),
+    'freq_le_lifetime' (a horizon counts more than the lifetime),
+    'null_chain' (a NULL horizon before a non-NULL longer one),
+    'mature_min_one' (a mature horizon counts 0 although the customer has an
+    order on its first day; needs a boolean ``first_day_order`` column) and
+    'dates' (first order after latest order).
+    """
     freq = [F.col(f"freq_{n}_days") for n in horizons]
     pairs = [(i, j) for i in range(len(freq)) for j in range(i + 1, len(freq))]
     monotone = F.lit(False)
@@ -138,14 +150,16 @@ def customer_log_checks(raw: DataFrame, as_of=DEFAULT_RUN_DATE, horizons=HORIZON
     for f in freq:
         above = above | F.coalesce(f > F.col("lifetime_order_cnt"), F.lit(False))
         zero = zero | F.coalesce(f == 0, F.lit(False))
+    first_day = (F.coalesce(F.col("first_day_order"), F.lit(False))
+                 if "first_day_order" in log.columns else F.lit(False))
     rules = F.array(
         F.when(monotone, F.lit("freq_monotone")),
         F.when(above, F.lit("freq_le_lifetime")),
         F.when(chain, F.lit("null_chain")),
-        F.when(zero & F.col("first_day_order"), F.lit("mature_min_one")),
+        F.when(zero & first_day, F.lit("mature_min_one")),
         F.when(F.coalesce(F.col("first_order_date") > F.col("latest_order_date"), F.lit(False)),
                F.lit("dates")))
-    return (log.select("email", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule")))
+    return log.select("email", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
 
 
 def input_profile(raw: DataFrame) -> DataFrame:
