@@ -135,8 +135,8 @@ def fit_bgnbd(inputs: DataFrame, max_iter: int = 400, tol: float = 1e-10) -> dic
         worst = simplex[-1]
         candidates = np.vstack([centroid + (centroid - worst),          # reflect
                                 centroid + 2.0 * (centroid - worst),    # expand
-                                centroid + 0.5 * (centroid - worst),    # contract outside
-                                centroid - 0.5 * (centroid - worst)])   # contract inside
+                                centroid + 0.5 * (centroid - worst),    # contraction outside
+                                centroid - 0.5 * (centroid - worst)])   # contraction inside
         fr, fe, fo, fi = -_total_log_likelihood(groups, candidates)
         if fr < values[0]:
             new, fnew = (candidates[1], fe) if fe < fr else (candidates[0], fr)
