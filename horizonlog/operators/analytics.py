@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS, MONEY_SUM_TYPE
 from horizonlog.functions.calendar import date_lit, month_index, month_label, order_week
 from horizonlog.functions.parsing import money, money_from_parts, money_sum, money_sum_parts
-from horizonlog.operators.cohorts import customer_first_days, customer_orders
+from horizonlog.operators.cohorts import customer_orders
 from horizonlog.operators.metrics import (CUSTOMER_LOG_SQL, customer_day_facts,
                                           customer_log,
                                           customer_totals_from_raw, horizon_measures,
@@ -224,10 +224,12 @@ def weekly_revenue(raw: DataFrame) -> DataFrame:
 
 def daily_sales_summary(raw: DataFrame) -> DataFrame:
     """Per order day: lines, revenue, orders, customers, newly acquired ones."""
-    typed = with_typed_columns(raw)
-    daily = (_period_summary(_day_orders(raw), F.col("order_day"), "order_day")
+    day_orders = _day_orders(raw)
+    daily = (_period_summary(day_orders, F.col("order_day"), "order_day")
              .withColumn("revenue", F.col("rev").cast("double")))
-    new = (customer_first_days(typed.where(_valid_email()))
+    # First order days from the same reduced rows: one scan of the lines.
+    new = (day_orders.where(_valid_email())
+           .groupBy("email").agg(F.min("order_day").alias("first_order_date"))
            .groupBy(F.col("first_order_date").alias("order_day"))
            .agg(F.count(F.lit(1)).alias("new_customers")))
     return (daily.join(new, "order_day", "left")
@@ -271,9 +273,11 @@ def monthly_cohort_summary(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
 
 def cohort_retention_matrix(raw: DataFrame) -> DataFrame:
     """Active customers, orders and revenue by cohort month and month offset."""
-    lines = customer_lines(raw)
-    firsts = customer_first_days(lines).where(F.col("first_order_date").isNotNull())
-    orders = order_day_facts(lines).where(F.col("order_day").isNotNull())
+    facts = order_day_facts(customer_lines(raw))
+    # First order days from the same (email, order, day) rows: one scan.
+    firsts = (facts.groupBy("email").agg(F.min("order_day").alias("first_order_date"))
+              .where(F.col("first_order_date").isNotNull()))
+    orders = facts.where(F.col("order_day").isNotNull())
     placed = (orders.join(firsts, "email")
               .select("email", "order_id", "rev",
                       month_label("first_order_date").alias("cohort"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from horizonlog.config import DEFAULT_RUN_DATE
 from horizonlog.functions.calendar import date_lit, month_label
-from horizonlog.functions.parsing import money_from_parts, money_sum_parts, parse_order_day
+from horizonlog.functions.parsing import parse_order_day
 from horizonlog.operators.prepare import TYPED_LINES_SQL, customer_lines
 
 
@@ -81,29 +81,37 @@ def maturity_filter(raw: DataFrame, n: int = 60, as_of=DEFAULT_RUN_DATE) -> Data
             .select("line_item_id", "email", "order_id", "order_day", "first_order_date"))
 
 
-def customer_orders(raw: DataFrame) -> DataFrame:
+def _order_days(raw: DataFrame) -> DataFrame:
+    # Imported here: metrics builds on this module's neighbours.
+    from horizonlog.operators.metrics import order_day_facts
+    return order_day_facts(customer_lines(raw))
+
+
+def customer_orders(raw: DataFrame, order_days: DataFrame | None = None) -> DataFrame:
     """One row per (email, order_id): first and last line day, lines, revenue.
 
-    A partial aggregate keyed by the order, so a customer with a third of all
-    rows still spreads over every task.
+    Built from the (email, order, day) facts, a partial aggregate keyed by
+    the order, so a customer with a third of all rows still spreads over
+    every task.
     """
-    lines = customer_lines(raw)
-    return (lines.where(F.col("order_id").isNotNull())
+    facts = order_days if order_days is not None else _order_days(raw)
+    return (facts.where(F.col("order_id").isNotNull())
             .groupBy("email", "order_id")
             .agg(F.min("order_day").alias("first_day"), F.max("order_day").alias("last_day"),
-                 F.count(F.lit(1)).alias("lines"), *money_sum_parts("revenue", "revenue"))
-            .select("email", "order_id", "first_day", "last_day", "lines",
-                    money_from_parts("revenue").alias("revenue")))
+                 F.sum("lines").alias("lines"), F.sum("rev").alias("revenue")))
 
 
 def order_totals(raw: DataFrame) -> DataFrame:
     """One row per (email, order_id): day span, line count, revenue, age.
 
     The age is measured from the customer's first order day over all of
-    its lines, including lines without an order id.
+    its lines, including lines without an order id. Orders and first days
+    come from the same (email, order, day) facts, so the lines are scanned
+    and shuffled once.
     """
-    firsts = customer_first_days(customer_lines(raw))
-    return (customer_orders(raw).join(firsts, "email", "left")
+    facts = _order_days(raw)
+    firsts = facts.groupBy("email").agg(F.min("order_day").alias("first_order_date"))
+    return (customer_orders(raw, facts).join(firsts, "email", "left")
             .select("email", "order_id", "first_day", "last_day", "lines",
                     F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"),
                     F.datediff("first_day", "first_order_date").alias("age_days")))
