@@ -219,7 +219,12 @@ def first_seen_tables(spark: SparkSession, root: str) -> BatchTables:
 
 def start_first_seen_customers(stream: DataFrame, root: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Emit each customer once, from the batch holding its first line item."""
+    """Emit each customer once, from the batch holding its first line item.
+
+    Files land in arrival (``ingested_at``) order and are consumed oldest
+    first, so the first batch that holds a customer holds its earliest row;
+    within that batch the smallest (ingested_at, line_item_id) is emitted.
+    """
     tables = first_seen_tables(stream.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
