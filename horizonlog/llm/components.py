@@ -27,23 +27,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == seen:
             break
         seen = state
-        stars = materialize(_small_star(_large_star(stars)), "stars")
+        stars = materialize(_large_star(_small_star(stars)), "stars")
     return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
 
 
 def _large_star(stars: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
-    both = stars.select("node", F.col("root").alias("other")).unionByName(
-        stars.select(F.col("root").alias("node"), F.col("node").alias("other")))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
-    return both.join(least, "node").where("other > node").select(
-        F.col("other").alias("node"), F.least("node", "least").alias("root")).distinct()
+    both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
+    least = both.groupBy("node").agg(F.min("root").alias("least"))
+    # each edge is looked at from its smaller end, whose larger neighbour it leads to
+    return stars.join(least.withColumnRenamed("node", "root"), "root") \
+        .select("node", F.least("root", "least").alias("root")).distinct()
 
 
 def _small_star(stars: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = stars.groupBy("node").agg(F.min("root").alias("least"))
-    linked = stars.join(least, "node")
-    return linked.where("root <> least").select(F.col("root").alias("node"), F.col("least")
-                                                .alias("root")) \
+    return stars.join(least, "node").where("root <> least") \
+        .select(F.col("root").alias("node"), F.col("least").alias("root")) \
         .unionByName(least.select("node", F.col("least").alias("root"))).distinct()

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizonlog.llm import ngram_join, packing, sharding, token_files
-from horizonlog.session import fresh_work_dir
+from horizonlog.llm import (katz, ngram_join, packing, posting_lists, quality_rules, secret_scan,
+                            sharding, token_files, toxicity)
+from horizonlog.session import fresh_work_dir, materialize
 from horizonlog.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096
 SHARDS = 40
+TOXIC_FROM = 0.7
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,3 +46,49 @@ def document_shards(spark, tables_dir) -> DataFrame:
     shards = sharding.assign_shards(read_documents(spark, tables_dir), SHARDS)
     return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def language_model_scores(spark, tables_dir) -> DataFrame:
+    """Score all documents with a bigram model trained on four fifths of them."""
+    docs = read_documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scores = katz.score_texts(docs.select("doc_id", "text", (~held_out).alias("learn")))
+    return scores.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def quality_verdicts(spark, tables_dir) -> DataFrame:
+    """Measure every document and judge it by the limits of its language and source."""
+    docs = read_documents(spark, tables_dir)
+    measured = quality_rules.measure_documents(docs.select("doc_id", "text", "lang", "source"))
+    stored = materialize(measured.drop("text"), "quality-measures")
+    return quality_rules.judge_documents(stored).select(
+        "doc_id", *quality_rules.MEASURES, "base_failed", "kept")
+
+
+def secret_spans(spark, tables_dir) -> DataFrame:
+    """Every document's secrets: counts by known form, and all spans."""
+    found = secret_scan.find_secrets(read_documents(spark, tables_dir).select("doc_id", "text"))
+    known = F.filter("spans", lambda x: x["kind"] < len(secret_scan.FORMS))
+    counts = {f"n_{kind}": secret_scan.count_kind(F.col("spans"), kind)
+              for kind in secret_scan.FORMS}
+    return found.withColumns(counts).select(
+        "doc_id", *counts, F.sha2(secret_scan.span_text(known), 256).alias("base_sha256"),
+        secret_scan.span_text(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark, tables_dir) -> DataFrame:
+    """Score every document; a third of the ids is held out of training."""
+    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).where(~held_out)
+    model = toxicity.train_toxicity(docs, labels)
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def embedding_neighbours(spark, tables_dir) -> DataFrame:
+    """The 20 nearest vectors of every 20th vector."""
+    table = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return posting_lists.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=20)
