@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizonlog.llm import (katz, ngram_join, packing, posting_lists, quality_rules, secret_scan,
-                            sharding, token_files, toxicity)
+from horizonlog.llm import (katz, ngram_join, packing, piece_sampling, posting_lists,
+                            quality_rules, secret_scan, sharding, token_files, toxicity)
 from horizonlog.session import fresh_work_dir, materialize
 from horizonlog.sources.tables import table_path
 
@@ -92,3 +92,8 @@ def embedding_neighbours(spark, tables_dir) -> DataFrame:
     """The 20 nearest vectors of every 20th vector."""
     table = spark.read.parquet(table_path(tables_dir, "embeddings"))
     return posting_lists.nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=20)
+
+
+def sampled_segmentations(spark, tables_dir) -> DataFrame:
+    """One sampled segmentation of every document, the same on every run."""
+    return piece_sampling.sample_pieces(read_documents(spark, tables_dir))
