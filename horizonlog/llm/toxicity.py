@@ -215,32 +215,38 @@ def _learn_insults(texts: DataFrame, share: float = 0.01, odds: float = 30.0
                    ) -> tuple[list[str], list[str]]:
     """Words and stems found in toxic texts and hardly ever in others.
 
-    A term is in at least three toxic texts and a ``share`` of them, and in
-    ``odds`` times as large a part of them as of other texts, half a text added
-    to each count.
-    A stem has 4 to 6 letters and at least three forms. At most 2000 terms, the
-    most frequent, are kept.
+    Toxic texts count a term once for each word that it follows, so that copies
+    of one text don't make its words telling. A term has at least three such
+    places and a ``share`` of the number of toxic texts, and ``odds`` times as
+    many for its texts as other texts with the term, half a text added to each
+    count. A stem has 4 to 6 letters and at least three forms, none of which
+    makes up over half of it. At most 2000 terms, the most frequent, are kept.
     """
     def terms(batches):
         for batch in batches:
-            held = {}
+            held = set(), {}
             for text, toxic in zip(*(batch.column(i).to_pylist() for i in range(2))):
-                for word in {w for w in _WORD.findall((text or "").lower()) if len(w) >= 4}:
-                    count = held.setdefault(word, [0, 0])
-                    count[toxic] += 1
+                words = _WORD.findall((text or "").lower())
+                if toxic:
+                    held[0].update(p for p in zip(words, ["", *words]) if len(p[0]) >= 4)
+                else:
+                    for word in {w for w in words if len(w) >= 4}:
+                        held[1][word] = held[1].get(word, 0) + 1
+            places, clean = list(held[0]), held[1]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(held), pa.string()),
-                 pa.array([c[1] for c in held.values()], pa.int64()),
-                 pa.array([c[0] for c in held.values()], pa.int64())],
-                names=["word", "toxic", "clean"])
+                [pa.array([p[0] for p in places] + list(clean), pa.string()),
+                 pa.array([p[1] for p in places] + [None] * len(clean), pa.string()),
+                 pa.array([0] * len(places) + list(clean.values()), pa.int64())],
+                names=["word", "after", "clean"])
 
     n = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not n.get(1):
         return [], []
     words = materialize(
         texts.select("text", F.col("toxic").cast("int"))
-        .mapInArrow(terms, "word string, toxic bigint, clean bigint")
-        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
+        .mapInArrow(terms, "word string, after string, clean bigint")
+        .groupBy("word", "after").agg(F.sum("clean").alias("clean"))
+        .groupBy("word").agg(F.count("after").alias("toxic"), F.sum("clean").alias("clean")),
         "word-labels")
     telling = (F.col("toxic") >= max(3, share * n[1])) & (
         (F.col("toxic") + 0.5) / n[1] >= odds * (F.col("clean") + 0.5) / n.get(0, 1))
@@ -249,7 +255,8 @@ def _learn_insults(texts: DataFrame, share: float = 0.01, odds: float = 30.0
                                              for k in (4, 5, 6)))).alias("s"), "toxic", "clean") \
         .where("s.longer").groupBy("s.stem") \
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
-             F.count_if(F.col("toxic") > 0).alias("forms")).where("forms >= 3")
+             F.count_if(F.col("toxic") > 0).alias("forms"), F.max("toxic").alias("most")) \
+        .where("forms >= 3 and 2 * most <= toxic")
     top = [F.desc("toxic"), "term"]
     found = [t.where(telling).select(F.col(c).alias("term"), "toxic").orderBy(*top).limit(1000)
              for t, c in ((words, "word"), (stems, "stem"))]
