@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horizonlog.session import materialize
 
+# Edges that one task reduces to stars.
+CHUNK_EDGES = 4_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Map every node of ``edges (a, b)`` to the smallest node it is connected to.
 
-    Alternates large-star and small-star steps until the edges form stars.
-    Each step only ever keeps an edge to a smaller neighbour, so a node with
-    very many neighbours is aggregated before it is shuffled and never gathered
-    into one task. Every step is written out, so lineage stays short. Loops and
-    repeated edges are allowed. Returns ``node`` and ``root``; an empty table
-    gives an empty one.
+    Chunks of edges are first reduced to stars on their own, which leaves one
+    edge per node and chunk. If there are several chunks, large-star and
+    small-star steps join them until all edges form stars. These steps only
+    keep edges to smaller neighbours, so a node with very many neighbours is
+    aggregated before it is shuffled and never gathered into one task. Every
+    step is written out, so lineage stays short. Loops and repeated edges are
+    allowed. Returns ``node`` and ``root``; an empty table gives an empty one.
     """
-    stars = materialize(edges.where("a <> b").select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "edges")
+    edges = materialize(edges.where("a <> b").select("a", "b"), "edges")
+    chunks = max(-(-edges.count() // chunk_edges), 1)
+    stars = materialize(edges.repartition(chunks)
+                        .mapInArrow(_reduce_chunk, "node bigint, root bigint"), "stars")
     seen = None
-    while True:
+    while chunks > 1:
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))) \
             .first()
         if state == seen:
@@ -31,6 +39,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
 
 
+def _reduce_chunk(batches):
+    """Stars with the components of all edges given, without the roots themselves."""
+    parts = [np.stack([b.column(0).to_numpy(), b.column(1).to_numpy()]) for b in batches]
+    if not parts:
+        return
+    nodes, index = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+    a, b = index.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while True:
+        least = np.minimum(root[a], root[b])
+        before = root.copy()
+        for side in (a, b):
+            np.minimum.at(root, before[side], least)
+            np.minimum.at(root, side, least)
+        root = root[root]
+        if (root == before).all():
+            break
+    leaf = root != np.arange(len(nodes))
+    yield pa.RecordBatch.from_arrays([pa.array(nodes[leaf]), pa.array(nodes[root[leaf]])],
+                                     names=["node", "root"])
+
+
 def _large_star(stars: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
