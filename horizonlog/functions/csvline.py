@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 # ending at a comma or the end of the line) or anything up to the next comma.
 # The line is matched with a comma put in front, so every match starts at a
 # comma and none is empty; an empty first field is therefore never skipped.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# Repeats are possessive, so a long quoted field needs no stack.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
 def unquote(field: Column) -> Column:
     """A field's text: outer quotes removed and doubled quotes undone."""
-    return _unquote(field)
-
-
-def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
@@ -42,4 +39,4 @@ def raw_csv_fields(line) -> Column:
 
 def split_csv_line(line) -> Column:
     """Array of unquoted field texts of a comma-separated line."""
-    return F.transform(raw_csv_fields(line), _unquote)
+    return F.transform(raw_csv_fields(line), unquote)

@@ -126,7 +126,3 @@ def money_from_parts(name: str) -> Column:
         / F.lit(_MICROS).cast("decimal(7,0)")
     rest = F.coalesce(F.col(f"{name}__rest"), F.lit(0).cast(MONEY_SUM_TYPE))
     return F.when(F.col(f"{name}__n") > 0, (micros + rest).cast(MONEY_SUM_TYPE))
-
-
-def as_double(c) -> Column:
-    return _col(c).cast("double")

@@ -24,10 +24,6 @@ from horizonlog.session import materialize
 from horizonlog.operators.ranking import count_strictly_greater, greater_counts_by_value
 
 
-def _as_double(c):
-    return c.cast("double")
-
-
 def exact_avg(c):
     """Mean of a double column computed on exact decimals."""
     return (F.sum(money(c)).cast("double") / F.count(c))
@@ -293,11 +289,6 @@ def cohort_retention_matrix(raw: DataFrame) -> DataFrame:
                                               "orders", "revenue", "cohort_size")
 
 
-def _per_horizon(log: DataFrame, horizons, measures) -> DataFrame:
-    """Unpivot per-horizon aggregates into one row per horizon."""
-    return log.select(F.inline(F.array(*[measures(n) for n in horizons])))
-
-
 def repeat_purchase_rate(raw: DataFrame, as_of=DEFAULT_RUN_DATE, horizons=HORIZONS) -> DataFrame:
     """Per cohort and horizon: mature customers, repeaters (2+ orders), rate."""
     log = customer_log(raw, as_of, horizons).where(F.col("first_order_date").isNotNull())

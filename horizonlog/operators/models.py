@@ -19,6 +19,7 @@ iterative training never recomputes the customer log.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 
@@ -152,6 +153,9 @@ def fit_bgnbd(inputs: DataFrame, max_iter: int = 400, tol: float = 1e-10) -> dic
             values = np.concatenate([[values[0]], -_total_log_likelihood(groups, shrunk)])
             continue
         simplex[-1], values[-1] = new, fnew
+    else:
+        groups.unpersist()
+        raise RuntimeError(f"the BG/NBD fit did not settle in {max_iter} iterations")
     best = simplex[int(np.argmin(values))]
     groups.unpersist()
     log.info("BG/NBD fit after %d iterations", iteration + 1)
@@ -159,15 +163,25 @@ def fit_bgnbd(inputs: DataFrame, max_iter: int = 400, tol: float = 1e-10) -> dic
     return {"r": r, "alpha": alpha, "a": a, "b": b, "log_likelihood": float(-np.min(values))}
 
 
-def hyp2f1(a, b, c, z, max_terms: int = 5000, tol: float = 1e-13):
-    """Gauss hypergeometric series 2F1(a, b; c; z) for |z| < 1, vectorised."""
+def hyp2f1(a, b, c, z, tol: float = 1e-13):
+    """Gauss hypergeometric series 2F1(a, b; c; z) for |z| < 1, vectorised.
+
+    Terms are added until what is left of every series is below ``tol`` of its sum.
+    """
     a, b, c, z = (np.asarray(v, dtype=float) for v in (a, b, c, z))
     term = np.ones(np.broadcast(a, b, c, z).shape)
     total = term.copy()
-    for j in range(max_terms):
+    if not np.all(np.abs(z) < 1):
+        raise ValueError("the series needs |z| < 1")
+    for j in itertools.count():
         term = term * (a + j) * (b + j) / ((c + j) * (j + 1.0)) * z
         total = total + term
-        if np.all(np.abs(term) <= tol * np.abs(total)):
+        if np.isnan(total).any():
+            raise ArithmeticError("the hypergeometric series is not a number")
+        # later terms shrink at least by this ratio once it is below one
+        ratio = np.abs((a + j + 1) * (b + j + 1) / ((c + j + 1) * (j + 2.0)) * z)
+        ratio = np.maximum(ratio, np.abs(z))
+        if np.all((ratio < 1) & (np.abs(term) <= tol * (1 - ratio) * np.abs(total))):
             break
     return total
 
@@ -202,7 +216,7 @@ def bgnbd_expected_purchases(raw: DataFrame, as_of=DEFAULT_RUN_DATE,
 
 # --- first-year spend -------------------------------------------------------------
 
-CLV_FEATURES = ["spend_30_days", "freq_30_days", "aov_30_days", "lifetime_order_cnt_30"]
+CLV_FEATURES = ["spend_30_days", "freq_30_days", "aov_30_days"]
 
 
 def clv_features(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
@@ -211,7 +225,6 @@ def clv_features(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     return log.select("email", "first_order_date", "spend_30_days",
                       F.col("freq_30_days").cast("double").alias("freq_30_days"),
                       F.coalesce(F.col("aov_30_days"), F.lit(0.0)).alias("aov_30_days"),
-                      F.col("freq_30_days").cast("double").alias("lifetime_order_cnt_30"),
                       "spend_365_days")
 
 

@@ -114,9 +114,12 @@ def validate_line_items(raw: DataFrame, quarantine_path: str | None = None,
     if quarantine_path:
         problems.write.mode("errorifexists").parquet(quarantine_path)
         problems = raw.sparkSession.read.parquet(quarantine_path)
-    if strict and not problems.isEmpty():
-        raise RejectedLineItems(
-            f"line items with unreadable values; see {quarantine_path or 'the returned rows'}")
+    if strict:
+        counts = {r["problem"]: r["count"] for r in
+                  problems.groupBy("problem").count().orderBy("problem").collect()}
+        if counts:
+            raise RejectedLineItems(f"line items with unreadable values: {counts}"
+                                    + (f"; see {quarantine_path}" if quarantine_path else ""))
     return problems
 
 

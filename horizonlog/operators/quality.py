@@ -162,16 +162,6 @@ def log_law_violations(log: DataFrame, horizons=HORIZONS) -> DataFrame:
     return log.select("email", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
 
 
-def input_profile(raw: DataFrame) -> DataFrame:
-    """One-row profile used by the daily job's run log."""
-    day = parse_order_day("order_date")
-    return raw.agg(F.count(F.lit(1)).alias("rows"),
-                   F.count_if(F.col("order_date").isNull()).alias("null_order_dates"),
-                   F.min(day).alias("min_date"), F.max(day).alias("max_date"))
-
-
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 

@@ -20,6 +20,7 @@ from horizonlog.config import HORIZONS
 from horizonlog.functions.calendar import to_date_value
 from horizonlog.functions.parsing import parse_order_day
 from horizonlog.operators.metrics import customer_log
+from horizonlog.operators.prepare import validate_line_items
 from horizonlog.plans.snapshot_table import (create_snapshot_table, day_label,
                                              publish_partition, read_partition)
 from horizonlog.sources.tables import read_source
@@ -37,17 +38,22 @@ def _profile_metrics(raw: DataFrame) -> list:
 
 
 def run_daily_snapshot(spark: SparkSession, source, target_table: str, location: str,
-                       as_of=None, legacy_freq: bool = False, horizons=HORIZONS) -> dict:
+                       as_of=None, legacy_freq: bool = False, horizons=HORIZONS,
+                       strict_quarantine: str | None = None) -> dict:
     """Publish customer_log(as_of) as partition as_of - 1 of the target table.
 
     ``source`` is a catalog name, a Parquet path or a DataFrame of raw line
-    items. ``as_of`` defaults to today's UTC date, read once. Returns a run
-    summary with the input profile and the number of customers published.
+    items. ``as_of`` defaults to today's UTC date, read once. With
+    ``strict_quarantine``, a new folder for rejected rows, the run fails before
+    it touches the table if any line item cannot be read. Returns a run summary
+    with the input profile and the number of customers published.
     """
     as_of = to_date_value(as_of) if as_of is not None else dt.datetime.now(dt.timezone.utc).date()
     day = day_label(as_of)
     raw = source if isinstance(source, DataFrame) else read_source(spark, source)
 
+    if strict_quarantine:
+        validate_line_items(raw, strict_quarantine, strict=True)
     create_snapshot_table(spark, target_table, location, horizons)
     preview = [r.asDict() for r in raw.limit(3).collect()]
     log.info("run %s -> partition %s; preview: %s", as_of, day, preview)

@@ -29,9 +29,10 @@ def typed_line_items(spark, tables_dir) -> DataFrame:
     return prepare.typed_line_items(_lines(spark, tables_dir))
 
 
-def line_item_validation(spark, tables_dir) -> DataFrame:
-    """Rejected rows; the strict run that fails on them is ``validate_line_items``."""
-    return prepare.line_item_problems(_lines(spark, tables_dir))
+def line_item_validation(spark, tables_dir, strict=False) -> DataFrame:
+    """Write rejected rows to a new quarantine folder and read them back; fail if strict."""
+    return prepare.validate_line_items(_lines(spark, tables_dir),
+                                       fresh_work_dir(spark, "quarantine"), strict)
 
 
 def normalize_order_date(spark, tables_dir) -> DataFrame:

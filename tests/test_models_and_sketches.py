@@ -139,3 +139,11 @@ def test_churn_model_is_no_worse_than_the_base_rate(spark, sf001):
     current = models.churn_prediction(raw, read_log_file_lines(spark, sf001), AS_OF)
     emails = [r.email for r in current.select("email").collect()]
     assert len(emails) == len(set(emails)) > 0
+
+
+def test_hypergeometric_series_is_summed_to_its_end():
+    # 2F1(1, 1; 2; z) = -log(1 - z) / z
+    z = np.array([0.1, 0.9, 0.999, 0.99999])
+    assert np.allclose(models.hyp2f1(1.0, 1.0, 2.0, z), -np.log1p(-z) / z, rtol=1e-10)
+    with pytest.raises(ValueError):
+        models.hyp2f1(1.0, 1.0, 2.0, 1.0)

@@ -5,7 +5,7 @@ import datetime as dt
 from horizonlog.operators.quality import log_law_violations
 from horizonlog.operators.snapshots import (pending_snapshot_runs, snapshot_day_over_day,
                                             snapshot_latest_per_customer)
-from horizonlog.schema import RUN_REQUEST_SCHEMA
+from horizonlog.schema import RUN_REQUEST_SCHEMA, customer_log_columns
 from horizonlog.sources.snapshot_files import quarantined_lines, typed_snapshot_rows
 
 HEADER = ",".join(["email", "first_order_date", "latest_order_date", "lifetime_spend",
@@ -101,3 +101,18 @@ def test_law_checks_flag_a_broken_log(spark):
     got = sorted((r.email, r.rule) for r in log_law_violations(log, (30, 60, 90)).collect())
     assert got == [("backwards", "dates"), ("gap", "null_chain"), ("shrinks", "freq_monotone"),
                    ("too_many", "freq_le_lifetime"), ("zero", "mature_min_one")]
+
+
+def test_counts_beyond_int_and_long_quoted_fields_are_read(spark):
+    # made-up customer rows: one count too large for an int, one very long email
+    width = len(customer_log_columns())
+    long_email = '"' + 'a,""' * 20_000 + '"'
+    rows = [["big@shop.test", "2024-01-01", "2024-01-01", "1.0", "99999999999"],
+            [long_email, "2024-01-01", "2024-01-01", "1.0", "1"]]
+    lines = [",".join(r + [""] * (width - len(r))) for r in rows]
+    path = "customer_log/partition_date=2024-03-01/a.csv"
+    table = spark.createDataFrame([(path, i + 2, line) for i, line in enumerate(lines)],
+                                  "file_path string, line_no int, line string")
+    got = {len(r.email): r.lifetime_order_cnt for r in typed_snapshot_rows(table).collect()}
+    assert got == {13: None, 60_000: 1}
+    assert quarantined_lines(table).count() == 0
