@@ -40,11 +40,16 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
 
 def _reduce_chunk(batches):
-    """Stars with the components of all edges given, without the roots themselves."""
     parts = [np.stack([b.column(0).to_numpy(), b.column(1).to_numpy()]) for b in batches]
-    if not parts:
-        return
-    nodes, index = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+    if parts:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in edge_stars(*np.concatenate(parts, axis=1))],
+            names=["node", "root"])
+
+
+def edge_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the edges but the smallest of its component, and that smallest."""
+    nodes, index = np.unique(np.stack([a, b]), return_inverse=True)
     a, b = index.reshape(2, -1)
     root = np.arange(len(nodes))
     while True:
@@ -57,8 +62,7 @@ def _reduce_chunk(batches):
         if (root == before).all():
             break
     leaf = root != np.arange(len(nodes))
-    yield pa.RecordBatch.from_arrays([pa.array(nodes[leaf]), pa.array(nodes[root[leaf]])],
-                                     names=["node", "root"])
+    return nodes[leaf], nodes[root[leaf]]
 
 
 def _large_star(stars: DataFrame) -> DataFrame:

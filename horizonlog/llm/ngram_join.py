@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from horizonlog.llm.components import connected_components
+from horizonlog.llm.components import connected_components, edge_stars
 from horizonlog.llm.prefix_tree import link_sets
 from horizonlog.llm.words import hash_words, mix, text_slices, window_hashes
 from horizonlog.session import materialize
@@ -216,7 +216,9 @@ def _match_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame, size: int
         bounds = np.concatenate([[0], np.cumsum([len(x) for x in held])])
         prints = table.column("fingerprint").to_numpy()
         a, b = link_sets(table.column("root").to_numpy(), np.concatenate(held), bounds, threshold)
-        return pa.table({"a": prints[a], "b": prints[b]})
+        # one row per linked set, however many links it has
+        a, b = edge_stars(prints[a], prints[b])
+        return pa.table({"a": a, "b": b})
 
     return docs.join(members, "doc_id") \
         .mapInArrow(gather, "bins array<bigint>, root bigint, fingerprint bigint, ngrams binary") \
