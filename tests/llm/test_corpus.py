@@ -166,6 +166,17 @@ def test_sampling_follows_the_lattice():
         assert abs(n - expected) < 6 * np.sqrt(expected) + 5
 
 
+def test_long_runs_and_unknown_characters_are_sampled_like_short_ones():
+    sampler = piece_sampling.sampler(piece_sampling.piece_file())
+    texts = ["the" * 300, "\U0001F600" * 3, "a\u2581b", "  \n\n x ", "", None, "anderen" * 40]
+    keys = np.arange(len(texts), dtype=np.uint64)
+    ids, bounds = sampler.encode(pa.array(texts), keys)
+    assert sampler.decode(ids, bounds) == [t or "" for t in texts]
+    for i, text in enumerate(texts):
+        alone, _ = sampler.encode(pa.array([text]), keys[i:i + 1])
+        assert alone.tolist() == ids[bounds[i]:bounds[i + 1]].tolist()
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(300, 8)).round(3)
