@@ -173,7 +173,7 @@ def test_long_runs_and_unknown_characters_are_sampled_like_short_ones():
     ids, bounds = sampler.encode(pa.array(texts), keys)
     assert sampler.decode(ids, bounds) == [t or "" for t in texts]
     for i, text in enumerate(texts):
-        alone, _ = sampler.encode(pa.array([text]), keys[i:i + 1])
+        alone, _ = sampler.encode(pa.array([text], pa.string()), keys[i:i + 1])
         assert alone.tolist() == ids[bounds[i]:bounds[i + 1]].tolist()
 
 
