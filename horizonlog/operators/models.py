@@ -1,15 +1,14 @@
 """Customer-value models trained and applied with Spark.
 
 * BG/NBD repeat-purchase model (Fader, Hardie & Lee, 2005): maximum
-  likelihood over customers compressed to distinct (x, t_x, T) groups. The
-  log-likelihood is a Spark aggregate built from built-in functions (the
-  log-gamma differences are sums of logs over ``sequence``), and a
-  Nelder-Mead search on the driver moves the four parameters, scoring all
+  likelihood over customers compressed to distinct (x, t_x, T) groups. Each
+  task adds up its groups' log-likelihoods per Arrow batch, and a Nelder-Mead
+  search on the driver moves the four parameters, scoring all
   candidate points of an iteration in one job. The conditional expectation
   needs a Gauss hypergeometric series, evaluated per Arrow batch.
 * First-year spend from first-30-day behaviour: gradient-boosted trees.
-* Churn in the next 90 days from past published snapshots: logistic
-  regression labelled with later line items.
+* Churn in the next 90 days: gradient-boosted trees over customers as they were
+  known on past published days, labelled with later line items.
 * RFM segments: k-means on scaled, log-transformed recency, frequency and
   monetary value, segments numbered by mean monetary value.
 
@@ -19,6 +18,7 @@ iterative training never recomputes the customer log.
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import logging
 import math
@@ -26,7 +26,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -36,14 +36,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from horizonlog.config import DEFAULT_RUN_DATE
-from horizonlog.functions.calendar import date_lit
+from horizonlog.functions.calendar import date_lit, to_date_value
 from horizonlog.operators.analytics import rfm_base
 from horizonlog.operators.cohorts import customer_orders
-from horizonlog.operators.metrics import customer_log
+from horizonlog.operators.metrics import customer_log, known_lines
 from horizonlog.operators.prepare import customer_lines
-from horizonlog.operators.snapshots import _best_of_day
+from horizonlog.operators.snapshots import published_days
 from horizonlog.session import materialize
-from horizonlog.sources.snapshot_files import typed_snapshot_rows
 
 log = logging.getLogger("horizonlog.models")
 
@@ -63,30 +62,14 @@ def bgnbd_inputs(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
                       F.datediff(date_lit(as_of), "d0").cast("int").alias("t_age"))
 
 
-def bgnbd_log_likelihood(r, alpha, a, b):
-    """Per-customer BG/NBD log-likelihood over columns x, t_x, t_age."""
-    x, t_x, t_age = F.col("x"), F.col("t_x"), F.col("t_age")
-    gamma_ratios = F.when(
-        x > 0,
-        F.aggregate(F.sequence(F.lit(0), x - 1), F.lit(0.0),
-                    lambda acc, i: acc + F.log(r + i) + F.log(b + i) - F.log(a + b + i))
-    ).otherwise(F.lit(0.0))
-    base = gamma_ratios + r * F.log(alpha)
-    alive = -(r + x) * F.log(alpha + t_age)
-    dropped = F.when(x > 0, F.log(a) - F.log(b + x - 1) - (r + x) * F.log(alpha + t_x))
-    top = F.greatest(alive, F.coalesce(dropped, alive))
-    return base + top + F.log(F.exp(alive - top) + F.coalesce(F.exp(dropped - top), F.lit(0.0)))
-
-
-_lgamma = np.vectorize(math.lgamma, otypes=[float])
-
-
-def bgnbd_log_likelihood_np(params, x, t_x, t_age) -> np.ndarray:
+def bgnbd_log_likelihood(params, x, t_x, t_age) -> np.ndarray:
     """Per-customer BG/NBD log-likelihood, vectorised with numpy."""
     r, alpha, a, b = params
     x, t_x, t_age = (np.asarray(v, dtype=float) for v in (x, t_x, t_age))
-    base = (_lgamma(r + x) - math.lgamma(r) + r * math.log(alpha)
-            + _lgamma(b + x) - math.lgamma(b) - _lgamma(a + b + x) + math.lgamma(a + b))
+    # x counts days, so log-gamma differences come from one short table of sums of logs
+    i = np.arange(x.max(initial=0))
+    ratios = np.concatenate([[0.0], np.cumsum(np.log(r + i) + np.log(b + i) - np.log(a + b + i))])
+    base = ratios[x.astype(int)] + r * math.log(alpha)
     alive = -(r + x) * np.log(alpha + t_age)
     with np.errstate(divide="ignore", invalid="ignore"):
         dropped = np.where(x > 0, math.log(a) - np.log(np.maximum(b + x - 1.0, 1e-300))
@@ -107,7 +90,7 @@ def _total_log_likelihood(groups: DataFrame, points: np.ndarray) -> np.ndarray:
         for pdf in batches:
             n = pdf["n"].to_numpy(dtype=float)
             for i, prm in enumerate(params):
-                totals[i] += float(np.sum(n * bgnbd_log_likelihood_np(
+                totals[i] += float(np.sum(n * bgnbd_log_likelihood(
                     prm, pdf["x"], pdf["t_x"], pdf["t_age"])))
         yield pd.DataFrame({"pid": np.arange(len(params)), "ll": totals})
 
@@ -248,63 +231,107 @@ def clv_365_prediction(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
 
 # --- churn ---------------------------------------------------------------------------
 
-CHURN_FEATURES = ["recency_days", "tenure_days", "log_orders", "log_spend", "aov"]
+CHURN_FEATURES = ["log_recency", "log_tenure", "log_order_days", "log_recent_days", "log_pace",
+                  "log_spend", "log_lines"]
 
 
-def _churn_feature_columns(day):
-    return [F.datediff(day, F.col("latest_order_date")).cast("double").alias("recency_days"),
-            F.datediff(day, F.col("first_order_date")).cast("double").alias("tenure_days"),
-            F.log1p(F.greatest(F.col("lifetime_order_cnt").cast("double"), F.lit(0.0)))
-            .alias("log_orders"),
-            F.log1p(F.greatest(F.col("lifetime_spend"), F.lit(0.0))).alias("log_spend"),
-            F.coalesce(F.col("lifetime_aov"), F.lit(0.0)).alias("aov")]
+def customers_on_days(raw: DataFrame, days: list[dt.date], as_of=DEFAULT_RUN_DATE,
+                      window: int = 90) -> DataFrame:
+    """Every customer as known at the end of each day, and whether they left.
 
-
-def churn_training_rows(raw: DataFrame, log_lines: DataFrame, as_of=DEFAULT_RUN_DATE,
-                        window: int = 90) -> DataFrame:
-    """Published snapshot rows whose next ``window`` days are known, labelled.
-
-    churned = 1 when the customer has no dated line in (D, D + window].
-    The label join uses each customer's distinct order days (at most one
-    row per calendar day), so a heavy customer stays a bounded group.
+    Features use only lines ordered and received by that day. ``churned`` is 1
+    when no line received before ``as_of`` was ordered in the ``window`` days
+    after it. Lines are first reduced to calendar days, so a customer with very
+    many lines stays a small group.
     """
-    last_known = F.date_sub(date_lit(as_of), 1)
-    snaps = _best_of_day(typed_snapshot_rows(log_lines)).where(
-        F.col("latest_order_date").isNotNull() & F.col("first_order_date").isNotNull()
-        & F.col("lifetime_spend").isNotNull() & F.col("lifetime_order_cnt").isNotNull()
-        & (F.date_add("partition_date", window) <= last_known))
-    days = (customer_lines(raw).where(F.col("order_day").isNotNull())
-            .select("email", "order_day").distinct())
-    active = (snaps.select("email", "partition_date").join(days, "email")
-              .where((F.col("order_day") > F.col("partition_date"))
-                     & (F.col("order_day") <= F.date_add("partition_date", window)))
-              .select("email", "partition_date").distinct().withColumn("active", F.lit(1)))
-    labelled = snaps.join(active, ["email", "partition_date"], "left")
-    return labelled.select("email", "partition_date",
-                           *_churn_feature_columns(F.col("partition_date")),
-                           F.when(F.col("active").isNull(), 1.0).otherwise(0.0).alias("churned"))
-
-
-def churn_model() -> Pipeline:
-    assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="churned", maxIter=100,
-                            regParam=0.001)
-    return Pipeline(stages=[assembler, scaler, lr])
+    received = F.to_date("ingested_at")
+    facts = (customer_lines(known_lines(raw, as_of))
+             .groupBy("email", "order_day", F.greatest("order_day", received).alias("known_day"))
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")))
+    ordered, known = F.col("order_day"), F.col("known_day")
+
+    def follows(day):
+        return (ordered > day) & (ordered <= F.date_add(day, window))
+
+    per_day = facts.withColumn("day", F.explode(F.filter(
+        F.array(*[F.lit(d) for d in days]), lambda d: (known <= d) | follows(d))))
+    day, past = F.col("day"), F.col("known_day") <= F.col("day")
+    customers = per_day.groupBy("email", "day").agg(
+        F.min(F.when(past, ordered)).alias("first_day"),
+        F.max(F.when(past, ordered)).alias("last_day"),
+        F.size(F.collect_set(F.when(past, ordered))).alias("order_days"),
+        F.size(F.collect_set(F.when(past & (ordered > F.date_sub(day, 2 * window)), ordered)))
+        .alias("recent_days"),
+        F.sum(F.when(past, F.col("lines"))).alias("lines"),
+        F.sum(F.when(past, F.col("revenue"))).alias("spend"),
+        F.max(follows(day).cast("int")).alias("stayed")).where("first_day IS NOT NULL")
+    tenure = F.datediff("day", "first_day")
+    # amounts beyond any real spend must not reach the optimiser as infinities
+    spend = F.least(F.greatest(F.coalesce("spend", F.lit(0.0)), F.lit(0.0)), F.lit(1e12))
+    return customers.select(
+        "email", "day", F.log1p(F.datediff("day", "last_day")).alias("log_recency"),
+        F.log1p(tenure).alias("log_tenure"), F.log("order_days").alias("log_order_days"),
+        F.log1p("recent_days").alias("log_recent_days"),
+        F.log(F.col("order_days") / (tenure + window)).alias("log_pace"),
+        F.log1p(spend).alias("log_spend"), F.log1p("lines").alias("log_lines"),
+        (1.0 - F.col("stayed")).alias("churned"))
+
+
+def churn_model(seed: int = 5) -> Pipeline:
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),
+        GBTClassifier(featuresCol="features", labelCol="churned", maxIter=20, maxDepth=4,
+                      stepSize=0.2, seed=seed)])
+
+
+def churn_holdout(examples: DataFrame) -> dict:
+    """Mean log loss on the latest day, of a model of the other days and of their churn rate."""
+    last = examples.agg(F.max("day")).first()[0]
+    train = examples.where(F.col("day") < F.lit(last))
+    test = examples.where(F.col("day") == F.lit(last))
+    rate = train.agg(F.avg("churned")).first()[0]
+
+    def loss(p):
+        p = F.least(F.greatest(p, F.lit(1e-12)), F.lit(1 - 1e-12))
+        return F.avg(-F.log(F.when(F.col("churned") == 1, p).otherwise(1 - p)))
+
+    scored = churn_model().fit(train).transform(test)
+    row = scored.agg(F.count(F.lit(1)).alias("customers"),
+                     loss(_churn_probability()).alias("model"),
+                     loss(F.lit(rate)).alias("constant")).first()
+    return {"day": last, **row.asDict()}
+
+
+def _churn_probability():
+    return F.get(vector_to_array("probability"), 1)
 
 
 def churn_prediction(raw: DataFrame, log_lines: DataFrame, as_of=DEFAULT_RUN_DATE,
                      window: int = 90) -> DataFrame:
-    """Probability that each current customer places no order in the next ``window`` days."""
-    training = materialize(churn_training_rows(raw, log_lines, as_of, window), "churn")
-    model = churn_model().fit(training)
-    current = (customer_log(raw, as_of).where(F.col("latest_order_date").isNotNull())
-               .select("email", "lifetime_order_cnt", "lifetime_spend",
-                       *_churn_feature_columns(date_lit(as_of))))
-    scored = model.transform(current)
-    return scored.select("email", F.col("recency_days").cast("int").alias("recency_days"),
-                         "lifetime_order_cnt", "lifetime_spend",
-                         F.get(vector_to_array("probability"), 1).alias("p_no_order_90_days"))
+    """Probability that each customer places no order in ``window`` days from ``as_of``.
+
+    Learns from customers as they were known on past published days whose next
+    ``window`` days are over. Without such a day, or when all their customers
+    did the same, the probability is their churn rate (NULL without any).
+    """
+    run_day = to_date_value(as_of)
+    published = [r.partition_date for r in published_days(log_lines).collect()]   # one row a day
+    past = [d for d in published if d + dt.timedelta(window + 1) <= run_day]
+    today = run_day - dt.timedelta(1)
+    table = materialize(customers_on_days(raw, [*past, today], as_of, window), "churn")
+    examples = table.where(F.col("day") < F.lit(today))
+    current = table.where(F.col("day") == F.lit(today))
+    outcomes = examples.groupBy("day").agg(F.avg("churned").alias("rate"),
+                                           F.count(F.lit(1)).alias("n")).orderBy("day").collect()
+    churned = sum(r.rate * r.n for r in outcomes)
+    customers = sum(r.n for r in outcomes)
+    if not 0 < churned < customers:
+        rate = churned / customers if customers else None
+        return current.select("email", F.lit(rate).cast("double").alias("churn_probability"))
+    if any(0 < r.rate < 1 for r in outcomes[:-1]):
+        log.info("churn, mean log loss on the held-out day: %s", churn_holdout(examples))
+    return churn_model().fit(examples).transform(current).select(
+        "email", _churn_probability().alias("churn_probability"))
 
 
 # --- RFM segments ----------------------------------------------------------------------

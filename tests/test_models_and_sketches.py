@@ -1,5 +1,6 @@
 """Approximate reports within their error bounds; models against simple baselines."""
 
+import datetime as dt
 import math
 import random
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from horizonlog.operators import analytics, approx, metrics, models
-from horizonlog.sources.tables import read_line_items
+from horizonlog.sources.tables import read_line_items, read_log_file_lines
 
 AS_OF = "2024-12-31"
 
@@ -53,14 +54,16 @@ def test_sample_is_reproducible_and_sized(raw):
         assert row.lifetime_spend == full[row.email].lifetime_spend
 
 
-def test_spark_and_numpy_likelihoods_agree(spark):
+def test_likelihood_equals_the_gamma_function_form():
     rows = [(0, 0, 30), (1, 10, 40), (5, 200, 365), (12, 700, 900)]
-    df = spark.createDataFrame(rows, "x int, t_x int, t_age int")
-    params = (0.3, 12.0, 0.8, 2.5)
-    lit = [F.lit(v) for v in params]
-    got = [r.ll for r in df.select(models.bgnbd_log_likelihood(*lit).alias("ll")).collect()]
-    want = models.bgnbd_log_likelihood_np(params, *zip(*rows))
-    assert np.allclose(got, want, rtol=1e-10)
+    r, alpha, a, b = params = (0.3, 12.0, 0.8, 2.5)
+    g = math.gamma
+    for (x, t_x, age), got in zip(rows, models.bgnbd_log_likelihood(params, *zip(*rows))):
+        alive = g(a + b) * g(b + x) / g(b) / g(a + b + x) * (1 / (alpha + age)) ** (r + x)
+        left = g(a + b) * g(a + 1) * g(b + x - 1) / g(a) / g(b) / g(a + b + x) \
+            * (1 / (alpha + t_x)) ** (r + x) if x else 0.0
+        assert math.isclose(got, math.log(g(r + x) / g(r) * alpha ** r * (alive + left)),
+                            rel_tol=1e-10)
 
 
 def _simulate(rng, n, r, alpha, a, b, horizon):
@@ -87,7 +90,7 @@ def test_fit_recovers_a_better_likelihood_than_truth(spark):
     rows = _simulate(rng, 3000, *truth, horizon=300)
     df = spark.createDataFrame(rows, "x int, t_x int, t_age int")
     fit = models.fit_bgnbd(df)
-    ll_truth = float(np.sum(models.bgnbd_log_likelihood_np(truth, *zip(*rows))))
+    ll_truth = float(np.sum(models.bgnbd_log_likelihood(truth, *zip(*rows))))
     assert fit["log_likelihood"] >= ll_truth - 1e-6
     assert 0.2 < fit["r"] < 1.2
     e = models.bgnbd_expected(fit, np.array([0, 3]), np.array([0, 250]), np.array([300, 300]), 90)
@@ -118,27 +121,24 @@ def test_segments_cover_everyone_in_order(raw):
     assert [means[s] for s in sorted(means)] == sorted(means.values(), reverse=True)
 
 
-def test_churn_model_is_no_worse_than_the_base_rate(spark, sf001):
-    from horizonlog.sources.tables import read_log_file_lines
-    raw = read_line_items(spark, sf001)
-    rows = models.churn_training_rows(raw, read_log_file_lines(spark, sf001), AS_OF)
-    key = F.abs(F.xxhash64("email", "partition_date")) % 4
-    train, test = rows.where(key != 0), rows.where(key == 0)
-    model = models.churn_model().fit(train)
-    rate = train.agg(F.avg("churned")).first()[0]
-    scored = model.transform(test).select(
-        "churned", F.get(models.vector_to_array("probability"), 1).alias("p")).collect()
-    assert scored and all(0.0 <= r.p <= 1.0 for r in scored)
-
-    def log_loss(ps):
-        eps = 1e-12
-        return -sum(r.churned * math.log(max(p, eps)) + (1 - r.churned) * math.log(max(1 - p, eps))
-                    for r, p in zip(scored, ps)) / len(scored)
-
-    assert log_loss([r.p for r in scored]) <= log_loss([rate] * len(scored)) + 0.01
-    current = models.churn_prediction(raw, read_log_file_lines(spark, sf001), AS_OF)
-    emails = [r.email for r in current.select("email").collect()]
-    assert len(emails) == len(set(emails)) > 0
+def test_churn_model_beats_the_constant_rate_on_a_later_day(raw):
+    days = [dt.date(2023, 6, 30), dt.date(2023, 12, 31), dt.date(2024, 6, 30)]
+    held_out = models.churn_holdout(models.customers_on_days(raw, days, AS_OF))
+    assert held_out["day"] == days[-1] and held_out["customers"] > 5000
+    assert held_out["model"] <= 0.9 * held_out["constant"]
+
+
+def test_churn_scores_ignore_lines_from_the_run_date_on(spark, raw, sf001):
+    log_lines = read_log_file_lines(spark, sf001)
+    as_of = "2024-07-01"
+    known = raw.where(F.to_date("ingested_at") < as_of)
+    scores = [{r.email: r.churn_probability
+               for r in models.churn_prediction(lines, log_lines, as_of).collect()}
+              for lines in (raw, known)]
+    customers = metrics.point_in_time_customer_log(raw, as_of).select("email").collect()
+    assert scores[0].keys() == {r.email for r in customers} == scores[1].keys()
+    assert all(0 <= p <= 1 and math.isclose(p, scores[1][email], abs_tol=1e-6)
+               for email, p in scores[0].items())
 
 
 def test_hypergeometric_series_is_summed_to_its_end():
