@@ -239,6 +239,33 @@ def _customer_days_with_first(raw: DataFrame) -> DataFrame:
     return days.withColumn("first_day", first).where(F.col("order_day").isNotNull())
 
 
+def products_bought_together(raw: DataFrame) -> DataFrame:
+    """Pairs of products that orders hold together, and how far that exceeds chance.
+
+    Equal baskets are counted before their pairs are listed. No basket holds more
+    products than the catalogue, however many lines its order has.
+    """
+    baskets = (raw.where((F.col("order_id") != "") & (F.col("sku") != ""))
+               .select("order_id", "sku").distinct()
+               .groupBy("order_id").agg(F.array_sort(F.collect_list("sku")).alias("basket"))
+               .groupBy("basket").agg(F.count(F.lit(1)).alias("n")))
+    products = (baskets.select(F.explode("basket").alias("sku"), "n")
+                .groupBy("sku").agg(F.sum("n").alias("orders")))
+    pairs = (baskets.select("basket", "n", F.posexplode("basket").alias("i", "sku_a"))
+             .select("sku_a", "n", F.explode(F.slice("basket", F.col("i") + 2, F.size("basket")))
+                     .alias("sku_b"))
+             .groupBy("sku_a", "sku_b").agg(F.sum("n").alias("orders_together")))
+    n_orders = baskets.agg(F.sum("n")).scalar().cast("double")
+    return (pairs
+            .join(products.select(F.col("sku").alias("sku_a"), F.col("orders").alias("orders_a")),
+                  "sku_a")
+            .join(products.select(F.col("sku").alias("sku_b"), F.col("orders").alias("orders_b")),
+                  "sku_b")
+            .select("sku_a", "sku_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together") * n_orders
+                     / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
 def new_vs_returning_weekly(raw: DataFrame) -> DataFrame:
     """Weekly revenue and customers on their first day versus later days."""
     days = (_customer_days_with_first(raw)
@@ -467,3 +494,13 @@ def _maturity_sql(horizons=HORIZONS) -> str:
 
 
 HORIZON_MATURITY_COUNTS_SQL = _maturity_sql()
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, sku FROM line_items WHERE order_id <> '' AND sku <> ''),
+per AS (SELECT sku, COUNT(*) AS orders FROM held GROUP BY sku),
+pairs AS (SELECT a.sku AS sku_a, b.sku AS sku_b, COUNT(*) AS orders_together
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku < b.sku GROUP BY 1, 2)
+SELECT sku_a, sku_b, orders_together, pa.orders AS orders_a, pb.orders AS orders_b,
+       orders_together * (SELECT COUNT(DISTINCT order_id) FROM held)::DOUBLE
+         / (pa.orders::DOUBLE * pb.orders) AS lift
+FROM pairs JOIN per pa ON pa.sku = sku_a JOIN per pb ON pb.sku = sku_b"""

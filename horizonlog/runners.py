@@ -192,6 +192,10 @@ def acquisition_sku_value(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFram
     return analytics.acquisition_sku_value(_lines(spark, tables_dir), as_of)
 
 
+def products_bought_together(spark, tables_dir) -> DataFrame:
+    return analytics.products_bought_together(_lines(spark, tables_dir))
+
+
 def new_vs_returning_weekly(spark, tables_dir) -> DataFrame:
     return analytics.new_vs_returning_weekly(_lines(spark, tables_dir))
 
