@@ -12,14 +12,16 @@ words or as stems where several forms share one.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from horizonlog.llm.words import text_bytes
+from horizonlog.llm.words import text_slices
 from horizonlog.session import materialize
 
 # Labelled texts of each class that the insults and weights are learned from.
@@ -42,6 +44,10 @@ PATTERNS = ("insult", "aimed insult", "denied insult", "reported insult",
 _CLAUSE_END = re.compile(r"[.!?;:\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
+# Letters of a word that the fast test compares (a stem has no fewer), and bytes it reads at once.
+_START = 4
+_SLICE = 1 << 20
+
 
 @dataclass(frozen=True)
 class Transducer:
@@ -101,6 +107,31 @@ def grammar() -> Transducer:
     return machine
 
 
+@cache
+def _letters() -> np.ndarray:
+    """Every code point that can be part of a word for ``_WORD``; 0 for all others."""
+    letters = np.zeros(sys.maxunicode + 1, np.uint32)
+    for run in re.finditer(r"[^\W\d_]+", "".join(map(chr, range(sys.maxunicode + 1)))):
+        letters[run.start():run.end()] = np.arange(run.start(), run.end())
+    return letters
+
+
+def _code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts, with 0 for all but letters, and where each text begins."""
+    codes = np.frombuffer("\n".join(["", *texts, " " * _START]).encode("utf-32-le"), "<u4")
+    return _letters()[codes], np.cumsum([1, *(len(t) + 1 for t in texts[:-1])])
+
+
+def _word_starts(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A number for the first letters of each word; equal letters have equal numbers."""
+    numbers, inside = np.zeros(len(at), np.uint64), np.ones(len(at), bool)
+    for k in range(_START):
+        letter = codes[at + k]
+        inside &= letter > 0
+        numbers = numbers * np.uint64(1_000_003) + letter * inside
+    return numbers
+
+
 class Lexicon:
     """Marked words and stems, and a fast test for texts that have any."""
 
@@ -110,9 +141,9 @@ class Lexicon:
                        ("threat", THREATS), ("insult", words)) for w in group}
         self.stems = {stem: "insult" for stem in stems}
         self.lengths = sorted({len(stem) for stem in stems})
-        marked = [w.encode() for w in [*THREATS, *words, *stems]]
-        self.starts = np.unique([int.from_bytes(w[:4].ljust(4, b" "), "little") for w in marked
-                                 if len(w) >= 4]).astype("<u4")
+        marked = [*THREATS, *words, *stems]
+        codes, at = _code_points(marked)
+        self.starts = np.unique(_word_starts(codes, at))
         self.machine = grammar()
 
     def kind(self, word: str) -> str:
@@ -121,28 +152,20 @@ class Lexicon:
         return next((self.stems[word[:n]] for n in self.lengths if word[:n] in self.stems), "word")
 
     def candidates(self, texts: pa.Array) -> np.ndarray:
-        """Positions of texts with a word that begins like a marked one."""
-        raw, offsets = text_bytes(texts)
-        if len(raw) < 4:
-            return np.zeros(0, np.int64)
-        letter = ((raw | 32) >= 97) & ((raw | 32) <= 122) | (raw >= 128)
-        begins = letter[:-3].copy()
-        begins[1:] &= ~letter[:-4]
-        begins[offsets[:-1][offsets[:-1] < len(begins)]] = True
-        begins = np.flatnonzero(begins)
-        low = np.where((raw >= 65) & (raw <= 90), raw | 32, raw).astype(np.uint8)
-        first = np.ndarray((len(raw) - 3,), "<u4", low.tobytes(), strides=(1,))[begins]
-        at = np.minimum(np.searchsorted(self.starts, first), max(len(self.starts) - 1, 0))
-        hits = begins[self.starts[at] == first] if len(self.starts) else begins[:0]
-        # capital letters beyond ASCII are looked at word by word
-        upper = np.flatnonzero((raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] < 0x9F))
-        hits = np.concatenate([hits, upper]) if any(not w.isascii() for w in self.first_letters()) \
-            else hits
-        return np.unique(np.searchsorted(offsets, hits, side="right") - 1)
-
-    def first_letters(self) -> set[str]:
-        return {w[:4] for w, kind in {**self.kinds, **self.stems}.items()
-                if kind in ("insult", "threat")}
+        """Positions of texts with a word that begins like a marked one.
+
+        Words begin where ``count`` lets them begin, so no text with a pattern
+        is left out.
+        """
+        found = [np.zeros(0, np.int64)]
+        for first, last in text_slices(texts, _SLICE):
+            lowered = [(t or "").lower() for t in texts.slice(first, last - first).to_pylist()]
+            codes, offsets = _code_points(lowered)
+            inside = codes > 0
+            begins = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+            hits = begins[np.isin(_word_starts(codes, begins), self.starts)]
+            found.append(first + np.unique(np.searchsorted(offsets, hits, side="right") - 1))
+        return np.concatenate(found)
 
     def count(self, text: str) -> np.ndarray:
         """How many times each pattern occurs in a text."""
@@ -228,9 +251,9 @@ def _learn_insults(texts: DataFrame, share: float = 0.01, odds: float = 30.0
             for text, toxic in zip(*(batch.column(i).to_pylist() for i in range(2))):
                 words = _WORD.findall((text or "").lower())
                 if toxic:
-                    held[0].update(p for p in zip(words, ["", *words]) if len(p[0]) >= 4)
+                    held[0].update(zip(words, ["", *words]))
                 else:
-                    for word in {w for w in words if len(w) >= 4}:
+                    for word in set(words):
                         held[1][word] = held[1].get(word, 0) + 1
             places, clean = list(held[0]), held[1]
             yield pa.RecordBatch.from_arrays(
