@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import Counter
 from dataclasses import dataclass
 from functools import cache
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from horizonlog.llm.words import text_slices
+from horizonlog.llm.words import hash_words, text_slices, window_hashes
 from horizonlog.session import materialize
 
 # Labelled texts of each class that the insults and weights are learned from.
@@ -234,42 +235,55 @@ def _count_patterns(lexicon: Lexicon, texts: pa.Array) -> np.ndarray:
     return found
 
 
+def _copy_keys(texts: pa.Array) -> pa.Array:
+    """The least hash of a text's runs of five words: mostly equal for near copies."""
+    runs = window_hashes(hash_words(texts), 5)
+    keys = np.zeros(len(texts), np.uint64)
+    worded = np.diff(runs.bounds) > 0
+    if worded.any():
+        keys[worded] = np.minimum.reduceat(runs.hashes, runs.bounds[:-1][worded])
+    return pa.array(keys.view(np.int64))
+
+
 def _learn_insults(texts: DataFrame, share: float = 0.01, odds: float = 30.0
                    ) -> tuple[list[str], list[str]]:
     """Words and stems found in toxic texts and hardly ever in others.
 
-    Toxic texts count a term once for each word that it follows, so that copies
-    of one text don't make its words telling. A term has at least three such
-    places and a ``share`` of the number of toxic texts, and ``odds`` times as
-    many for its texts as other texts with the term, half a text added to each
-    count. A stem has 4 to 6 letters and at least three forms, none of which
-    makes up over half of it. At most 2000 terms, the most frequent, are kept.
+    Both classes count the distinct texts that hold a term, so what is learned
+    doesn't depend on how many texts are labelled. Copies and most near copies
+    count as one text, or the words of a text copied often would seem telling.
+    A term has at least three toxic texts and a ``share`` of them all, and
+    ``odds`` times as large a part of them as of other texts, half a text added
+    to each count. A stem has 4 to 6 letters and at least three forms, none of
+    which makes up over half of it. At most 2000 terms, the most frequent, are kept.
     """
+    def keyed(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [_copy_keys(batch.column("text")), *batch.columns], names=["key", "text", "toxic"])
+
     def terms(batches):
         for batch in batches:
-            held = set(), {}
+            held = Counter(), Counter()
             for text, toxic in zip(*(batch.column(i).to_pylist() for i in range(2))):
-                words = _WORD.findall((text or "").lower())
-                if toxic:
-                    held[0].update(zip(words, ["", *words]))
-                else:
-                    for word in set(words):
-                        held[1][word] = held[1].get(word, 0) + 1
-            places, clean = list(held[0]), held[1]
+                held[toxic].update(set(_WORD.findall((text or "").lower())))
+            words = list(held[0] | held[1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p[0] for p in places] + list(clean), pa.string()),
-                 pa.array([p[1] for p in places] + [None] * len(clean), pa.string()),
-                 pa.array([0] * len(places) + list(clean.values()), pa.int64())],
-                names=["word", "after", "clean"])
+                [pa.array(words, pa.string()),
+                 *(pa.array([held[label][w] for w in words], pa.int64()) for label in (1, 0))],
+                names=["word", "toxic", "clean"])
 
-    n = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    distinct = materialize(
+        texts.select("text", F.col("toxic").cast("int"))
+        .mapInArrow(keyed, "key bigint, text string, toxic int")
+        .groupBy("toxic", "key").agg(F.min("text").alias("text")).select("text", "toxic"),
+        "distinct-texts")
+    n = {r["toxic"]: r["count"] for r in distinct.groupBy("toxic").count().collect()}
     if not n.get(1):
         return [], []
     words = materialize(
-        texts.select("text", F.col("toxic").cast("int"))
-        .mapInArrow(terms, "word string, after string, clean bigint")
-        .groupBy("word", "after").agg(F.sum("clean").alias("clean"))
-        .groupBy("word").agg(F.count("after").alias("toxic"), F.sum("clean").alias("clean")),
+        distinct.mapInArrow(terms, "word string, toxic bigint, clean bigint")
+        .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
         "word-labels")
     telling = (F.col("toxic") >= max(3, share * n[1])) & (
         (F.col("toxic") + 0.5) / n[1] >= odds * (F.col("clean") + 0.5) / n.get(0, 1))
