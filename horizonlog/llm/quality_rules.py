@@ -3,7 +3,8 @@
 Every document is measured once, with column functions only. Mergeable KLL
 sketches of the measures are kept per language and source, and each pair's
 limits are read from its own sketches: a measure may lie so many times the
-typical spread above the median. One set of rules thus suits tables, code and
+typical spread above the median. The spread is taken below the median, where
+junk has no part in it. Pairs with few documents go by their language. One set of rules thus suits tables, code and
 prose, and no cutoff has to be tuned by hand for a new source.
 """
 
@@ -25,9 +26,12 @@ RATIOS = {
     "dup_lines": ("n_dup_lines / n_words", 0.1),
 }
 
-# How many distances from median to upper quartile a measure may lie above the median.
+# How many distances from lower quartile to median a measure may lie above the median.
 SPREADS = 8.0
 
+# A group of fewer documents says too little about what is normal in it.
+LEAST_DOCUMENTS = 20
+
 # Groups up to this many are broadcast; beyond it the limits are joined by shuffle.
 _MOST_BROADCAST = 200_000
 
@@ -110,19 +114,33 @@ def judge_documents(measured: DataFrame) -> DataFrame:
 def quality_limits(rated: DataFrame) -> DataFrame:
     """The highest ratios allowed per language and source, from KLL sketches.
 
-    Documents that fail outright don't shape the limits.
+    Documents that fail outright don't shape the limits. A pair with under
+    ``LEAST_DOCUMENTS`` others has the limits of its language, and those of all
+    documents if the language has too few as well.
     """
-    sketches = rated.where("not base_failed").groupBy(F.col("lang").alias("_lang"),
-                                                      F.col("source").alias("_source")) \
-        .agg(*(F.kll_sketch_agg_double(f"_{name}").alias(name) for name in RATIOS))
+    sketches = rated.where("not base_failed") \
+        .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+                *(f"_{name}" for name in RATIOS)) \
+        .rollup("_lang", "_source") \
+        .agg(F.grouping_id().alias("level"), F.count("*").alias("n"),
+             *(F.kll_sketch_agg_double(f"_{name}").alias(name) for name in RATIOS))
 
     def limit(name, least):
         median = F.kll_sketch_get_quantile_double(name, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(name, F.lit(0.75))
-        return median + F.greatest(F.lit(least), SPREADS * (upper - median))
-
-    return sketches.select("_lang", "_source", *(
-        limit(name, least).alias(f"_most_{name}") for name, (_, least) in RATIOS.items()))
+        lower = F.kll_sketch_get_quantile_double(name, F.lit(0.25))
+        return median + F.greatest(F.lit(least), SPREADS * (median - lower))
+
+    limits = materialize(sketches.select("_lang", "_source", "level", "n", F.struct(
+        *(limit(name, least).alias(f"_most_{name}") for name, (_, least) in RATIOS.items()))
+        .alias("most")), "limits-by-level")
+    pairs = limits.where("level = 0")
+    languages = limits.where("level = 1").select(
+        F.col("_lang").alias("of"), F.col("n").alias("lang_n"), F.col("most").alias("lang_most"))
+    total = limits.where("level = 3").select(F.col("most").alias("total_most"))
+    most = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col("most")) \
+        .when(F.col("lang_n") >= LEAST_DOCUMENTS, F.col("lang_most")).otherwise(F.col("total_most"))
+    return pairs.join(F.broadcast(languages), F.col("_lang").eqNullSafe(F.col("of"))) \
+        .crossJoin(F.broadcast(total)).withColumn("most", most).select("_lang", "_source", "most.*")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
