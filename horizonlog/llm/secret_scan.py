@@ -4,8 +4,10 @@ Known forms are assignments to a secret's name, access key ids and long
 hexadecimal strings. Other candidates are long runs of letters, digits and
 ``+/_=-``. A window slides over each, and the Shannon entropy inside it is
 updated from the counts of the character that leaves and the one that enters;
-the limit depends on the characters the candidate uses. Candidates that match
-the allow list are let off. Everything is column functions.
+the limit depends on the characters the candidate uses. Their parts between
+separators are measured alone too, also short ones and those without a digit.
+Candidates that match the allow list are let off, and parts with a placeholder
+word don't count. Everything is column functions.
 
 Spans are given in code points, end exclusive.
 """
@@ -25,19 +27,28 @@ FORMS = {
     "hex": ("([0-9a-f]{16,})", 16),
 }
 
-# Candidates have a letter and a digit; runs of letters alone are mostly words.
+# Candidates that run across separators have a letter and a digit; without one they are mostly
+# words and paths.
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])" \
             "([A-Za-z0-9+/_=-]{20,})"
 WINDOW = 20
+# Parts between separators need no digit. Those shorter than the window are measured whole.
+PART = "(?<![A-Za-z0-9])(?=[0-9]*[A-Za-z])([A-Za-z0-9]{16,})"
+# Letters of both cases are a name like readFileByLine if few are left without its words.
+ONE_CASE = "^([A-Z]?[a-z]+|[A-Z]+)$"
+NAME_WORD = "(^|[A-Z])[a-z]{2,}"
+LEAST_LEFT = 4
 # Least bits per character in a window, by the characters that a candidate uses.
-LEAST_BITS = {"^[0-9a-fA-F]+$": 2.9, "^[0-9a-z_=-]+$": 3.5, "^[0-9A-Z_=-]+$": 3.5}
+LEAST_BITS = {"^[0-9a-fA-F]+$": 2.9, ONE_CASE: 3.9, "^[0-9a-z_=-]+$": 3.5,
+              "^[0-9A-Z_=-]+$": 3.5}
 OTHER_LEAST_BITS = 3.7
 
-# Strings that look random and aren't secret: UUIDs, placeholders, counting, file checksums.
+# Strings that look random and aren't secret: UUIDs and file checksums.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"(?i)(example|sample|placeholder|dummy|changeme)",
-           r"(?i)(0123456789|abcdefghij)",
            r"^sha(1|256|384|512)-")
+# Parts between separators with a placeholder word or counting.
+PLACEHOLDER = "(?i)[a-z0-9]*(example|sample|placeholder|dummy|changeme|0123456789|abcdefghij)" \
+              "[a-z0-9]*"
 
 
 def _matches(text: Column, pattern: str, least: int) -> Column:
@@ -83,32 +94,55 @@ aggregate(
             + case when n.out > 1 then (n.out - 1) * log2(n.out - 1) else 0D end
             + (n.held + 1) * log2(n.held + 1)
             - case when n.held > 0 then n.held * log2(n.held) else 0D end),
-      s -> struct(s as sum, case when i >= {WINDOW} then least(w.least, s) else w.least end
+      s -> struct(s as sum, case when i >= least(size(x.chars), {WINDOW}) then least(w.least, s) else w.least end
                   as least)), 1)), 1),
   w -> w.least)
 """
 
 
+_ALLOWED = " or ".join(f"x.value rlike r'{p}'" for p in ALLOWED)
+_IS_NAME = f"""(x.value rlike '^[A-Za-z]+$' and not x.value rlike '{ONE_CASE}'
+                and length(regexp_replace(x.value, '{NAME_WORD}', '')) < {LEAST_LEFT})"""
+
+
 def _is_random() -> str:
-    """Whether a candidate's most random window reaches the limit for its characters."""
-    allowed = " or ".join(f"x.value rlike r'{p}'" for p in ALLOWED)
+    """Whether a candidate's most random window reaches the limit for its characters.
+
+    A shorter window can hold fewer bits, and its limit is lower by as much.
+    """
     limits = " ".join(f"when x.value rlike r'{p}' then {b}D" for p, b in LEAST_BITS.items())
-    return f"not ({allowed}) and log2({WINDOW}) - {_LEAST_SUM} / {WINDOW} " \
+    return f"log2({WINDOW}) - {_LEAST_SUM} / least(size(x.chars), {WINDOW}) " \
            f">= case {limits} else {OTHER_LEAST_BITS}D end"
 
 
+def _candidates(text: Column, pattern: str, least: int) -> Column:
+    """Matches and their characters; "=" stands in place of parts with a placeholder."""
+    blanked = F.transform(_matches(text, pattern, least), lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"),
+        F.regexp_replace(x["value"], PLACEHOLDER, "=" * WINDOW).alias("value")))
+    return F.transform(blanked, lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"),
+        F.split(x["value"], "").alias("chars")))
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``spans`` to ``docs``: an array of (start, kind, end), by start and kind.
 
     ``kind`` is a position in ``KINDS``. A NULL text has no spans.
     """
     text = F.coalesce("text", F.lit(""))
-    candidates = F.transform(_matches(text, CANDIDATE, WINDOW), lambda x: F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"),
-        F.split(x["value"], "").alias("chars")))
     found = docs.withColumns({f"_{kind}": _matches(text, *FORMS[kind]) for kind in FORMS}) \
-        .withColumn("_strings", candidates) \
-        .withColumn("_entropy", F.expr(f"filter(_strings, x -> {_is_random()})"))
+        .withColumns({"_strings": _candidates(text, CANDIDATE, WINDOW),
+                      "_parts": _candidates(text, PART, 16)}) \
+        .withColumn("_settled", F.expr(
+            f"coalesce(filter(transform(_strings, x -> struct(x.start, x.end, x.value, "
+            f"case when {_ALLOWED} then false when {_is_random()} then true end as secret)), "
+            f"x -> x.secret is not null), array())")) \
+        .withColumn("_entropy", F.expr(
+            f"concat(filter(_settled, x -> x.secret), transform(coalesce(filter(_parts, x -> "
+            f"not exists(_settled, s -> s.start <= x.start and x.end <= s.end) "
+            f"and not {_IS_NAME} and {_is_random()}), array()), "
+            f"x -> struct(x.start, x.end, x.value, true as secret)))"))
     spans = [_tagged(F.col(f"_{kind}"), i) for i, kind in enumerate(KINDS)]
     return found.withColumn("spans", F.array_sort(F.concat(*spans))) \
         .select(*docs.columns, "spans")
