@@ -25,6 +25,7 @@ row per hash range and batch of texts.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -37,9 +38,10 @@ from horizonlog.llm.prefix_tree import link_sets
 from horizonlog.llm.words import hash_words, mix, text_slices, window_hashes
 from horizonlog.session import materialize
 
-# Sets up to SHORT n-grams are matched on all n-grams, sets from LONG on those
-# in the lower half of the hash range, sets between on both.
-LONG, SHORT = 400, 500
+# Sets from LONG n-grams are matched on those in the lower half of the hash range,
+# sets up to LONG / threshold on all, sets between on both. So any two sets that
+# can reach the threshold are matched in one way at least.
+LONG = 400
 _HALF = np.uint64(1 << 63)
 
 # Stands for a NULL doc_id in packed arrays.
@@ -64,7 +66,7 @@ def ngram_components(docs: DataFrame, size: int = 5, threshold: Fraction = Fract
     if not Fraction(2, 3) <= threshold < 1:
         raise ValueError("the threshold must be at least 2/3 and below 1")
     docs = docs.select("doc_id", "text")
-    facts = materialize(_count_ngrams(docs, size), "ngram-counts")
+    facts = materialize(_count_ngrams(docs, size, math.ceil(LONG / threshold)), "ngram-counts")
     sets = facts.where("ngram is null").select("doc_id", "fingerprint", "n_ngrams", "n_low")
     groups = _candidate_groups(facts, threshold)
     links = _match_groups(docs, sets, groups, size, threshold)
@@ -96,7 +98,7 @@ def _fingerprints(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + n)
 
 
-def _count_ngrams(docs: DataFrame, size: int) -> DataFrame:
+def _count_ngrams(docs: DataFrame, size: int, most_short: int) -> DataFrame:
     """Two kinds of rows: one per document, and one per shared n-gram of each set.
 
     Document rows have ``doc_id``, ``fingerprint``, ``n_ngrams`` and ``n_low``,
@@ -112,7 +114,7 @@ def _count_ngrams(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for first, last in text_slices(batch.column("text")):
                 rows = batch.slice(first, last - first)
-                yield from _deal_batch(rows, size, ranges)
+                yield from _deal_batch(rows, size, ranges, most_short)
 
     def count(table):
         columns = [np.concatenate([np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
@@ -226,7 +228,7 @@ def _match_groups(docs: DataFrame, sets: DataFrame, groups: DataFrame, size: int
         .groupBy("bin").applyInArrow(link, "a bigint, b bigint")
 
 
-def _deal_batch(rows: pa.RecordBatch, size: int, ranges: int):
+def _deal_batch(rows: pa.RecordBatch, size: int, ranges: int, most_short: int):
     """Split a batch's sets by hash range; ranges below 0 carry the documents."""
     hashes, bounds = _sets(rows.column("text"), size)
     n = np.diff(bounds)
@@ -239,7 +241,7 @@ def _deal_batch(rows: pa.RecordBatch, size: int, ranges: int):
     chosen = np.zeros(len(n), dtype=bool)
     chosen[once] = True
     # long sets' n-grams are kept apart from short sets' by the lowest bit
-    short = chosen[text] & (n <= SHORT)[text]
+    short = chosen[text] & (n <= most_short)[text]
     long = chosen[text] & (n >= LONG)[text] & is_low
     grams = np.concatenate([hashes[short] | np.uint64(1), hashes[long] & ~np.uint64(1)])
     owner = np.concatenate([text[short], text[long]])

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import zlib
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +64,15 @@ def test_near_duplicates_equal_all_pairs(docs, small_chunks):
     assert [got[i]["n_shingles"] for i in range(len(sets))] == [len(s) for s in sets]
 
 
+def test_sets_of_unlike_sizes_are_linked_at_a_low_threshold(spark):
+    # 501 and 399 n-grams, all of the smaller set in the larger: similarity 0.796
+    words = [f"w{i}" for i in range(505)]
+    pair = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:403]))],
+                                 "doc_id long, text string")
+    rows = ngram_join.ngram_components(pair, threshold=Fraction(7, 10)).collect()
+    assert {(r["n_shingles"], r["component_id"]) for r in rows} == {(501, 1), (399, 1)}
+
+
 def test_components_of_a_path_and_an_empty_graph(spark):
     path = [(i, i + 1) for i in range(30)] + [(50, 51), (7, 7)]
     edges = spark.createDataFrame(path, "a long, b long")
