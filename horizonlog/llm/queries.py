@@ -6,11 +6,14 @@ DataFrame. Parameters are the ones for production use.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizonlog.llm import (katz, ngram_join, packing, piece_sampling, posting_lists,
-                            quality_rules, secret_scan, sharding, token_files, toxicity)
+from horizonlog.llm import (katz, minhash_copies, ngram_join, packing, piece_sampling,
+                            pivot_clusters, posting_lists, quality_rules, secret_scan, sharding,
+                            token_files, toxicity, word_runs)
 from horizonlog.session import fresh_work_dir, materialize
 from horizonlog.sources.tables import table_path
 
@@ -97,3 +100,41 @@ def embedding_neighbours(spark, tables_dir) -> DataFrame:
 def sampled_segmentations(spark, tables_dir) -> DataFrame:
     """One sampled segmentation of every document, the same on every run."""
     return piece_sampling.sample_pieces(read_documents(spark, tables_dir))
+
+
+def near_copy_components(spark, tables_dir) -> DataFrame:
+    """Every document's component of texts with 80 % of their word pairs in common."""
+    return minhash_copies.near_copies(read_documents(spark, tables_dir))
+
+
+def embedding_clusters(spark, tables_dir) -> DataFrame:
+    """Put every embedding into one of 16 clusters; distances are in 64ths, squared."""
+    table = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    vectors = pivot_clusters.integer_vectors(table, length=64, scale=64)
+    assigned, centroids = pivot_clusters.cluster_vectors(vectors, clusters=16, rounds=3)
+    assigned = materialize(assigned, "clusters")
+    # one row per cluster
+    sums = {r["cluster"]: int(r["total"]) for r in assigned.groupBy("cluster").agg(
+        F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")).collect()}
+    facts = [(number, sums.get(number, 0), sum(sums.values()),
+              hashlib.sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest())
+             for number, centroid in enumerate(centroids)]
+    facts = spark.createDataFrame(
+        facts, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return assigned.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def word_run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's most repeated run, and digests of all its runs and its collapsed text."""
+    found = word_runs.find_word_runs(docs)
+    # runs are in order of start and period, so the first of equals stays
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, x: F.when(
+        x["length"] * best["period"] > best["length"] * x["period"], x).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda x: F.concat(
+        F.concat_ws(",", x["start"], x["length"], x["period"]), F.lit("\n"))), "")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"),
+        "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
