@@ -67,8 +67,9 @@ def near_copies(docs: DataFrame, size: int = 2, threshold: Fraction = Fraction(4
     members = materialize(prints.join(
         groups.select(F.col("node").alias("fingerprint"), "root"), "fingerprint"), "members")
     linked = connected_components(_confirmed_links(docs, members, size, Fraction(threshold)))
-    component = prints.join(linked, "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("least"))
+    # stored, so that the join can split a fingerprint with very many copies
+    component = materialize(prints.join(linked, "node", "left").select(
+        "fingerprint", F.coalesce("root", "node").alias("least")), "components")
     return facts.join(component, "fingerprint", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")) \
         .withColumn("kept", F.col("component_id") == F.col("doc_id"))
