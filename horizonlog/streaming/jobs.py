@@ -1,18 +1,19 @@
-"""Streaming jobs: typed ingest, incremental customer log, weekly revenue,
-first-seen customers.
-
-Each job is a ``foreachBatch`` function over the line-item stream that writes
-through ``BatchTables`` (append-only, committed per batch), plus a reader
-that returns the job's current result. No watermark is used: a late row is
-never dropped, it updates its own week or customer.
+"""Streaming jobs: typed ingest, incremental customer log, current line items,
+weekly revenue, first-seen customers.
+
+Each job is a query over the line-item stream plus a reader that returns its
+current result. The ingest appends through ``BatchTables``. Jobs that update what
+they have stored do so through ``VersionedTables``, in the parts that a batch
+touches. No watermark is used: a late row is never dropped, it updates its own
+week, item or customer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS, MONEY_SUM_TYPE
 from horizonlog.functions.calendar import order_week
@@ -20,7 +21,11 @@ from horizonlog.operators.metrics import (customer_day_facts, customer_totals, l
                                           order_day_facts)
 from horizonlog.operators.prepare import (customer_lines, line_item_problems, typed_line_items,
                                           with_typed_columns)
+from horizonlog.schema import RAW_LINE_ITEM_SCHEMA
 from horizonlog.streaming.exactly_once import BatchTables, new_attempt
+from horizonlog.streaming.versioned import VersionedTables
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 MONEY = T.DecimalType(38, 18)
 
@@ -38,15 +43,15 @@ QUARANTINE_SCHEMA = T.StructType([
 ORDER_DAY_SCHEMA = T.StructType([
     T.StructField("email", T.StringType()), T.StructField("order_id", T.StringType()),
     T.StructField("order_day", T.DateType()), T.StructField("rev", MONEY),
-    T.StructField("lines", T.LongType()), T.StructField("bucket", T.IntegerType())])
-
-# Order facts are stored in this many folders by a hash of the email, so a
-# micro-batch reads only the folders of the customers it touches.
-STATE_BUCKETS = 64
+    T.StructField("lines", T.LongType()), T.StructField("part", T.IntegerType())])
 
+# A customer's order facts and totals are stored in one of this many parts.
+CUSTOMER_PARTS = 64
 
-def email_bucket(col="email"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS)).cast("int")
+# Line items are stored by ranges of this many ids. Exports number lines in order, so
+# a batch of new lines touches few of them. Beyond MOST_ITEM_PARTS ranges, parts
+# hold several each.
+ITEMS_PER_RANGE, MOST_ITEM_PARTS = 1 << 20, 4096
 
 
 def _totals_schema(horizons) -> T.StructType:
@@ -57,19 +62,16 @@ def _totals_schema(horizons) -> T.StructType:
               T.StructField("lines", T.LongType())]
     for n in horizons:
         fields += [T.StructField(f"rev_{n}", MONEY), T.StructField(f"orders_{n}", T.LongType())]
-    return T.StructType(fields)
+    return T.StructType(fields + [T.StructField("part", T.IntegerType())])
 
 
 WEEK_TOTALS_SCHEMA = T.StructType([
-    T.StructField("week", T.StringType()), T.StructField("lines", T.LongType()),
-    T.StructField("revenue", MONEY)])
-WEEK_ORDERS_SCHEMA = T.StructType([
-    T.StructField("week", T.StringType()), T.StructField("order_id", T.StringType())])
-WEEK_CUSTOMERS_SCHEMA = T.StructType([
-    T.StructField("week", T.StringType()), T.StructField("email", T.StringType())])
-FIRST_SEEN_SCHEMA = T.StructType([
-    T.StructField("email", T.StringType()), T.StructField("first_seen_at", T.TimestampNTZType()),
-    T.StructField("line_item_id", T.LongType())])
+    T.StructField("lines", T.LongType()), T.StructField("revenue", MONEY),
+    T.StructField("orders", T.LongType()), T.StructField("customers", T.LongType()),
+    T.StructField("part", T.StringType())])
+WEEK_KEYS_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("key", T.StringType()),
+    T.StructField("part", T.StringType())])
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, name: str,
@@ -106,91 +108,172 @@ def read_ingested(spark: SparkSession, root: str, quarantine: bool = False) -> D
 
 # --- incremental customer log ----------------------------------------------------------
 
-def customer_log_tables(spark: SparkSession, root: str, horizons=HORIZONS) -> BatchTables:
-    return BatchTables(spark, root, {"order_days": ORDER_DAY_SCHEMA,
-                                     "totals": _totals_schema(horizons)},
-                       partition_columns={"order_days": "bucket"})
+def customer_part(email="email"):
+    return F.pmod(F.xxhash64(F.col(email)), F.lit(CUSTOMER_PARTS)).cast("int")
+
+
+def customer_log_tables(spark: SparkSession, root: str, horizons=HORIZONS) -> VersionedTables:
+    return VersionedTables(spark, root, {"order_days": ORDER_DAY_SCHEMA,
+                                         "totals": _totals_schema(horizons)})
+
+
+def _merged_order_days(facts: DataFrame) -> DataFrame:
+    return (facts.groupBy("email", "order_id", "order_day", "part")
+            .agg(F.sum("rev").alias("rev"), F.sum("lines").alias("lines")))
 
 
 def start_incremental_customer_log(stream: DataFrame, root: str, checkpoint: str,
                                    horizons=HORIZONS,
                                    available_now: bool = True) -> StreamingQuery:
-    """Keep per-customer totals current as line items arrive.
-
-    Per micro-batch: the batch's (email, order, day) facts are appended,
-    stored by a hash bucket of the email; the customers it touches are
-    recomputed from their committed facts (only the touched buckets are
-    read) plus the batch's, and their new totals rows are appended. The
-    current log is the latest totals row of each customer, masked for a run
-    date on read.
+    """Keep one current row of totals per customer as line items arrive.
+
+    Customers are spread over parts by a hash of their email. A micro-batch adds
+    its (email, order, day) facts to the parts it touches, computes the totals of
+    its own customers from all of their facts, and puts them in place of the old
+    ones. Facts pile up with the batches until ``compact_customer_log`` merges them.
     """
     tables = customer_log_tables(stream.sparkSession, root, horizons)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        attempt = new_attempt()
+        before = tables.latest()
+        if before.batch_id >= batch_id:
+            return
         facts = (order_day_facts(customer_lines(batch))
-                 .withColumn("bucket", email_bucket()).persist())
-        # One file per bucket and batch: the rows of a bucket go to one task.
-        tables.append("order_days", facts.repartition("bucket"), batch_id, attempt)
+                 .withColumn("part", customer_part()).persist())
         touched = facts.select("email").distinct()
-        # At most STATE_BUCKETS values: the folders this batch has to read.
-        buckets = [r.bucket for r in facts.select("bucket").distinct().collect()]
-        history = (tables.read("order_days", before=batch_id, partitions=buckets)
-                   .unionByName(facts)
-                   .join(touched, "email", "left_semi")
-                   .groupBy("email", "order_id", "order_day")
-                   .agg(F.sum("rev").alias("rev"), F.sum("lines").alias("lines")))
-        totals = customer_totals(customer_day_facts(history), horizons)
-        tables.append("totals", totals, batch_id, attempt)
-        tables.commit(batch_id, attempt)
+        parts = [r["part"] for r in facts.select("part").distinct().collect()]
+        history = _merged_order_days(tables.read("order_days", before, parts)
+                                     .join(touched, "email", "left_semi").unionByName(facts))
+        totals = (customer_totals(customer_day_facts(history), horizons)
+                  .withColumn("part", customer_part()))
+        others = tables.read("totals", before, parts).join(touched, "email", "left_anti")
+        tables.publish(before, batch_id, added={"order_days": facts},
+                       replaced={"totals": (others.unionByName(totals), parts)})
         facts.unpersist()
 
     return _start(stream, handle, checkpoint, "incremental_customer_log", available_now)
 
 
+def compact_customer_log(spark: SparkSession, root: str, horizons=HORIZONS) -> int:
+    """Merge the order facts that batches have piled up; returns how many parts had any.
+
+    Afterwards every part is one folder with one row per (email, order, day), so
+    a batch reads as much as there are orders, however many batches came before.
+    Run it between two runs of the stream. Readers see the old state until the new
+    one is complete, and values stay the same. A compaction that was stopped has
+    changed nothing and can be run again.
+    """
+    tables = customer_log_tables(spark, root, horizons)
+    before = tables.latest()
+    piled = [part for part, folders in before.folders.get("order_days", {}).items()
+             if len(folders) > 1]
+    if piled:
+        merged = _merged_order_days(tables.read("order_days", before, piled))
+        tables.publish(before, before.batch_id, replaced={"order_days": (merged, piled)})
+    return len(piled)
+
+
 def read_current_customer_log(spark: SparkSession, root: str, as_of=DEFAULT_RUN_DATE,
                               horizons=HORIZONS) -> DataFrame:
-    """The maintained log: each customer's latest totals, masked for ``as_of``."""
-    rows = customer_log_tables(spark, root, horizons).read("totals", keep_batch=True)
-    value = F.struct(*[c for c in rows.columns if c not in ("email", "_batch_id")])
-    latest = (rows.groupBy("email").agg(F.max_by(value, "_batch_id").alias("r"))
-              .select("email", "r.*"))
-    return log_from_totals(latest, as_of, horizons)
+    """The maintained log, each customer from one stored row, masked for ``as_of``."""
+    tables = customer_log_tables(spark, root, horizons)
+    return log_from_totals(tables.read("totals", tables.latest()), as_of, horizons)
+
+
+# --- current line items ----------------------------------------------------------------
+
+def current_item_tables(spark: SparkSession, root: str) -> VersionedTables:
+    return VersionedTables(spark, root, {"items": T.StructType(
+        RAW_LINE_ITEM_SCHEMA.fields + [T.StructField("part", T.IntegerType())])})
+
+
+def latest_versions(lines: DataFrame) -> DataFrame:
+    """One row per line item: its version that arrived last, whole and unchanged.
+
+    Of different versions with the same arrival time, the one with the greatest
+    values stays, compared column by column as text, NULL lowest.
+    """
+    versions = ["ingested_at"] + [c for c in RAW_LINE_ITEM_SCHEMA.names
+                                  if c not in ("line_item_id", "ingested_at")]
+    return (lines.groupBy("line_item_id").agg(F.max(F.struct(*versions)).alias("latest"))
+            .select("line_item_id", "latest.*").select(*RAW_LINE_ITEM_SCHEMA.names))
+
+
+def start_current_line_items(stream: DataFrame, root: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
+    """Keep one current row per line item while exports deliver lines again or corrected.
+
+    A version replaces an item's stored row only if it is newer, so the order of
+    arrival, the size of batches and repeated deliveries make no difference.
+    """
+    tables = current_item_tables(stream.sparkSession, root)
+    id_range = F.expr(f"line_item_id div {ITEMS_PER_RANGE}")
+    part = F.pmod(id_range, F.lit(MOST_ITEM_PARTS)).cast("int")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = tables.latest()
+        if before.batch_id >= batch_id:
+            return
+        arrived = latest_versions(batch).withColumn("part", part).persist()
+        parts = [r["part"] for r in arrived.select("part").distinct().collect()]
+        stored = tables.read("items", before, parts)
+        current = latest_versions(stored.unionByName(arrived)).withColumn("part", part)
+        tables.publish(before, batch_id, replaced={"items": (current, parts)})
+        arrived.unpersist()
+
+    return _start(stream, handle, checkpoint, "current_line_items", available_now)
+
+
+def read_current_line_items(spark: SparkSession, root: str) -> DataFrame:
+    tables = current_item_tables(spark, root)
+    return tables.read("items", tables.latest()).drop("part")
 
 
 # --- weekly revenue --------------------------------------------------------------------
 
-def weekly_tables(spark: SparkSession, root: str) -> BatchTables:
-    return BatchTables(spark, root, {"week_totals": WEEK_TOTALS_SCHEMA,
-                                     "week_orders": WEEK_ORDERS_SCHEMA,
-                                     "week_customers": WEEK_CUSTOMERS_SCHEMA})
+def weekly_tables(spark: SparkSession, root: str) -> VersionedTables:
+    return VersionedTables(spark, root, {"totals": WEEK_TOTALS_SCHEMA, "keys": WEEK_KEYS_SCHEMA})
 
 
 def start_weekly_revenue(stream: DataFrame, root: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Weekly lines and revenue as deltas; orders and customers as first-seen pairs."""
+    """Keep one row of totals per week current; a late line updates its own week.
+
+    Orders and customers count once a week, so the keys already counted are stored
+    by week. A batch reads and writes only the weeks that it has lines of.
+    """
     tables = weekly_tables(stream.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        attempt = new_attempt()
+        before = tables.latest()
+        if before.batch_id >= batch_id:
+            return
         lines = (with_typed_columns(batch).where(F.col("order_day").isNotNull())
-                 .withColumn("week", order_week("order_day"))
-                 .select("week", "order_id", "email", "revenue").persist())
-        totals = lines.groupBy("week").agg(
+                 .select(order_week("order_day").alias("part"), "order_id", "email", "revenue")
+                 .persist())
+        # the calendar bounds the number of weeks
+        weeks = [r["part"] for r in lines.select("part").distinct().collect()]
+        keys = (lines.select("part", F.inline(F.array(
+            F.struct(F.lit("order").alias("kind"), F.col("order_id").alias("key")),
+            F.struct(F.lit("customer").alias("kind"), F.nullif("email", F.lit("")).alias("key")))))
+            .where(F.col("key").isNotNull()).distinct())
+        new = keys.join(tables.read("keys", before, weeks), ["part", "kind", "key"],
+                        "left_anti").persist()
+        changes = (lines.groupBy("part").agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).alias("revenue"))
-        orders = (lines.where(F.col("order_id").isNotNull()).select("week", "order_id")
-                  .distinct()
-                  .join(tables.read("week_orders", before=batch_id), ["week", "order_id"],
-                        "left_anti"))
-        customers = (lines.where(F.col("email").isNotNull() & (F.col("email") != ""))
-                     .select("week", "email").distinct()
-                     .join(tables.read("week_customers", before=batch_id), ["week", "email"],
-                           "left_anti"))
-        tables.append("week_totals", totals, batch_id, attempt)
-        tables.append("week_orders", orders, batch_id, attempt)
-        tables.append("week_customers", customers, batch_id, attempt)
-        tables.commit(batch_id, attempt)
+            .select("lines", "revenue", F.lit(0).alias("orders"), F.lit(0).alias("customers"),
+                    "part"))
+        counts = new.groupBy("part").agg(
+            F.count_if(F.col("kind") == "order").alias("orders"),
+            F.count_if(F.col("kind") == "customer").alias("customers")) \
+            .select(F.lit(0).alias("lines"), F.lit(None).cast(MONEY).alias("revenue"), "orders",
+                    "customers", "part")
+        totals = (tables.read("totals", before, weeks).unionByName(changes).unionByName(counts)
+                  .groupBy("part").agg(*(F.sum(c).alias(c) for c in
+                                         ("lines", "revenue", "orders", "customers"))))
+        tables.publish(before, batch_id, added={"keys": new}, replaced={"totals": (totals, weeks)})
+        new.unpersist()
         lines.unpersist()
 
     return _start(stream, handle, checkpoint, "weekly_revenue", available_now)
@@ -198,49 +281,56 @@ def start_weekly_revenue(stream: DataFrame, root: str, checkpoint: str,
 
 def read_weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
     tables = weekly_tables(spark, root)
-    totals = tables.read("week_totals").groupBy("week").agg(
-        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"))
-    orders = tables.read("week_orders").groupBy("week").agg(F.count(F.lit(1)).alias("orders"))
-    customers = tables.read("week_customers").groupBy("week").agg(
-        F.count(F.lit(1)).alias("customers"))
-    return (totals.join(orders, "week", "left").join(customers, "week", "left")
-            .select("week", F.col("lines").cast("bigint"),
-                    F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY_SUM_TYPE))
-                    .cast("double").alias("revenue"),
-                    F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
-                    F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers")))
+    return tables.read("totals", tables.latest()).select(
+        F.col("part").alias("week"), "lines",
+        F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY_SUM_TYPE)).cast("double").alias("revenue"),
+        "orders", "customers")
 
 
 # --- first-seen customers ------------------------------------------------------------
 
-def first_seen_tables(spark: SparkSession, root: str) -> BatchTables:
-    return BatchTables(spark, root, {"first_seen": FIRST_SEEN_SCHEMA})
+class _FirstLine(StatefulProcessor):
+    """Lets a customer's first line item through, and nothing of that customer after it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._seen = handle.getValueState("seen", "seen boolean")
+
+    def handleInputRows(self, key, rows, timerValues):
+        if not self._seen.exists():
+            self._seen.update((True,))
+            first_seen_at, line_item_id = min((r.first_seen_at, r.line_item_id) for r in rows)
+            yield Row(email=key[0], first_seen_at=first_seen_at, line_item_id=line_item_id)
+
+    def close(self) -> None:
+        pass
+
+
+def _first_of_each(frames):
+    """The earliest line of every customer in each Arrow batch."""
+    for frame in frames:
+        yield frame.sort_values(["first_seen_at", "line_item_id"]).drop_duplicates("email")
 
 
 def start_first_seen_customers(stream: DataFrame, root: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Emit each customer once, from the batch holding its first line item.
+    """Emit each customer once, when their first line item arrives.
 
-    Files land in arrival (``ingested_at``) order and are consumed oldest
-    first, so the first batch that holds a customer holds its earliest row;
-    within that batch the smallest (ingested_at, line_item_id) is emitted.
+    Which customers were seen is kept as keyed stream state, so a batch looks up
+    its own customers only. Lines arrive in order of ``ingested_at`` from batch to
+    batch; within a batch, the smallest (ingested_at, line_item_id) is the first. A
+    customer with very many lines is reduced to a few before they are shuffled.
     """
-    tables = first_seen_tables(stream.sparkSession, root)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        attempt = new_attempt()
-        earliest = (batch.where(F.col("email").isNotNull() & (F.col("email") != ""))
-                    .groupBy("email")
-                    .agg(F.min(F.struct("ingested_at", "line_item_id")).alias("f"))
-                    .select("email", F.col("f.ingested_at").alias("first_seen_at"),
-                            F.col("f.line_item_id").alias("line_item_id")))
-        new = earliest.join(tables.read("first_seen", before=batch_id).select("email"),
-                            "email", "left_anti")
-        tables.append("first_seen", new, batch_id, attempt)
-        tables.commit(batch_id, attempt)
-
-    return _start(stream, handle, checkpoint, "first_seen_customers", available_now)
+    spark = stream.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    schema = "email string, first_seen_at timestamp_ntz, line_item_id bigint"
+    first = (stream.where(F.col("email") != "")
+             .select("email", F.col("ingested_at").alias("first_seen_at"), "line_item_id")
+             .mapInPandas(_first_of_each, schema)
+             .groupBy("email").transformWithState(_FirstLine(), schema, "Append", "None"))
+    writer = (first.writeStream.format("parquet").option("path", f"{root}/first_seen")
+              .option("checkpointLocation", checkpoint).queryName("first_seen_customers"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_first_seen_customers(spark: SparkSession, root: str) -> DataFrame:
-    return first_seen_tables(spark, root).read("first_seen")
+    return spark.read.parquet(f"{root}/first_seen")

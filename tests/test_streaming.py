@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from horizonlog.operators import analytics, metrics, prepare
+from horizonlog.schema import RAW_LINE_ITEM_SCHEMA
 from horizonlog.session import fresh_work_dir
 from horizonlog.streaming import jobs
 from horizonlog.streaming.source import read_line_item_stream
@@ -40,6 +43,85 @@ def test_incremental_log_equals_batch(spark):
           metrics.customer_log(raw_rows(spark, GOLDEN), AS_OF))
 
 
+def test_log_holds_one_row_per_customer_and_survives_a_stopped_compaction(spark, monkeypatch):
+    work = fresh_work_dir(spark, "test-stream")
+    landing, state, checkpoint = f"{work}/landing", f"{work}/state", f"{work}/checkpoint"
+    tables = jobs.customer_log_tables(spark, state)
+    raw = raw_rows(spark, GOLDEN)
+    arrived = raw.where("false")
+    for part in _arrivals(spark):
+        part.coalesce(1).write.parquet(landing, mode="append")
+        jobs.start_incremental_customer_log(read_line_item_stream(spark, landing), state,
+                                            checkpoint).awaitTermination()
+        arrived = arrived.unionByName(part)
+        expected = metrics.customer_log(arrived, AS_OF)
+        stored = tables.read("totals", tables.latest())
+        assert stored.count() == stored.select("email").distinct().count() == expected.count()
+        before = tables.latest()
+        reader = jobs.read_current_customer_log(spark, state, AS_OF)
+        with monkeypatch.context() as stopped:  # rows are written, but no version names them
+            stopped.setattr(spark, "createDataFrame", lambda *_: 1 / 0)
+            if any(len(x) > 1 for x in before.folders["order_days"].values()):
+                with pytest.raises(ZeroDivisionError):
+                    jobs.compact_customer_log(spark, state)
+        assert tables.latest() == before
+        jobs.compact_customer_log(spark, state)
+        facts = tables.latest().folders["order_days"]
+        assert all(len(folders) == 1 for folders in facts.values())
+        assert jobs.compact_customer_log(spark, state) == 0
+        # one who began to read before the compaction still sees the same values
+        _same(reader, expected)
+        _same(jobs.read_current_customer_log(spark, state, AS_OF), expected)
+
+
+def _versions(spark):
+    """Made-up deliveries of three line items: corrected, repeated, late and tied."""
+    def row(item, hour, quantity, sku="A", price="1"):
+        return (item, "o1", "ann@example.com", "2024-01-01", sku, None, quantity, price,
+                dt.datetime(2024, 1, 1, hour), "2024-01-01")
+    return [[row(1, 5, "2"), row(2, 5, "1"), row(2, 5, "1"), row(3 << 40, 5, "1", sku=None)],
+            [row(1, 7, None), row(2, 5, "10"), row(3 << 40, 5, "9", sku="")],
+            [row(1, 6, "3"), row(2, 5, "1", price="é")]]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_current_line_items_in_any_order(spark, order):
+    work = fresh_work_dir(spark, "test-stream")
+    landing, state, checkpoint = f"{work}/landing", f"{work}/state", f"{work}/checkpoint"
+    deliveries = _versions(spark)
+    for i in [*order, order[0]]:
+        spark.createDataFrame(deliveries[i], RAW_LINE_ITEM_SCHEMA).coalesce(1) \
+            .write.parquet(landing, mode="append")
+        jobs.start_current_line_items(read_line_item_stream(spark, landing, 1), state,
+                                      checkpoint).awaitTermination()
+    rows = jobs.read_current_line_items(spark, state)
+    assert rows.schema.names == RAW_LINE_ITEM_SCHEMA.names
+    # the newest, though it has no quantity; the greatest text; '' before NULL
+    assert sorted(map(tuple, rows.collect())) == [
+        deliveries[1][0], deliveries[1][1], deliveries[1][2]]
+
+
+def test_a_batch_reads_the_parts_it_touches(spark):
+    state = _run(spark, jobs.start_weekly_revenue)
+    tables = jobs.weekly_tables(spark, state)
+    version = tables.latest()
+    week = sorted(version.folders["keys"])[0]
+    assert len(version.folders["keys"]) > 1
+    files = tables.read("keys", version, [week]).inputFiles()
+    assert files and all(f"/part={week}/" in f for f in files)
+    assert tables.read("keys", version, ["1900-01"]).count() == 0
+
+
+def test_a_batch_that_is_run_again_changes_nothing(spark):
+    state = _run(spark, jobs.start_weekly_revenue)
+    expected = analytics.weekly_revenue(raw_rows(spark, GOLDEN))
+    # a new checkpoint lets the stream start again from its first batch
+    landing = f"{state}/../landing"
+    jobs.start_weekly_revenue(read_line_item_stream(spark, landing, 1), state,
+                              f"{state}-again").awaitTermination()
+    _same(jobs.read_weekly_revenue(spark, state), expected)
+
+
 def test_ingest_equals_typed_rows(spark):
     state = _run(spark, jobs.start_line_item_ingest)
     raw = raw_rows(spark, GOLDEN)
