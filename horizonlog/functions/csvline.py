@@ -1,7 +1,7 @@
 """Splitting one comma-separated line into fields with built-in functions.
 
-Fields are separated by commas outside double quotes; a quoted field loses
-its outer quotes and doubled quotes become one. The split is a single
+Fields are separated by commas outside double quotes; a field loses its quotes,
+and quotes doubled inside them become one. The split is a single
 ``regexp_extract_all`` plus a ``transform`` over the resulting array, so it
 runs inside the JVM for every line without a Python round trip.
 """
@@ -11,19 +11,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after its separating comma: quoted (doubled quotes allowed,
-# ending at a comma or the end of the line) or anything up to the next comma.
-# The line is matched with a comma put in front, so every match starts at a
-# comma and none is empty; an empty first field is therefore never skipped.
-# Repeats are possessive, so a long quoted field needs no stack.
-CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
+# One field after its separating comma: text without commas and quotes, and quoted
+# stretches, which may hold commas, in any order. A quote that is never closed
+# reaches to the end of the line. The line is matched with a comma put in front,
+# so every match starts at a comma and none is empty; an empty first field is
+# therefore never skipped. Repeats are possessive, so a long field needs no stack.
+_FIELD = r'(?:[^",]++|"[^"]*+(?:"|$))*+'
+CSV_FIELD_PATTERN = f",({_FIELD})"
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)(?:"|$)'
 
 
 def unquote(field: Column) -> Column:
-    """A field's text: outer quotes removed and doubled quotes undone."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    """A field's text: quotes removed, and doubled quotes inside them undone."""
+    plain = F.regexp_replace(F.regexp_replace(field, _QUOTED, "$1"), '""', '"')
+    return F.when(field.contains('"'), plain).otherwise(field)
+
+
+def first_csv_field(line) -> Column:
+    """The unquoted text of a line's first field, whatever follows it."""
+    c = F.col(line) if isinstance(line, str) else line
+    return unquote(F.regexp_extract(c, f"^({_FIELD})", 1))
 
 
 def raw_csv_fields(line) -> Column:

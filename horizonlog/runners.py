@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from horizonlog.config import DEFAULT_RUN_DATE
-from horizonlog.operators import (analytics, approx, cohorts, metrics, models, prepare, quality,
-                                  snapshots)
-from horizonlog.plans import backfill, daily_job, snapshot_table
+from horizonlog.operators import (analytics, approx, cohorts, forecast, metrics, models, prepare,
+                                  quality, snapshots)
+from horizonlog.plans import backfill, daily_job, erasure, history, snapshot_table
 from horizonlog.session import fresh_name, fresh_work_dir
 from horizonlog.sources.tables import (read_line_items, read_log_file_lines, read_run_requests,
                                       table_path)
@@ -372,3 +372,30 @@ def churn_prediction(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
 
 def rfm_kmeans_segments(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     return models.rfm_kmeans_segments(_lines(spark, tables_dir), as_of)
+
+
+def sku_demand_forecast(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    return forecast.sku_demand_forecast(_lines(spark, tables_dir), as_of)
+
+
+def sku_forecast_errors(spark, tables_dir, as_of="2024-12-01") -> DataFrame:
+    return forecast.sku_forecast_errors(_lines(spark, tables_dir), as_of)
+
+
+# --- published history --------------------------------------------------------
+
+def snapshot_history_load(spark, tables_dir) -> DataFrame:
+    """Load all published lines into a new table; unreadable ones go to a folder of their own."""
+    table = history.load_snapshot_history(
+        spark, read_log_file_lines(spark, tables_dir), fresh_name("customer_log_history"),
+        fresh_work_dir(spark, "history"), fresh_work_dir(spark, "quarantine"))
+    return table.select(*(c for c in table.columns if c != "legacy"), "legacy")
+
+
+def customer_history_versions(spark, tables_dir) -> DataFrame:
+    return history.history_versions(snapshot_history_load(spark, tables_dir))
+
+
+def customer_data_erasure(spark, tables_dir, emails=(erasure.ERASED_EMAIL,)) -> DataFrame:
+    """Write the tables to a new folder without the customers, and report what went."""
+    return erasure.erase_customers(spark, tables_dir, fresh_work_dir(spark, "erased"), list(emails))

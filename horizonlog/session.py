@@ -101,13 +101,3 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python can list a local folder."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
