@@ -12,6 +12,8 @@ centroids, fitted on a bounded sample, are in memory everywhere.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -103,17 +105,11 @@ def balanced_centroids(vectors: np.ndarray, leaves: int) -> np.ndarray:
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
-    """Rows whose ``embedding`` has finite components that aren't all zero.
-
-    Where lengths differ, only vectors of the most common length take part.
-    """
-    fine = table.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")) \
+    """Rows whose ``embedding`` has finite components that aren't all zero."""
+    return table.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")) \
         .where("vec_id is not null and embedding is not null "
                "and forall(embedding, x -> coalesce(abs(x) < double('infinity'), false)) "
                "and exists(embedding, x -> x <> 0)")
-    sizes = fine.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n")
-    common = sizes.first()
-    return fine.where(F.size("embedding") == (common["n"] if common else 0))
 
 
 def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -122,13 +118,23 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int) -> DataFram
     Both have ``vec_id`` (unique) and ``embedding``; a query never finds its
     own id. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     inner product in double precision; ties go to the smaller id. Unusable
-    vectors take no part, see ``usable_vectors``.
+    vectors take no part, see ``usable_vectors``. Only vectors of equal length have an
+    inner product, so each length in use is searched on its own.
     """
-    vectors = usable_vectors(table)
+    vectors, asked = usable_vectors(table), usable_vectors(queries)
+    length = F.size("embedding")
+    found = [_search(vectors.where(length == r["n"]), asked.where(length == r["n"]), k)
+             for r in asked.select(length.alias("n")).distinct().orderBy("n").collect()]
+    none = table.sparkSession.createDataFrame(
+        [], "query_id bigint, rank int, vec_id bigint, score double")
+    return reduce(DataFrame.unionByName, found) if found else none
+
+
+def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
     n, longest = vectors.agg(F.count("*"), F.max(norm)).first()
     if not n:
-        return table.sparkSession.createDataFrame(
+        return vectors.sparkSession.createDataFrame(
             [], "query_id bigint, rank int, vec_id bigint, score double")
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding")
     fitted = np.unique(_lift(np.array([r[0] for r in sample.collect()]), longest), axis=0)
@@ -141,7 +147,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int) -> DataFram
         blocks[row["list"]] = -(-row["count"] // BLOCK_ROWS)
     of_list = F.element_at(F.lit(blocks.tolist()).cast("array<bigint>"), F.col("list") + 1)
     stored = stored.withColumn("block", F.pmod(F.xxhash64("vec_id"), of_list))
-    asked = _assign(usable_vectors(queries), graph, 0.0, 64, READ_RATIO, LEAST_READ) \
+    asked = _assign(queries, graph, 0.0, 64, READ_RATIO, LEAST_READ) \
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), of_list - 1)))
 
     def compare(asking, held):

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from horizonlog.llm.rows import unpacked, whole_row
 from horizonlog.session import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -47,16 +48,16 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     ``n_repeat_words``: words in runs of five that occur twice or more in the
     text; ``n_marks``: exclamation marks.
     """
-    blank = F.translate(F.coalesce("text", F.lit("")), "\t\x0b\x0c\r", "    ")
-    split = docs.withColumn("_lines", F.split(blank, "\n")) \
-        .withColumn("_words", F.array_remove(F.split(F.translate(blank, "\n", " "), " "), ""))
+    text = F.coalesce("text", F.lit(""))
+    blank = F.translate(text, "\t\n\x0b\x0c\r", "     ")
+    split = docs.withColumn("_lines", F.split(text, "\n")) \
+        .withColumn("_words", F.array_remove(F.split(blank, " "), ""))
     # each run of five words as one number; equal numbers are equal runs
     runs = F.expr("case when size(_words) >= 5 then transform(sequence(0, size(_words) - 5), "
                   "i -> xxhash64(_words[i], _words[i + 1], _words[i + 2], _words[i + 3], "
                   "_words[i + 4])) else array() end")
-    worded = F.filter("_lines", lambda line: F.length(F.trim(line)) > 0)
+    worded = F.filter("_lines", lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != "")
     counted = split.withColumn("_runs", runs).withColumn("_worded", worded)
-    text = F.coalesce("text", F.lit(""))
     return counted.withColumns({
         "n_words": F.size("_words").cast("bigint"),
         "word_chars": F.length(F.array_join("_words", "")).cast("bigint"),
@@ -144,6 +145,7 @@ def quality_limits(rated: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns as they were."""
-    measured = materialize(measure_documents(docs), "measured-documents")
-    return judge_documents(measured).where("kept").select(*docs.columns)
+    """The documents that pass, with their columns as they were, whatever their names."""
+    rows = docs.select("text", "lang", "source", whole_row(docs))
+    measured = materialize(measure_documents(rows).drop("text"), "measured-documents")
+    return judge_documents(measured).where("kept").select(*unpacked(docs))

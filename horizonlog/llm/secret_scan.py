@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from horizonlog.llm.rows import unpacked, whole_row
+
 KINDS = ("assign", "access", "hex", "entropy")
 
 _NAMES = "(?i:password|passwd|secret|token|api_?key)"
@@ -47,8 +49,8 @@ OTHER_LEAST_BITS = 3.7
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
            r"^sha(1|256|384|512)-")
 # Parts between separators with a placeholder word or counting.
-PLACEHOLDER = "(?i)[a-z0-9]*(example|sample|placeholder|dummy|changeme|0123456789|abcdefghij)" \
-              "[a-z0-9]*"
+PLACEHOLDER = "(?i)(?<![a-z0-9])(?=[a-z0-9]*?(example|sample|placeholder|dummy|changeme|" \
+              "0123456789|abcdefghij))[a-z0-9]+"
 
 
 def _matches(text: Column, pattern: str, least: int) -> Column:
@@ -74,29 +76,34 @@ def _matches(text: Column, pattern: str, least: int) -> Column:
     return F.when(text.rlike(pattern), found)
 
 
-# Most random window of the characters in ``x.chars``: the sum of n * log2(n) over
-# the window's character counts n changes only by the character that leaves and
-# the one that enters, and is least where entropy is highest.
+# Strings are measured in pieces that share all but one character of a window, so every
+# window lies in one piece, and the work grows with the length of the string alone.
+_STEP = 64
+_PIECE = rf"(?=(.{{1,{_STEP + WINDOW - 1}}})).{{1,{_STEP}}}"
+
+# Most random window of a string: within a piece, the sum of n * log2(n) over the
+# window's character counts n changes only by the character that leaves and the one
+# that enters, and is least where entropy is highest.
 _LEAST_SUM = f"""
-aggregate(
-  sequence(1, size(x.chars)),
+array_min(transform(x.pieces, chars -> aggregate(
+  sequence(1, size(chars)),
   struct(0D as sum, 1000D as least),
   (w, i) -> element_at(transform(
     array(struct(
-      case when i > {WINDOW} then size(filter(slice(x.chars, i - {WINDOW}, {WINDOW}),
-                                              c -> c = x.chars[i - {WINDOW} - 1])) else 0 end as out,
+      case when i > {WINDOW} then size(filter(slice(chars, i - {WINDOW}, {WINDOW}),
+                                              c -> c = chars[i - {WINDOW} - 1])) else 0 end as out,
       case when i = 1 then 0 else size(filter(
-        slice(x.chars, greatest(1, i - {WINDOW - 1}), least(i - 1, {WINDOW - 1})),
-        c -> c = x.chars[i - 1])) end as held)),
+        slice(chars, greatest(1, i - {WINDOW - 1}), least(i - 1, {WINDOW - 1})),
+        c -> c = chars[i - 1])) end as held)),
     n -> element_at(transform(
       array(w.sum
             - case when n.out > 0 then n.out * log2(n.out) else 0D end
             + case when n.out > 1 then (n.out - 1) * log2(n.out - 1) else 0D end
             + (n.held + 1) * log2(n.held + 1)
             - case when n.held > 0 then n.held * log2(n.held) else 0D end),
-      s -> struct(s as sum, case when i >= least(size(x.chars), {WINDOW}) then least(w.least, s) else w.least end
-                  as least)), 1)), 1),
-  w -> w.least)
+      s -> struct(s as sum, case when i >= least(size(chars), {WINDOW}) then least(w.least, s)
+                                 else w.least end as least)), 1)), 1),
+  w -> w.least)))
 """
 
 
@@ -111,18 +118,22 @@ def _is_random() -> str:
     A shorter window can hold fewer bits, and its limit is lower by as much.
     """
     limits = " ".join(f"when x.value rlike r'{p}' then {b}D" for p, b in LEAST_BITS.items())
-    return f"log2({WINDOW}) - {_LEAST_SUM} / least(size(x.chars), {WINDOW}) " \
+    return f"log2({WINDOW}) - {_LEAST_SUM} / least(length(x.value), {WINDOW}) " \
            f">= case {limits} else {OTHER_LEAST_BITS}D end"
 
 
 def _candidates(text: Column, pattern: str, least: int) -> Column:
-    """Matches and their characters; "=" stands in place of parts with a placeholder."""
+    """Matches and their pieces; "=" stands in place of parts with a placeholder."""
     blanked = F.transform(_matches(text, pattern, least), lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"),
         F.regexp_replace(x["value"], PLACEHOLDER, "=" * WINDOW).alias("value")))
     return F.transform(blanked, lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"),
-        F.split(x["value"], "").alias("chars")))
+        F.transform(
+            # a short last piece has no window of its own
+            F.filter(F.regexp_extract_all(x["value"], F.lit(_PIECE), F.lit(1)),
+                     lambda p: F.length(p) >= F.least(F.length(x["value"]), F.lit(WINDOW))),
+            lambda p: F.split(p, "")).alias("pieces")))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -166,8 +177,11 @@ def span_text(spans: Column) -> Column:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Put ``mask`` in place of every secret; overlapping spans are masked once."""
-    found = find_secrets(docs)
+    """Put ``mask`` in place of every secret; overlapping spans are masked once.
+
+    Other columns stay as they are, whatever their names.
+    """
+    found = find_secrets(docs.select("text", whole_row(docs)))
     cut = F.aggregate(
         "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda seen, x: F.struct(
@@ -178,4 +192,4 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
         lambda seen: F.concat(seen["out"], F.substring(
             F.col("text"), seen["at"] + 1, F.length("text"))))
     return found.withColumn("text", F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))) \
-        .select(*docs.columns)
+        .select(*unpacked(docs, "text"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from horizonlog.llm.rows import unpacked, whole_row
 from horizonlog.llm.words import hash_words, text_slices, window_hashes
 from horizonlog.session import materialize
 
@@ -339,3 +340,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     schema = type(docs.schema)(columns).add("toxicity", "double")
     return docs.select(*names).mapInArrow(score, schema)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float) -> DataFrame:
+    """The documents that score below ``limit``, with their columns, whatever their names."""
+    scored = score_toxicity(docs.select("text", whole_row(docs)), model)
+    return scored.where(F.col("toxicity") < limit).select(*unpacked(docs))

@@ -204,3 +204,32 @@ def test_neighbours_equal_brute_force(spark):
         score[query] = -np.inf
         assert [found[k] for k in range(1, 6)] == np.argsort(-score, kind="stable")[:5].tolist()
     assert posting_lists.nearest_neighbours(table.limit(0), table, 5).count() == 0
+
+
+def test_vectors_are_searched_among_those_of_their_length(spark):
+    draw = np.random.default_rng(9)
+    rows = [(i, draw.normal(size=3 if i % 3 else 5).tolist()) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = posting_lists.nearest_neighbours(table, table.where("vec_id < 4"), 2).collect()
+    for query in range(4):
+        same = [(-float(np.dot(v, rows[query][1])), i) for i, v in rows
+                if i != query and len(v) == len(rows[query][1])]
+        found = sorted((r["rank"], r["vec_id"]) for r in got if r["query_id"] == query)
+        assert [v for _, v in found] == [i for _, i in sorted(same)[:2]]
+
+
+def test_search_over_many_lists_finds_nearly_all(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "LIST_SIZE", 16)
+    draw = np.random.default_rng(10)
+    middles = draw.normal(size=(30, 16))
+    vectors = middles[draw.integers(0, 30, 3000)] + 0.5 * draw.normal(size=(3000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    got = posting_lists.nearest_neighbours(table, table.where("vec_id % 20 = 0"), 10).collect()
+    found = 0
+    for query in range(0, 3000, 20):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        found += len(set(np.argsort(-score)[:10].tolist())
+                     & {r["vec_id"] for r in got if r["query_id"] == query})
+    assert found >= 0.9 * 150 * 10
