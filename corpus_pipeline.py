@@ -19,9 +19,7 @@ from horizonlog.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose toxicity reaches 0.7; learns from the ``labels`` table."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    model = toxicity.train_toxicity(docs, labels)
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM) \
-        .select(*docs.columns)
+    return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels), TOXIC_FROM)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
