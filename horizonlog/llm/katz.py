@@ -10,14 +10,15 @@ The counts live in tables partitioned by hash, and no table is ever gathered.
 Texts are cut into blocks. A block asks each table partition for the counts of
 its distinct words and pairs and gets them back in the order it asked, so a
 reply holds counts alone. Backoff weights are summed per word in a second set
-of partitions, where unseen pairs ask for them.
+of partitions, and a block asks there once for each word it backs off from.
 """
 
 from __future__ import annotations
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from horizonlog.llm.words import hash_words, mix, text_slices
 from horizonlog.session import materialize
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
+_SLICE_BYTES = 2 << 20
 
 # The end of a text, which is counted as a word, and what stands before its first word.
 _END, _BEGIN = np.uint64(0x1D8AF3B5), np.uint64(0x2C1E5A97)
@@ -77,47 +79,65 @@ def _make_blocks(docs: DataFrame) -> DataFrame:
 
 
 class _Tokens:
-    """A block's tokens, their histories, and its distinct words and pairs."""
+    """A block's tokens and the tokens before them."""
 
-    def __init__(self, packed: bytes, ranges: int):
+    def __init__(self, packed: bytes):
         data = zstandard.ZstdDecompressor().decompress(packed)
         rows = pa.ipc.open_stream(data).read_all().combine_chunks()
-        found = hash_words(rows.column("text"))
-        n_docs = len(found.bounds) - 1
+        texts = rows.column("text").combine_chunks()
+        # a slice at a time, as splitting takes several times the memory of its result
+        found = [hash_words(texts.slice(first, last - first))
+                 for first, last in text_slices(texts, _SLICE_BYTES)]
         self.doc_ids = rows.column("doc_id").to_pylist()
         self.learn = rows.column("learn").to_numpy()
-        self.ends = found.bounds[1:] + np.arange(n_docs)
-        self.n_tokens = np.diff(found.bounds) + 1
-        self.words = np.full(len(found.hashes) + n_docs, _END)
+        self.n_tokens = np.concatenate([np.diff(f.bounds) for f in found]) + 1
+        self.ends = np.cumsum(self.n_tokens) - 1
+        self.words = np.full(self.ends[-1] + 1, _END)
         inside = np.ones(len(self.words), dtype=bool)
         inside[self.ends] = False
-        self.words[inside] = found.hashes
-        self.history = np.concatenate([[_BEGIN], self.words[:-1]])
-        self.history[self.ends[:-1] + 1] = _BEGIN
-        self.doc = np.repeat(np.arange(n_docs), self.n_tokens)
-        self.word_keys = _Keys(self.words, ranges)
-        self.pair_keys = _Keys(mix(mix(self.history) * _GOLDEN + self.words), ranges)
+        self.words[inside] = np.concatenate([f.hashes for f in found])
+
+    def history(self) -> np.ndarray:
+        history = np.concatenate([[_BEGIN], self.words[:-1]])
+        history[self.ends[:-1] + 1] = _BEGIN
+        return history
+
+    def pairs(self) -> np.ndarray:
+        keys = mix(self.history())
+        keys *= _GOLDEN
+        keys += self.words
+        return mix(keys)
+
+
+def _by_partition(distinct: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of ascending keys by the table partition that counts them, and its bounds."""
+    partition = (distinct & np.uint64(0xFFFF)).astype(np.int32) % ranges
+    order = np.argsort(partition, kind="stable").astype(np.int32)
+    return order, np.searchsorted(partition[order], np.arange(ranges + 1))
+
+
+def _requests(keys: np.ndarray, learn: np.ndarray, ranges: int):
+    """Per partition: distinct keys without their 16 lowest bits, and training counts."""
+    learned = np.sort(keys[learn])
+    distinct = np.unique(keys)
+    counts = (np.searchsorted(learned, distinct, side="right")
+              - np.searchsorted(learned, distinct)).astype("<u4")
+    order, ends = _by_partition(distinct, ranges)
+    for i in np.flatnonzero(np.diff(ends)).tolist():
+        part = order[ends[i]:ends[i + 1]]
+        short = (distinct[part] >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)
+        yield i, short[:, :6].tobytes(), counts[part].tobytes()
 
 
 class _Keys:
-    """Distinct keys, ordered by the table partition that counts them."""
+    """Where distinct keys first occur, in the order that ``_requests`` asks for them."""
 
     def __init__(self, keys: np.ndarray, ranges: int):
-        distinct, self.first, self.which = np.unique(keys, return_index=True, return_inverse=True)
-        partition = (distinct & np.uint64(0xFFFF)).astype(np.int64) % ranges
-        order = np.argsort(partition, kind="stable")
+        distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        order, _ = _by_partition(distinct, ranges)
         place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        self.keys, self.first, self.which = distinct[order], self.first[order], place[self.which]
-        self.ends = np.searchsorted(partition[order], np.arange(ranges + 1))
-
-    def requests(self, learn: np.ndarray):
-        """Per partition: keys without their 16 lowest bits, and training counts."""
-        counts = np.bincount(self.which, weights=learn, minlength=len(self.keys)).astype("<u4")
-        short = (self.keys >> np.uint64(16)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
-        for i in np.flatnonzero(np.diff(self.ends)):
-            part = slice(self.ends[i], self.ends[i + 1])
-            yield int(i), short[part].tobytes(), counts[part].tobytes()
+        place[order] = np.arange(len(order), dtype=np.int32)
+        self.first, self.which = first[order], place[which]
 
 
 def _count_keys(blocks: DataFrame, ranges: int) -> DataFrame:
@@ -125,16 +145,17 @@ def _count_keys(blocks: DataFrame, ranges: int) -> DataFrame:
     def ask(batches):
         for batch in batches:
             for block, packed in zip(*(batch.column(i).to_pylist() for i in range(2))):
-                tokens = _Tokens(packed, ranges)
-                learn = tokens.learn[tokens.doc]
-                for shift, keys in ((0, tokens.word_keys), (ranges, tokens.pair_keys)):
-                    rows = list(keys.requests(learn))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([shift + r[0] for r in rows], pa.int32()),
-                         pa.array([block] * len(rows), pa.int64()),
-                         pa.array([r[1] for r in rows], pa.binary()),
-                         pa.array([r[2] for r in rows], pa.binary())],
-                        names=["range", "block", "keys", "counts"])
+                tokens = _Tokens(packed)
+                learn = np.repeat(tokens.learn, tokens.n_tokens)
+                # words are done with before pairs are made
+                for shift, keys in ((0, lambda: tokens.words), (ranges, tokens.pairs)):
+                    for rows in batched(_requests(keys(), learn, ranges), 64):
+                        parts, short, counts = zip(*rows)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([shift + part for part in parts], pa.int32()),
+                             pa.array([block] * len(parts), pa.int64()),
+                             pa.array(short, pa.binary()), pa.array(counts, pa.binary())],
+                            names=["range", "block", "keys", "counts"])
 
     def count(key, table):
         counts = [np.frombuffer(x, "<u4") for x in table.column("counts").to_pylist()]
@@ -214,121 +235,98 @@ def good_turing(counts_of_counts: np.ndarray) -> tuple[float, np.ndarray]:
 
 
 def _score_blocks(blocks: DataFrame, replies: DataFrame, model: _Model, ranges: int) -> DataFrame:
-    """Score what each block can score itself, then add the backoff weights it asked for."""
-    packed = "range int, words binary, seen binary, lower binary, docs binary"
-    facts = "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, base double"
+    """Score what each block can score itself, then add the backoff weights it asks for.
 
+    A block asks for a word's weight once, however often it needs it.
+    """
     def score(key, texts, counts):
         block = key[0].as_py()
         if not texts.num_rows:
             raise ValueError(f"counts for block {block}, which has no texts")
-        tokens = _Tokens(texts.column("rows")[0].as_py(), ranges)
+        tokens = _Tokens(texts.column("rows")[0].as_py())
+        n_docs = len(tokens.doc_ids)
+        doc = np.repeat(np.arange(n_docs, dtype=np.uint32), tokens.n_tokens)
         got = {r: np.frombuffer(x, x[:3].decode(), offset=3).astype(np.int64) for r, x in
                zip(counts.column("range").to_pylist(), counts.column("reply").to_pylist())}
         of_word = np.concatenate([got[r] for r in sorted(got) if r < ranges]) >> 1
         of_pair = np.concatenate([got[r] for r in sorted(got) if r >= ranges])
         owned, of_pair = (of_pair & 1).astype(bool), of_pair >> 1
-        word_count = of_word[tokens.word_keys.which]
+        word_count = of_word[_Keys(tokens.words, ranges).which]
         before = np.concatenate([[0], word_count[:-1]])
         # as many texts begin as end
-        end_count = word_count[tokens.ends[0]]
-        before[np.concatenate([[0], tokens.ends[:-1] + 1])] = end_count
-        pair_count = of_pair[tokens.pair_keys.which]
+        before[np.concatenate([[0], tokens.ends[:-1] + 1])] = word_count[tokens.ends[0]]
+        pairs = _Keys(tokens.pairs(), ranges)
+        pair_count, first = of_pair[pairs.which], pairs.first[owned]
+        del pairs
         lower = model.word(word_count)
         log_word = np.log10(lower)
         seen = pair_count > 0
         log_score = log_word.copy()
         log_score[seen] = np.log10(model.discounted(pair_count[seen]) / before[seen])
-        n_docs = len(tokens.doc_ids)
-        of_doc = [np.bincount(tokens.doc, x, n_docs) for x in
-                  (word_count > 0, log_word, log_score)]
+        known, base, total = (np.bincount(doc, x, n_docs) for x in
+                              (word_count > 0, log_word, log_score))
         # the share of each history's probability that its seen pairs take
-        first = tokens.pair_keys.first[owned]
-        history, which = np.unique(tokens.history[first], return_inverse=True)
+        history = tokens.history()
+        words, which = np.unique(history[first], return_inverse=True)
         taken = np.bincount(which, model.discounted(pair_count[first]) / before[first])
         others = np.bincount(which, lower[first])
-        # pairs to back off for; several of one text count together
-        asks = np.flatnonzero(~seen & (before > 0))
-        pairs = np.stack([tokens.history[asks], tokens.doc[asks].astype(np.uint64)], axis=1)
-        parts = [(history, taken, others, np.full(len(history), -1)),
-                 (pairs[:, 0], np.ones(len(asks)), np.zeros(len(asks)),
-                  pairs[:, 1].astype(np.int64))]
-        words, a, b, docs = (np.concatenate(x) for x in zip(*parts))
-        part = (words & np.uint64(0xFFFF)).astype(np.int64) % ranges
-        order = np.argsort(part, kind="stable")
-        ends = np.searchsorted(part[order], np.arange(ranges + 1))
-        full = np.flatnonzero(np.diff(ends))
-        cut = [order[ends[i]:ends[i + 1]] for i in full]
-        is_sum = [docs[c] < 0 for c in cut]
-        n = len(cut)
-        pad = pa.nulls
+        order, ends = _by_partition(words, ranges)
+        # words to back off from
+        unseen = np.flatnonzero(~seen & (before > 0))
+        asked, which = np.unique(history[unseen], return_inverse=True)
+        ask_order, ask_ends = _by_partition(asked, ranges)
+        place = np.empty_like(ask_order)
+        place[ask_order] = np.arange(len(asked), dtype=np.int32)
+        facts = pa.table({
+            "doc_id": pa.array(tokens.doc_ids, pa.int64()), "learn": tokens.learn,
+            "n_tokens": tokens.n_tokens, "n_known": known.astype(np.int64), "base_score": base,
+            "score": total})
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, facts.schema) as writer:
+            writer.write_table(facts)
+        rows = [(-1, sink.getvalue().to_pybytes(), doc[unseen].tobytes(),
+                 place[which].tobytes(), None)]
+        for i in np.flatnonzero(np.diff(ends) + np.diff(ask_ends)).tolist():
+            own = order[ends[i]:ends[i + 1]]
+            rows.append((i, words[own].tobytes(), taken[own].tobytes(), others[own].tobytes(),
+                         asked[ask_order[ask_ends[i]:ask_ends[i + 1]]].tobytes()))
+        parts, *packed = zip(*rows)
+        return pa.table([pa.array([block] * len(rows), pa.int64()), pa.array(parts, pa.int32()),
+                         *(pa.array(x, pa.binary()) for x in packed)],
+                        names=["block", "range", "a", "b", "c", "asked"])
+
+    def weigh(table):
+        words, taken, others = (
+            np.concatenate([np.frombuffer(x, kind) for x in table.column(c).to_pylist()])
+            for c, kind in (("a", np.uint64), ("b", np.float64), ("c", np.float64)))
+        words, which = np.unique(words, return_inverse=True)
+        left, free = (1 - np.bincount(which, x, len(words)) for x in (taken, others))
+        weights = np.log10(left / free)
         return pa.table({
-            "block": pa.array([block] * (n + n_docs), pa.int64()),
-            "row": pa.array([-1] * n + list(range(n_docs)), pa.int64()),
-            # documents ride along in any range
-            "range": pa.array([*full.tolist(), *[block % ranges] * n_docs], pa.int32()),
-            "words": pa.array([words[c].tobytes() for c in cut] + [None] * n_docs, pa.binary()),
-            "seen": pa.array([a[c][s].tobytes() for c, s in zip(cut, is_sum)] + [None] * n_docs,
-                             pa.binary()),
-            "lower": pa.array([b[c][s].tobytes() for c, s in zip(cut, is_sum)] + [None] * n_docs,
-                              pa.binary()),
-            "docs": pa.array([docs[c][~s].astype("<u4").tobytes() for c, s in zip(cut, is_sum)]
-                             + [None] * n_docs, pa.binary()),
-            "doc_id": pa.concat_arrays([pad(n, pa.int64()), pa.array(tokens.doc_ids, pa.int64())]),
-            "learn": pa.concat_arrays([pad(n, pa.bool_()), pa.array(tokens.learn)]),
-            "n_tokens": pa.concat_arrays([pad(n, pa.int64()), pa.array(tokens.n_tokens)]),
-            "n_known": pa.concat_arrays([pad(n, pa.int64()),
-                                         pa.array(of_doc[0].astype(np.int64))]),
-            "base": pa.concat_arrays([pad(n, pa.float64()), pa.array(of_doc[1])]),
-            "score": pa.concat_arrays([pad(n, pa.float64()), pa.array(of_doc[2])])})
-
-    def back_off(table):
-        rows = table.filter(pa.compute.greater_equal(table.column("row"), 0))
-        asks = table.filter(pa.compute.less(table.column("row"), 0))
-        out = [rows.select(["block", "row", "doc_id", "learn", "n_tokens", "n_known", "base",
-                            "score"])]
-        if asks.num_rows:
-            out.append(_weights_for(asks, out[0].schema))
-        return pa.concat_tables(out)
-
-    texts = blocks.select("block", "rows").groupBy("block")
-    partial = texts.cogroup(replies.select("block", "range", "reply").groupBy("block")) \
-        .applyInArrow(score, f"block bigint, row bigint, {packed}, {facts}, score double") \
-        .groupBy("range").applyInArrow(
-            back_off, f"block bigint, row bigint, {facts}, score double")
-    return partial.groupBy("block", "row").agg(
-        *(F.max(c).alias(c) for c in ("doc_id", "learn", "n_tokens", "n_known")),
-        F.max("base").alias("base_score"), F.sum("score").alias("score")) \
-        .select("doc_id", "learn", "n_tokens", "n_known",
-                F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
-
-
-def _weights_for(asks: pa.Table, schema: pa.Schema) -> pa.Table:
-    """Sum the backoff weights that each text asked for in this range."""
-    words, seen, lower, docs, blocks = [], [], [], [], []
-    wanted = []
-    for block, w, a, b, d in zip(*(asks.column(c).to_pylist() for c in
-                                   ("block", "words", "seen", "lower", "docs"))):
-        w, a = np.frombuffer(w, np.uint64), np.frombuffer(a, np.float64)
-        d = np.frombuffer(d, "<u4")
-        words.append(w[:len(a)])
-        seen.append(a)
-        lower.append(np.frombuffer(b, np.float64))
-        wanted.append(w[len(a):])
-        docs.append(d)
-        blocks.append(np.full(len(d), block))
-    history, which = np.unique(np.concatenate(words), return_inverse=True)
-    left = 1 - np.bincount(which, np.concatenate(seen), len(history))
-    free = 1 - np.bincount(which, np.concatenate(lower), len(history))
-    wanted = np.searchsorted(history, np.concatenate(wanted))
-    weight = np.log10(left / free)[wanted] if len(wanted) else np.zeros(0)
-    docs, blocks = np.concatenate(docs).astype(np.int64), np.concatenate(blocks)
-    order = np.lexsort((docs, blocks))
-    docs, blocks, weight = docs[order], blocks[order], weight[order]
-    new = np.ones(len(docs), dtype=bool)
-    new[1:] = (docs[1:] != docs[:-1]) | (blocks[1:] != blocks[:-1])
-    first = np.flatnonzero(new)
-    total = np.add.reduceat(weight, first) if len(first) else weight
-    columns = {"block": blocks[first], "row": docs[first], "score": total}
-    return pa.table([pa.array(columns[f.name], f.type) if f.name in columns
-                     else pa.nulls(len(first), f.type) for f in schema], schema=schema)
+            "block": table.column("block"), "range": table.column("range"),
+            "weights": pa.array([weights[np.searchsorted(words, np.frombuffer(x, np.uint64))]
+                                 .tobytes() for x in table.column("asked").to_pylist()],
+                                pa.binary())})
+
+    def add_weights(own, weighed):
+        facts = pa.ipc.open_stream(own.column("a")[0].as_py()).read_all()
+        doc, place = (np.frombuffer(own.column(c)[0].as_py(), np.uint32) for c in ("b", "c"))
+        found = weighed.sort_by("range").column("weights").to_pylist()
+        weights = np.frombuffer(b"".join(found), np.float64)
+        more = np.bincount(doc, weights[place], facts.num_rows)
+        return facts.set_column(facts.num_columns - 1, "score", pa.array(
+            facts.column("score").to_numpy() + more))
+
+    scored = materialize(
+        blocks.select("block", "rows").groupBy("block")
+        .cogroup(replies.select("block", "range", "reply").groupBy("block"))
+        .applyInArrow(score, "block bigint, range int, a binary, b binary, c binary, asked binary"),
+        "block-scores")
+    weights = scored.where("range >= 0").groupBy("range") \
+        .applyInArrow(weigh, "block bigint, range int, weights binary")
+    return scored.where("range < 0").select("block", "a", "b", "c").groupBy("block") \
+        .cogroup(weights.groupBy("block")) \
+        .applyInArrow(add_weights, "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, "
+                                   "base_score double, score double") \
+        .withColumn("train_tokens", F.lit(model.n_tokens).cast("bigint")) \
+        .select("doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score")
