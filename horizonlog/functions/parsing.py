@@ -81,14 +81,32 @@ def unreadable(raw, parsed) -> Column:
     return has_text(raw) & _col(parsed).isNull()
 
 
+# Amounts from here on don't fit the exact type in number, so they are summed as doubles
+# next to it. That leaves the sums of all other amounts exact.
+HUGE_AMOUNT = 1e15
+
+
 def money(c) -> Column:
-    """A double amount widened to the exact type money is summed in."""
-    return _col(c).cast(MONEY_SUM_TYPE)
+    """A double amount widened to the exact type money is summed in; NULL if it is huge."""
+    value = _col(c)
+    return F.when(F.abs(value) < HUGE_AMOUNT, value).cast(MONEY_SUM_TYPE)
+
+
+def huge_money(c) -> Column:
+    """A double amount that ``money`` leaves out, else NULL."""
+    value = _col(c)
+    return F.when(F.abs(value) >= HUGE_AMOUNT, value)
+
+
+def money_total(exact, huge) -> Column:
+    """The double published for an exact sum and the sum of huge amounts; NULL without any."""
+    exact = _col(exact).cast("double")
+    return F.when(_col(huge).isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + _col(huge))
 
 
 def money_sum(c) -> Column:
-    """Exact sum of double amounts (order independent), still as decimal."""
-    return F.sum(money(c))
+    """Sum of double amounts as double; exact, and so independent of their order, unless huge."""
+    return money_total(F.sum(money(c)), F.sum(huge_money(c)))
 
 
 # Amounts are summed exactly in millionths when they have at most this many
@@ -107,16 +125,17 @@ def _micros_parts(c):
 
 
 def money_sum_parts(c, name: str) -> list:
-    """Partial sums that add up to ``money_sum(c)`` but are cheap on raw rows.
+    """Partial sums that give what ``money_sum(c)`` does but are cheap on raw rows.
 
     A double whose shortest decimal form has at most six decimals is summed
     as a whole number of millionths (a long); any other amount goes to a
-    decimal sum. ``money_from_parts`` recombines them into the same exact
-    decimal that ``money_sum`` gives.
+    decimal sum. ``money_from_parts`` recombines them into one exact decimal; the
+    sum of huge amounts stays in ``{name}_huge``.
     """
     value, scaled, fits = _micros_parts(c)
     return [F.sum(F.when(fits, scaled.cast("long"))).alias(f"{name}__micros"),
             F.sum(F.when(value.isNotNull() & ~fits, money(value))).alias(f"{name}__rest"),
+            F.sum(huge_money(value)).alias(f"{name}_huge"),
             F.count(value).alias(f"{name}__n")]
 
 

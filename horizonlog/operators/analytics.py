@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS, MONEY_SUM_TYPE
+from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS
 from horizonlog.functions.calendar import date_lit, month_index, month_label, order_week
-from horizonlog.functions.parsing import money, money_from_parts, money_sum, money_sum_parts
+from horizonlog.functions.parsing import money_from_parts, money_sum, money_sum_parts, money_total
 from horizonlog.operators.cohorts import customer_orders
 from horizonlog.operators.metrics import (CUSTOMER_LOG_SQL, customer_day_facts,
                                           customer_log,
@@ -26,7 +26,7 @@ from horizonlog.operators.ranking import count_strictly_greater, greater_counts_
 
 def exact_avg(c):
     """Mean of a double column computed on exact decimals."""
-    return (F.sum(money(c)).cast("double") / F.count(c))
+    return (money_sum(c) / F.count(c))
 
 
 def _valid_email():
@@ -148,7 +148,7 @@ def lifetime_spend_histogram(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFram
     return (log.withColumn("band", spend_band(F.col("lifetime_spend")))
             .groupBy("band")
             .agg(F.count(F.lit(1)).alias("customers"),
-                 F.sum(money("lifetime_spend")).cast("double").alias("total_spend"),
+                 money_sum("lifetime_spend").alias("total_spend"),
                  F.sum("lifetime_order_cnt").cast("bigint").alias("orders")))
 
 
@@ -178,8 +178,8 @@ def sku_units_last_120_days(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame
     lines = (with_typed_columns(raw)
              .where(F.col("sku").isNotNull() & F.col("order_day").between(start, end)))
     daily = (lines.groupBy("order_day", "sku")
-             .agg(F.sum(money("quantity_value")).cast("double").alias("qty_sold"),
-                  money_sum("revenue").cast("double").alias("revenue")))
+             .agg(money_sum("quantity_value").alias("qty_sold"),
+                  money_sum("revenue").alias("revenue")))
     name_counts = (lines.where(F.col("sku_name").isNotNull())
                    .groupBy("sku", "sku_name").agg(F.count(F.lit(1)).alias("n")))
     names = name_counts.groupBy("sku").agg(
@@ -199,13 +199,14 @@ def _day_orders(raw: DataFrame) -> DataFrame:
     lines = with_typed_columns(raw).where(F.col("order_day").isNotNull())
     return (lines.groupBy("order_day", "email", "order_id")
             .agg(F.count(F.lit(1)).alias("lines"), *money_sum_parts("revenue", "rev"))
-            .select("order_day", "email", "order_id", "lines", money_from_parts("rev").alias("rev")))
+            .select("order_day", "email", "order_id", "lines", "rev_huge",
+                    money_from_parts("rev").alias("rev")))
 
 
 def _period_summary(day_orders: DataFrame, period, name: str) -> DataFrame:
     return (day_orders.groupBy(period.alias(name))
             .agg(F.sum("lines").alias("lines"),
-                 F.sum("rev").alias("rev"),
+                 money_total(F.sum("rev"), F.sum("rev_huge")).alias("revenue"),
                  F.count_distinct("order_id").alias("orders"),
                  F.count_distinct(F.when(_valid_email(), F.col("email"))).alias("customers")))
 
@@ -213,16 +214,14 @@ def _period_summary(day_orders: DataFrame, period, name: str) -> DataFrame:
 def weekly_revenue(raw: DataFrame) -> DataFrame:
     """Lines, revenue, distinct orders and customers per %Y-%W week."""
     weeks = _period_summary(_day_orders(raw), order_week("order_day"), "week")
-    return weeks.select("week", "lines",
-                        F.coalesce(F.col("rev"), F.lit(0).cast(MONEY_SUM_TYPE))
-                        .cast("double").alias("revenue"), "orders", "customers")
+    return weeks.select("week", "lines", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+                        "orders", "customers")
 
 
 def daily_sales_summary(raw: DataFrame) -> DataFrame:
     """Per order day: lines, revenue, orders, customers, newly acquired ones."""
     day_orders = _day_orders(raw)
-    daily = (_period_summary(day_orders, F.col("order_day"), "order_day")
-             .withColumn("revenue", F.col("rev").cast("double")))
+    daily = _period_summary(day_orders, F.col("order_day"), "order_day")
     # First order days from the same reduced rows: one scan of the lines.
     new = (day_orders.where(_valid_email())
            .groupBy("email").agg(F.min("order_day").alias("first_order_date"))
@@ -272,9 +271,14 @@ def new_vs_returning_weekly(raw: DataFrame) -> DataFrame:
             .withColumn("week", order_week("order_day"))
             .withColumn("age", F.datediff("order_day", "first_day")))
     is_new = F.col("age") == 0
+
+    def revenue(lines):
+        return money_total(F.sum(F.when(lines, F.col("rev"))),
+                           F.sum(F.when(lines, F.col("rev_huge"))))
+
     return (days.groupBy("week")
-            .agg(F.sum(F.when(is_new, F.col("rev"))).cast("double").alias("new_revenue"),
-                 F.sum(F.when(~is_new, F.col("rev"))).cast("double").alias("returning_revenue"),
+            .agg(revenue(is_new).alias("new_revenue"),
+                 revenue(~is_new).alias("returning_revenue"),
                  F.count_distinct(F.when(is_new, F.col("email"))).alias("new_customers"),
                  F.count_distinct(F.when(~is_new, F.col("email"))).alias("returning_customers")))
 
@@ -302,14 +306,14 @@ def cohort_retention_matrix(raw: DataFrame) -> DataFrame:
               .where(F.col("first_order_date").isNotNull()))
     orders = facts.where(F.col("order_day").isNotNull())
     placed = (orders.join(firsts, "email")
-              .select("email", "order_id", "rev",
+              .select("email", "order_id", "rev", "rev_huge",
                       month_label("first_order_date").alias("cohort"),
                       (month_index("order_day") - month_index("first_order_date"))
                       .cast("int").alias("month_offset")))
     cells = (placed.groupBy("cohort", "month_offset")
              .agg(F.count_distinct("email").alias("active_customers"),
                   F.count_distinct("order_id").alias("orders"),
-                  F.sum("rev").cast("double").alias("revenue")))
+                  money_total(F.sum("rev"), F.sum("rev_huge")).alias("revenue")))
     sizes = (firsts.groupBy(month_label("first_order_date").alias("cohort"))
              .agg(F.count(F.lit(1)).alias("cohort_size")))
     return cells.join(sizes, "cohort").select("cohort", "month_offset", "active_customers",
@@ -337,8 +341,7 @@ def horizon_maturity_counts(raw: DataFrame, as_of=DEFAULT_RUN_DATE,
     aggs = [F.count(F.lit(1)).alias("customers")]
     for n in horizons:
         aggs += [F.count(f"freq_{n}_days").alias(f"m{n}"),
-                 F.coalesce(F.sum(money(f"spend_{n}_days")), F.lit(0).cast(MONEY_SUM_TYPE))
-                 .cast("double").alias(f"s{n}"),
+                 F.coalesce(money_sum(f"spend_{n}_days"), F.lit(0.0)).alias(f"s{n}"),
                  F.sum(f"freq_{n}_days").cast("bigint").alias(f"o{n}")]
     wide = log.agg(*aggs)
     return wide.select(F.inline(F.array(*[

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from horizonlog.config import DEFAULT_RUN_DATE
 from horizonlog.functions.calendar import date_lit, month_label
-from horizonlog.functions.parsing import parse_order_day
+from horizonlog.functions.parsing import money_total, parse_order_day
 from horizonlog.operators.prepare import TYPED_LINES_SQL, customer_lines
 
 
@@ -98,7 +98,8 @@ def customer_orders(raw: DataFrame, order_days: DataFrame | None = None) -> Data
     return (facts.where(F.col("order_id").isNotNull())
             .groupBy("email", "order_id")
             .agg(F.min("order_day").alias("first_day"), F.max("order_day").alias("last_day"),
-                 F.sum("lines").alias("lines"), F.sum("rev").alias("revenue")))
+                 F.sum("lines").alias("lines"),
+                 money_total(F.sum("rev"), F.sum("rev_huge")).alias("revenue")))
 
 
 def order_totals(raw: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def order_totals(raw: DataFrame) -> DataFrame:
     firsts = facts.groupBy("email").agg(F.min("order_day").alias("first_order_date"))
     return (customer_orders(raw, facts).join(firsts, "email", "left")
             .select("email", "order_id", "first_day", "last_day", "lines",
-                    F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue"),
+                    F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
                     F.datediff("first_day", "first_order_date").alias("age_days")))
 
 

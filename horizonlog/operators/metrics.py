@@ -29,9 +29,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS, MONEY_SUM_TYPE
+from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS
 from horizonlog.functions.calendar import date_lit, to_date_value
-from horizonlog.functions.parsing import (money_from_parts, money_sum, money_sum_parts,
+from horizonlog.functions.parsing import (money_from_parts, money_sum_parts, money_total,
                                           parse_order_day)
 from horizonlog.operators.prepare import TYPED_LINES_SQL, customer_lines
 from horizonlog.schema import customer_log_columns
@@ -50,7 +50,7 @@ def order_day_facts(lines: DataFrame) -> DataFrame:
     return (lines.groupBy("email", "order_id", "order_day")
             .agg(*money_sum_parts("revenue", "rev"), F.count(F.lit(1)).alias("lines"))
             .select("email", "order_id", "order_day", money_from_parts("rev").alias("rev"),
-                    "lines"))
+                    "rev_huge", "lines"))
 
 
 def customer_day_facts(order_days: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def customer_day_facts(order_days: DataFrame) -> DataFrame:
     return (order_days
             .withColumn("starts_here", starts_here)
             .groupBy("email", "order_day")
-            .agg(F.sum("rev").alias("rev"),
+            .agg(F.sum("rev").alias("rev"), F.sum("rev_huge").alias("rev_huge"),
                  F.count_if("starts_here").alias("orders_started"),
                  F.sum("lines").alias("lines")))
 
@@ -81,12 +81,13 @@ def customer_totals(customer_days: DataFrame, horizons=HORIZONS) -> DataFrame:
     days = customer_days.withColumn("first_day", first)
     aggs = [F.min("order_day").alias("first_order_date"),
             F.max("order_day").alias("latest_order_date"),
-            F.sum("rev").alias("lifetime_rev"),
+            F.sum("rev").alias("lifetime_rev"), F.sum("rev_huge").alias("lifetime_huge"),
             F.sum("orders_started").alias("lifetime_orders"),
             F.sum("lines").alias("lines")]
     for n in horizons:
         inside = F.col("order_day") <= F.date_add("first_day", n)
         aggs.append(F.sum(F.when(inside, F.col("rev"))).alias(f"rev_{n}"))
+        aggs.append(F.sum(F.when(inside, F.col("rev_huge"))).alias(f"huge_{n}"))
         aggs.append(F.sum(F.when(inside, F.col("orders_started"))).alias(f"orders_{n}"))
     return days.groupBy("email").agg(*aggs)
 
@@ -96,8 +97,8 @@ def customer_totals_from_raw(raw: DataFrame, horizons=HORIZONS) -> DataFrame:
     return customer_totals(customer_day_facts(order_day_facts(customer_lines(raw))), horizons)
 
 
-def _money_out(c):
-    return F.coalesce(c, F.lit(0).cast(MONEY_SUM_TYPE)).cast("double")
+def _money_out(exact: str, huge: str):
+    return F.coalesce(money_total(exact, huge), F.lit(0.0))
 
 
 def _ratio(num, den):
@@ -112,15 +113,15 @@ def is_mature(first_day, n: int, as_of) -> "F.Column":
 def horizon_measures(totals: DataFrame, n: int, as_of) -> list:
     """spend/freq/aov for one horizon, NULL unless the customer is mature."""
     mature = is_mature(F.col("first_order_date"), n, as_of)
-    spend = F.when(mature, _money_out(F.col(f"rev_{n}")))
+    spend = F.when(mature, _money_out(f"rev_{n}", f"huge_{n}"))
     freq = F.when(mature, F.coalesce(F.col(f"orders_{n}"), F.lit(0))).cast("int")
-    aov = F.when(mature, _ratio(_money_out(F.col(f"rev_{n}")), F.col(f"orders_{n}")))
+    aov = F.when(mature, _ratio(_money_out(f"rev_{n}", f"huge_{n}"), F.col(f"orders_{n}")))
     return [spend.alias(f"spend_{n}_days"), freq.alias(f"freq_{n}_days"),
             aov.cast("double").alias(f"aov_{n}_days")]
 
 
 def lifetime_measures(totals: DataFrame) -> list:
-    spend = _money_out(F.col("lifetime_rev"))
+    spend = _money_out("lifetime_rev", "lifetime_huge")
     count = F.coalesce(F.col("lifetime_orders"), F.lit(0)).cast("int")
     return [F.col("email"), F.col("first_order_date"), F.col("latest_order_date"),
             spend.alias("lifetime_spend"), count.alias("lifetime_order_cnt"),

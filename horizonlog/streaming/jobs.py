@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS, MONEY_SUM_TYPE
+from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS
 from horizonlog.functions.calendar import order_week
+from horizonlog.functions.parsing import huge_money, money, money_total
 from horizonlog.operators.metrics import (customer_day_facts, customer_totals, log_from_totals,
                                           order_day_facts)
 from horizonlog.operators.prepare import (customer_lines, line_item_problems, typed_line_items,
@@ -43,6 +44,7 @@ QUARANTINE_SCHEMA = T.StructType([
 ORDER_DAY_SCHEMA = T.StructType([
     T.StructField("email", T.StringType()), T.StructField("order_id", T.StringType()),
     T.StructField("order_day", T.DateType()), T.StructField("rev", MONEY),
+    T.StructField("rev_huge", T.DoubleType()),
     T.StructField("lines", T.LongType()), T.StructField("part", T.IntegerType())])
 
 # A customer's order facts and totals are stored in one of this many parts.
@@ -58,15 +60,19 @@ def _totals_schema(horizons) -> T.StructType:
     fields = [T.StructField("email", T.StringType()),
               T.StructField("first_order_date", T.DateType()),
               T.StructField("latest_order_date", T.DateType()),
-              T.StructField("lifetime_rev", MONEY), T.StructField("lifetime_orders", T.LongType()),
+              T.StructField("lifetime_rev", MONEY),
+              T.StructField("lifetime_huge", T.DoubleType()),
+              T.StructField("lifetime_orders", T.LongType()),
               T.StructField("lines", T.LongType())]
     for n in horizons:
-        fields += [T.StructField(f"rev_{n}", MONEY), T.StructField(f"orders_{n}", T.LongType())]
+        fields += [T.StructField(f"rev_{n}", MONEY), T.StructField(f"huge_{n}", T.DoubleType()),
+                   T.StructField(f"orders_{n}", T.LongType())]
     return T.StructType(fields + [T.StructField("part", T.IntegerType())])
 
 
 WEEK_TOTALS_SCHEMA = T.StructType([
-    T.StructField("lines", T.LongType()), T.StructField("revenue", MONEY),
+    T.StructField("lines", T.LongType()), T.StructField("rev", MONEY),
+    T.StructField("rev_huge", T.DoubleType()),
     T.StructField("orders", T.LongType()), T.StructField("customers", T.LongType()),
     T.StructField("part", T.StringType())])
 WEEK_KEYS_SCHEMA = T.StructType([
@@ -119,7 +125,7 @@ def customer_log_tables(spark: SparkSession, root: str, horizons=HORIZONS) -> Ve
 
 def _merged_order_days(facts: DataFrame) -> DataFrame:
     return (facts.groupBy("email", "order_id", "order_day", "part")
-            .agg(F.sum("rev").alias("rev"), F.sum("lines").alias("lines")))
+            .agg(*(F.sum(c).alias(c) for c in ("rev", "rev_huge", "lines"))))
 
 
 def start_incremental_customer_log(stream: DataFrame, root: str, checkpoint: str,
@@ -261,17 +267,16 @@ def start_weekly_revenue(stream: DataFrame, root: str, checkpoint: str,
                         "left_anti").persist()
         changes = (lines.groupBy("part").agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).alias("revenue"))
-            .select("lines", "revenue", F.lit(0).alias("orders"), F.lit(0).alias("customers"),
-                    "part"))
+            F.sum(money("revenue")).alias("rev"), F.sum(huge_money("revenue")).alias("rev_huge"))
+            .withColumns({"orders": F.lit(0), "customers": F.lit(0)}))
         counts = new.groupBy("part").agg(
             F.count_if(F.col("kind") == "order").alias("orders"),
             F.count_if(F.col("kind") == "customer").alias("customers")) \
-            .select(F.lit(0).alias("lines"), F.lit(None).cast(MONEY).alias("revenue"), "orders",
-                    "customers", "part")
-        totals = (tables.read("totals", before, weeks).unionByName(changes).unionByName(counts)
+            .withColumn("lines", F.lit(0))
+        totals = (tables.read("totals", before, weeks).unionByName(changes)
+                  .unionByName(counts, allowMissingColumns=True)
                   .groupBy("part").agg(*(F.sum(c).alias(c) for c in
-                                         ("lines", "revenue", "orders", "customers"))))
+                                         ("lines", "rev", "rev_huge", "orders", "customers"))))
         tables.publish(before, batch_id, added={"keys": new}, replaced={"totals": (totals, weeks)})
         new.unpersist()
         lines.unpersist()
@@ -283,7 +288,7 @@ def read_weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
     tables = weekly_tables(spark, root)
     return tables.read("totals", tables.latest()).select(
         F.col("part").alias("week"), "lines",
-        F.coalesce(F.col("revenue"), F.lit(0).cast(MONEY_SUM_TYPE)).cast("double").alias("revenue"),
+        F.coalesce(money_total("rev", "rev_huge"), F.lit(0.0)).alias("revenue"),
         "orders", "customers")
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from horizonlog.functions.calendar import order_week
 from horizonlog.functions.parsing import parse_number, parse_order_day
-from horizonlog.operators import metrics, prepare, quality
+from horizonlog.operators import analytics, cohorts, metrics, prepare, quality
 from horizonlog.schema import RAW_LINE_ITEM_SCHEMA
 
 AS_OF = "2024-12-31"
@@ -153,3 +153,23 @@ def test_week_labels(spark, day, label):
     df = spark.createDataFrame([(dt.date.fromisoformat(day),)], "d date")
     assert df.select(order_week("d").alias("w")).first().w == label
     assert dt.date.fromisoformat(day).strftime("%Y-%W") == label
+
+
+def test_huge_amounts_count_and_leave_other_customers_alone(spark):
+    # made-up mistakes in an export: far more than any shop sells
+    huge = [("eve@example.com", "901", "2024-01-01", "1", "1e20"),
+            ("eve@example.com", "901", "2024-01-01", "1", "-2.5"),
+            ("fay@example.com", "902", "2024-01-01", "1e15", "1e15"),
+            ("gil@example.com", "903", "2024-01-01", "1", "1e400")]
+    plain = {r.email: r for r in metrics.customer_log(raw_rows(spark, GOLDEN), AS_OF).collect()}
+    raw = raw_rows(spark, GOLDEN + huge)
+    log = {r.email: r for r in metrics.customer_log(raw, AS_OF).collect()}
+    spend = {e: (log.pop(e).lifetime_spend, ) for e in
+             ("eve@example.com", "fay@example.com", "gil@example.com")}
+    assert spend == {"eve@example.com": (1e20,), "fay@example.com": (1e30,),
+                     "gil@example.com": (float("inf"),)}
+    assert log == plain
+    weeks = {r.week: r.revenue for r in analytics.weekly_revenue(raw).collect()}
+    assert weeks["2024-01"] == float("inf") and weeks["2024-48"] == 25
+    orders = {r.order_id: r.revenue for r in cohorts.order_totals(raw).collect()}
+    assert orders["902"] == 1e30 and orders["108"] == 70
