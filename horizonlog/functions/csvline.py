@@ -27,10 +27,15 @@ def unquote(field: Column) -> Column:
     return F.when(field.contains('"'), plain).otherwise(field)
 
 
+def first_raw_field(line) -> Column:
+    """A line's first field, still quoted as written, whatever follows it."""
+    c = F.col(line) if isinstance(line, str) else line
+    return F.regexp_extract(c, f"^({_FIELD})", 1)
+
+
 def first_csv_field(line) -> Column:
     """The unquoted text of a line's first field, whatever follows it."""
-    c = F.col(line) if isinstance(line, str) else line
-    return unquote(F.regexp_extract(c, f"^({_FIELD})", 1))
+    return unquote(first_raw_field(line))
 
 
 def raw_csv_fields(line) -> Column:

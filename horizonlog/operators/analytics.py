@@ -298,6 +298,44 @@ def monthly_cohort_summary(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
                  exact_avg(F.col("spend_365_days")).alias("avg_spend_365_days")))
 
 
+def usual_prices(raw: DataFrame) -> DataFrame:
+    """Each product's most frequent price above 0 in a calendar month; the highest of several."""
+    return (with_typed_columns(raw)
+            .where(F.col("sku").isNotNull() & F.col("order_day").isNotNull()
+                   & (F.col("unit_price") > 0))
+            .groupBy("sku", F.trunc("order_day", "month").alias("month"), "unit_price").count()
+            .groupBy("sku", "month")
+            .agg(F.max(F.struct("count", "unit_price"))["unit_price"].alias("usual_price")))
+
+
+def discount_customer_value(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    """First-year value per acquisition month, apart for customers won at a discount.
+
+    A customer is ``discounted`` if anything bought on the first order day cost less
+    than the product's usual price of that month. Free products count.
+    """
+    log = materialize(
+        customer_log(raw, as_of).where(F.col("first_order_date").isNotNull())
+        .select("email", "first_order_date", "spend_365_days", "freq_365_days"), "customers")
+    # of a product bought several times a day, only the lowest price matters
+    bought = (customer_lines(raw)
+              .where((F.col("quantity_value") > 0) & F.col("unit_price").isNotNull())
+              .groupBy("email", "order_day", "sku").agg(F.min("unit_price").alias("unit_price")))
+    first_bought = bought.join(log.select("email", F.col("first_order_date").alias("order_day")),
+                               ["email", "order_day"], "left_semi")
+    discounted = (first_bought.withColumn("month", F.trunc("order_day", "month"))
+                  .join(usual_prices(raw), ["sku", "month"])
+                  .where(F.col("unit_price") < F.col("usual_price"))
+                  .select("email", F.lit(True).alias("discounted")).distinct())
+    return (log.join(discounted, "email", "left")
+            .groupBy(month_label("first_order_date").alias("cohort"),
+                     F.coalesce("discounted", F.lit(False)).alias("discounted"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count("spend_365_days").alias("mature_365"),
+                 exact_avg("spend_365_days").alias("avg_spend_365_days"),
+                 F.avg("freq_365_days").alias("avg_freq_365_days")))
+
+
 def cohort_retention_matrix(raw: DataFrame) -> DataFrame:
     """Active customers, orders and revenue by cohort month and month offset."""
     facts = order_day_facts(customer_lines(raw))
@@ -461,6 +499,21 @@ SELECT strftime(first_order_date, '%Y-%m') AS cohort, COUNT(*) AS customers,
        CAST(SUM(CAST(spend_365_days AS DECIMAL(38,18))) AS DOUBLE) / COUNT(spend_365_days) AS avg_spend_365_days
 FROM log WHERE first_order_date IS NOT NULL GROUP BY 1"""
 
+DISCOUNT_CUSTOMER_VALUE_SQL = f"""WITH {TYPED_LINES_SQL}, {_LOG},
+usual AS (
+  SELECT sku, m, arg_max(unit_price, (n, unit_price)) AS usual_price
+  FROM (SELECT sku, date_trunc('month', order_day) AS m, unit_price, COUNT(*) AS n FROM typed
+        WHERE unit_price > 0 AND sku IS NOT NULL AND order_day IS NOT NULL GROUP BY ALL)
+  GROUP BY ALL),
+won AS (
+  SELECT DISTINCT email FROM log JOIN typed t USING (email)
+  JOIN usual u ON u.sku = t.sku AND u.m = date_trunc('month', t.order_day)
+  WHERE t.order_day = log.first_order_date AND quantity_value > 0 AND unit_price < usual_price)
+SELECT strftime(first_order_date, '%Y-%m') AS cohort, email IN (FROM won) AS discounted,
+       COUNT(*) AS customers, COUNT(spend_365_days) AS mature_365,
+       AVG(spend_365_days) AS avg_spend_365_days, AVG(freq_365_days) AS avg_freq_365_days
+FROM log WHERE first_order_date IS NOT NULL GROUP BY 1, 2"""
+
 COHORT_RETENTION_MATRIX_SQL = f"""WITH {TYPED_LINES_SQL},
 c AS (SELECT * FROM typed WHERE email <> ''),
 f AS (SELECT email, MIN(order_day) AS d FROM c GROUP BY email HAVING MIN(order_day) IS NOT NULL),

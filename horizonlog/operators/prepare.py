@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from horizonlog.functions.parsing import parse_number, parse_order_day, unreadable
 from horizonlog.functions.calendar import order_week as week_label
-from horizonlog.schema import TYPED_LINE_ITEM_COLUMNS
+from horizonlog.schema import RAW_LINE_ITEM_SCHEMA, TYPED_LINE_ITEM_COLUMNS
 
 
 def with_typed_columns(raw: DataFrame) -> DataFrame:
@@ -48,6 +48,20 @@ def customer_lines(raw: DataFrame) -> DataFrame:
     return with_typed_columns(raw.where(F.col("email").isNotNull() & (F.col("email") != "")))
 
 
+def latest_versions(lines: DataFrame, keys=("line_item_id",)) -> DataFrame:
+    """One row per line item: its version that arrived last, whole and unchanged.
+
+    Of different versions with the same arrival time, the one with the greatest
+    values stays, compared column by column as text, NULL lowest. With
+    ``ingested_at`` among the ``keys``, every arrival of an item keeps its version.
+    """
+    columns = RAW_LINE_ITEM_SCHEMA.names
+    compared = [c for c in ["ingested_at"] + [c for c in columns if c != "ingested_at"]
+                if c not in keys]
+    return (lines.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("latest"))
+            .select(*keys, "latest.*").select(*columns))
+
+
 def drop_blank_customers(raw: DataFrame) -> DataFrame:
     """Rows whose email is neither NULL nor exactly ''; white space is a key."""
     return raw.where(F.col("email").isNotNull() & (F.col("email") != ""))

@@ -9,13 +9,13 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS, OUTER_WHITESPACE
-from horizonlog.functions.parsing import (is_blank, parse_number, parse_order_day,
-                                          trim_outer, unreadable)
+from horizonlog.functions.parsing import (is_blank, parse_iso_day, parse_number,
+                                          parse_order_day, trim_outer, unreadable)
 from horizonlog.operators.metrics import (CUSTOMER_LOG_SQL, customer_totals_from_raw,
                                           log_from_totals)
 from horizonlog.operators.prepare import TYPED_LINES_SQL
@@ -79,11 +79,15 @@ def late_arrival_report(raw: DataFrame) -> DataFrame:
                  F.min("order_day").alias("oldest_order_day")))
 
 
+def folded(email: str) -> str:
+    """Outer white space removed, NFC normalised, lower-cased."""
+    return unicodedata.normalize("NFC", email.strip(OUTER_WHITESPACE)).lower()
+
+
 @F.pandas_udf(T.StringType())
 def fold_email(emails: pd.Series) -> pd.Series:
-    """Outer white space removed, NFC normalised, lower-cased."""
-    return emails.map(lambda e: None if e is None
-                      else unicodedata.normalize("NFC", e.strip(OUTER_WHITESPACE)).lower())
+    """``folded`` for every email; NULL stays NULL."""
+    return emails.map(lambda e: None if e is None else folded(e))
 
 
 def email_variant_report(raw: DataFrame) -> DataFrame:
@@ -100,6 +104,46 @@ def email_variant_report(raw: DataFrame) -> DataFrame:
             .where(F.col("n_variants") >= 2))
 
 
+# Days of arrivals that a day is judged by, and how many of the fullest and of the
+# emptiest of them are left out, so that one bad week doesn't change what is expected.
+ARRIVAL_DAYS, LEFT_OUT = 28, 5
+# A day is incomplete if it lacks this share of its lines, and more than three times
+# what days differ by anyway.
+MISSING_SHARE, USUAL_SPREADS = 0.3, 3.0
+
+
+def incomplete_export_days(raw: DataFrame) -> DataFrame:
+    """Every arrival day's lines beside those expected from the 28 days before it.
+
+    ``incomplete`` marks days on which part of the export seems to be missing. The first
+    28 days are not judged. Quiet stretches, with a few lines a day, are never marked.
+    After weeks without an export, few lines are what is expected.
+    """
+    counts = (raw.select(parse_iso_day("partition_date").alias("arrival_day"))
+              .where(F.col("arrival_day").isNotNull())
+              .groupBy("arrival_day").agg(F.count(F.lit(1)).alias("lines")))
+    calendar = counts.agg(F.min("arrival_day").alias("a"), F.max("arrival_day").alias("b")) \
+        .where(F.col("a").isNotNull()).select(F.explode(F.sequence("a", "b")).alias("arrival_day"))
+    # One row per calendar day, so one task orders them all.
+    before = Window.orderBy("arrival_day").rowsBetween(-ARRIVAL_DAYS, -1)
+    days = (calendar.join(counts, "arrival_day", "left")
+            .select("arrival_day", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
+            .withColumn("earlier", F.sort_array(F.collect_list("lines").over(before)))
+            .where(F.col("earlier").isNotNull()))
+    kept = ARRIVAL_DAYS - 2 * LEFT_OUT
+    middle = F.slice("earlier", LEFT_OUT + 1, kept)
+    expected = F.when(F.size("earlier") == ARRIVAL_DAYS,
+                      F.aggregate(middle, F.lit(0).cast("bigint"), lambda a, x: a + x) / kept)
+    # the middle half of normally scattered values spans 1.35 standard deviations
+    spread = (F.get("earlier", F.lit(ARRIVAL_DAYS * 3 // 4))
+              - F.get("earlier", F.lit(ARRIVAL_DAYS // 4 - 1))) / 1.35
+    missing = F.greatest(MISSING_SHARE * F.col("expected_lines"), USUAL_SPREADS * spread,
+                         USUAL_SPREADS * F.sqrt("expected_lines"))
+    return days.withColumn("expected_lines", expected).select(
+        "arrival_day", "lines", "expected_lines",
+        (F.col("lines") < F.col("expected_lines") - missing).alias("incomplete"))
+
+
 def invalid_value_report(raw: DataFrame) -> DataFrame:
     """NULL, empty and unreadable counts of each raw business column."""
     readers = {"order_date": parse_order_day, "quantity": parse_number, "price": parse_number}

@@ -8,12 +8,14 @@ stream state) create fresh folders under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from horizonlog.config import DEFAULT_RUN_DATE
 from horizonlog.operators import (analytics, approx, cohorts, forecast, metrics, models, prepare,
-                                  quality, snapshots)
-from horizonlog.plans import backfill, daily_job, erasure, history, snapshot_table
+                                  quality, returns, snapshots)
+from horizonlog.plans import backfill, daily_job, erasure, history, ledger, pseudonyms, snapshot_table
 from horizonlog.session import fresh_name, fresh_work_dir
 from horizonlog.sources.tables import (read_line_items, read_log_file_lines, read_run_requests,
                                       table_path)
@@ -162,6 +164,10 @@ def invalid_value_report(spark, tables_dir) -> DataFrame:
     return quality.invalid_value_report(_lines(spark, tables_dir))
 
 
+def incomplete_export_days(spark, tables_dir) -> DataFrame:
+    return quality.incomplete_export_days(_lines(spark, tables_dir))
+
+
 def customer_log_checks(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
     return quality.customer_log_checks(_lines(spark, tables_dir), as_of)
 
@@ -216,6 +222,10 @@ def monthly_cohort_summary(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFra
     return analytics.monthly_cohort_summary(_lines(spark, tables_dir), as_of)
 
 
+def discount_customer_value(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    return analytics.discount_customer_value(_lines(spark, tables_dir), as_of)
+
+
 def cohort_retention_matrix(spark, tables_dir) -> DataFrame:
     return analytics.cohort_retention_matrix(_lines(spark, tables_dir))
 
@@ -399,3 +409,26 @@ def customer_history_versions(spark, tables_dir) -> DataFrame:
 def customer_data_erasure(spark, tables_dir, emails=(erasure.ERASED_EMAIL,)) -> DataFrame:
     """Write the tables to a new folder without the customers, and report what went."""
     return erasure.erase_customers(spark, tables_dir, fresh_work_dir(spark, "erased"), list(emails))
+
+
+def pseudonymised_share(spark, tables_dir, secret=None) -> DataFrame:
+    """Write a copy of the tables with pseudonyms to a new folder; its line items.
+
+    Without a ``secret``, a random one makes pseudonyms that hold for this copy alone.
+    """
+    if secret is None:
+        secret = secrets.token_hex(32)
+    return pseudonyms.share_tables(spark, tables_dir, fresh_work_dir(spark, "shared"), secret)
+
+
+# --- returns and books --------------------------------------------------------
+
+def returns_matched_to_purchases(spark, tables_dir) -> DataFrame:
+    return returns.returns_matched_to_purchases(_lines(spark, tables_dir))
+
+
+def monthly_revenue_ledger(spark, tables_dir, as_of=DEFAULT_RUN_DATE,
+                           close_day=ledger.CLOSE_DAY) -> DataFrame:
+    """A new ledger with everything that arrived before the run date."""
+    return ledger.update_ledger(spark, _lines(spark, tables_dir), fresh_work_dir(spark, "ledger"),
+                                as_of, close_day)

@@ -20,8 +20,8 @@ from horizonlog.functions.calendar import order_week
 from horizonlog.functions.parsing import huge_money, money, money_total
 from horizonlog.operators.metrics import (customer_day_facts, customer_totals, log_from_totals,
                                           order_day_facts)
-from horizonlog.operators.prepare import (customer_lines, line_item_problems, typed_line_items,
-                                          with_typed_columns)
+from horizonlog.operators.prepare import (customer_lines, latest_versions, line_item_problems,
+                                          typed_line_items, with_typed_columns)
 from horizonlog.schema import RAW_LINE_ITEM_SCHEMA
 from horizonlog.streaming.exactly_once import BatchTables, new_attempt
 from horizonlog.streaming.versioned import VersionedTables
@@ -193,18 +193,6 @@ def current_item_tables(spark: SparkSession, root: str) -> VersionedTables:
         RAW_LINE_ITEM_SCHEMA.fields + [T.StructField("part", T.IntegerType())])})
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
-    """One row per line item: its version that arrived last, whole and unchanged.
-
-    Of different versions with the same arrival time, the one with the greatest
-    values stays, compared column by column as text, NULL lowest.
-    """
-    versions = ["ingested_at"] + [c for c in RAW_LINE_ITEM_SCHEMA.names
-                                  if c not in ("line_item_id", "ingested_at")]
-    return (lines.groupBy("line_item_id").agg(F.max(F.struct(*versions)).alias("latest"))
-            .select("line_item_id", "latest.*").select(*RAW_LINE_ITEM_SCHEMA.names))
-
-
 def start_current_line_items(stream: DataFrame, root: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Keep one current row per line item while exports deliver lines again or corrected.

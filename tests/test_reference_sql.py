@@ -11,11 +11,11 @@ import pytest
 from horizonlog import runners
 from horizonlog.operators import (analytics, approx, cohorts, metrics, prepare, quality,
                                   snapshots)
-from horizonlog.plans import backfill, daily_job, erasure, history, snapshot_table
+from horizonlog.plans import backfill, daily_job, erasure, history, ledger, snapshot_table
 from tests.compare import assert_same_rows
 
 SQL_MODULES = [prepare, metrics, cohorts, quality, analytics, snapshots, approx,
-               snapshot_table, daily_job, backfill, history, erasure]
+               snapshot_table, daily_job, backfill, history, erasure, ledger]
 
 # Runs that replay hundreds of run dates are covered at sf0.001 only.
 HEAVY = {"snapshot_backfill"}
