@@ -5,7 +5,8 @@ feasible functions give a lower bound on the sequences each partition needs.
 Where the packing meets the bound it is proven best and stays; partitions with
 a gap hand the documents of their sequences with free space on, and so does
 every partition with its emptiest sequence. Those documents are mixed and
-packed again, in fewer partitions each round.
+packed again, in as many partitions as they fill. After a few rounds only the
+emptiest sequences are handed on, until one partition holds what is left.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from horizonlog.session import materialize
 
 # Tokens dealt into one partition, on average.
 PARTITION_TOKENS = 1 << 24
+# Rounds after which partitions with a gap hand on all their sequences with free space.
+EXCHANGES = 3
 
 
 def token_pieces(docs: DataFrame, capacity: int, end_id: int,
@@ -134,34 +137,31 @@ def pack_pieces(pieces: DataFrame, capacity: int,
     waiting, done, turn = rows.select("_item", "length"), None, 0
     while True:
         tokens = waiting.agg(F.sum("length")).first()[0] or 0
-        n_parts = math.ceil(tokens / partition_tokens) if turn == 0 \
-            else min(math.ceil(tokens / partition_tokens), -(-n_parts // 2))
-        n_parts, last = max(n_parts, 1), n_parts <= 1
-        packed = materialize(_pack_partitions(waiting, capacity, n_parts, turn, last), "packing")
-        settled = packed.where("settled").drop("settled")
+        n_parts = max(math.ceil(tokens / partition_tokens), 1)
+        packed = materialize(_pack_partitions(waiting, capacity, n_parts, turn), "packing")
+        stays = F.lit(n_parts == 1) | ~F.col("emptiest") & ~(F.col("gap") & F.lit(turn < EXCHANGES))
+        settled = packed.where(stays).drop("emptiest", "gap")
         done = settled if done is None else done.unionByName(settled)
-        if last:
+        if n_parts == 1:
             break
-        waiting, turn = packed.where("not settled").select("_item", "length"), turn + 1
+        waiting, turn = packed.where(~stays).select("_item", "length"), turn + 1
     return rows.join(done.drop("length"), "_item").drop("_item")
 
 
-def _pack_partitions(items: DataFrame, capacity: int, n_parts: int, turn: int,
-                     last: bool) -> DataFrame:
+def _pack_partitions(items: DataFrame, capacity: int, n_parts: int, turn: int) -> DataFrame:
+    """Pack each partition; marks its emptiest sequence, and free space it might not need."""
     def pack(key, table):
         lengths = table.column("length").to_numpy()
         sequence, offset, fill = best_fit(lengths, capacity)
-        settled = np.ones(len(fill), dtype=bool)
-        if not last:
-            settled[np.argmin(fill)] = False
-            if len(fill) > lower_bound(lengths, capacity):
-                settled &= fill == capacity
+        gap = (fill < capacity) & (len(fill) > lower_bound(lengths, capacity))
         number = ((turn << 24) + key[0].as_py() << 32) + sequence
         return pa.table({"_item": table.column("_item"), "length": table.column("length"),
                          "sequence_id": pa.array(number, pa.int64()),
                          "offset": pa.array(offset, pa.int64()),
-                         "settled": pa.array(settled[sequence])})
+                         "emptiest": pa.array(sequence == np.argmin(fill)),
+                         "gap": pa.array(gap[sequence])})
 
     return items.withColumn("part", F.pmod(F.xxhash64("_item", F.lit(turn)), F.lit(n_parts))) \
         .groupBy("part").applyInArrow(
-            pack, "_item bigint, length bigint, sequence_id bigint, offset bigint, settled boolean")
+            pack, "_item bigint, length bigint, sequence_id bigint, offset bigint, "
+                  "emptiest boolean, gap boolean")

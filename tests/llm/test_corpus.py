@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from horizonlog.llm import (ngram_join, packing, piece_sampling, posting_lists, sharding,
                             token_files)
@@ -131,6 +132,34 @@ def test_packing_is_gapless_and_near_the_bound(docs):
     assert packing.pack_pieces(pieces.limit(0), 512).count() == 0
 
 
+def test_packing_never_gathers_awkward_lengths_in_one_partition(spark):
+    """Lengths that leave free space in almost every sequence."""
+    draw = np.random.default_rng(2)
+    lengths = draw.integers(900, 1400, 6000)
+    pieces = spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)],
+                                   "doc_id bigint, length bigint")
+    rows = packing.pack_pieces(pieces, 4096, partition_tokens=400_000).toPandas()
+    assert sorted(rows["doc_id"]) == list(range(len(lengths)))
+    fill = rows.groupby("sequence_id")["length"].sum()
+    assert fill.max() <= 4096
+    assert len(fill) <= 1.01 * len(np.unique(packing.best_fit(lengths, 4096)[0]))
+    # the upper half of a sequence's number names the partition that packed it
+    assert fill.groupby(fill.index // 2 ** 32).sum().max() < 2 * 400_000
+
+
+def test_pieces_are_those_of_the_tokenizer(docs):
+    ids_of = Tokenizer.from_file(vocabulary_path(None)).encode
+    expected = {}
+    for r in docs.collect():
+        ids = np.array(ids_of(r["text"] or "", add_special_tokens=False).ids + [1], dtype="<u4")
+        for piece, start in enumerate(range(0, len(ids), 512)):
+            part = ids[start:start + 512]
+            expected[r["doc_id"], piece] = (start, len(part), zlib.crc32(part.tobytes()))
+    got = {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids_crc32"])
+           for r in packing.token_pieces(docs, 512, end_id=1).collect()}
+    assert got == expected
+
+
 def test_lower_bound_counts_items_that_cannot_share():
     assert packing.lower_bound(np.array([60] * 5), 100) == 5
     assert packing.lower_bound(np.array([40] * 5), 100) == 3
