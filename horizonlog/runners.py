@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from horizonlog.config import DEFAULT_RUN_DATE
 from horizonlog.operators import (analytics, approx, cohorts, forecast, metrics, models, prepare,
-                                  quality, returns, snapshots)
+                                  quality, recommend, returns, snapshots)
 from horizonlog.plans import backfill, daily_job, erasure, history, ledger, pseudonyms, snapshot_table
 from horizonlog.session import fresh_name, fresh_work_dir
 from horizonlog.sources.tables import (read_line_items, read_log_file_lines, read_run_requests,
@@ -392,6 +392,14 @@ def sku_forecast_errors(spark, tables_dir, as_of="2024-12-01") -> DataFrame:
     return forecast.sku_forecast_errors(_lines(spark, tables_dir), as_of)
 
 
+def product_recommendations(spark, tables_dir, as_of=DEFAULT_RUN_DATE) -> DataFrame:
+    return recommend.product_recommendations(_lines(spark, tables_dir), as_of)
+
+
+def recommendation_hits(spark, tables_dir, as_of="2024-10-01") -> DataFrame:
+    return recommend.recommendation_hits(_lines(spark, tables_dir), as_of)
+
+
 # --- published history --------------------------------------------------------
 
 def snapshot_history_load(spark, tables_dir) -> DataFrame:
