@@ -4,8 +4,9 @@ Every document is measured once, with column functions only. Mergeable KLL
 sketches of the measures are kept per language and source, and each pair's
 limits are read from its own sketches: a measure may lie so many times the
 typical spread above the median. The spread is taken below the median, where
-junk has no part in it. Pairs with few documents go by their language. One set of rules thus suits tables, code and
-prose, and no cutoff has to be tuned by hand for a new source.
+junk has no part in it. The fewer documents a pair has, the more it goes by its
+language. One set of rules thus suits tables, code and prose, and no cutoff has
+to be tuned by hand for a new source.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ RATIOS = {
 # How many distances from lower quartile to median a measure may lie above the median.
 SPREADS = 8.0
 
-# A group of fewer documents says too little about what is normal in it.
-LEAST_DOCUMENTS = 20
+# The limits of a group of this many documents count half; those of all documents it is
+# part of make up the rest. With the square of its size, a group soon has its own way.
+HALF_TRUSTED = 10.0
 
 # Groups up to this many are broadcast; beyond it the limits are joined by shuffle.
 _MOST_BROADCAST = 200_000
@@ -115,9 +117,9 @@ def judge_documents(measured: DataFrame) -> DataFrame:
 def quality_limits(rated: DataFrame) -> DataFrame:
     """The highest ratios allowed per language and source, from KLL sketches.
 
-    Documents that fail outright don't shape the limits. A pair with under
-    ``LEAST_DOCUMENTS`` others has the limits of its language, and those of all
-    documents if the language has too few as well.
+    Documents that fail outright don't shape the limits. A pair's own limits are
+    mixed with those of its language, and these with those of all documents; the
+    more documents a group has, the more its own limits count.
     """
     sketches = rated.where("not base_failed") \
         .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
@@ -138,10 +140,16 @@ def quality_limits(rated: DataFrame) -> DataFrame:
     languages = limits.where("level = 1").select(
         F.col("_lang").alias("of"), F.col("n").alias("lang_n"), F.col("most").alias("lang_most"))
     total = limits.where("level = 3").select(F.col("most").alias("total_most"))
-    most = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col("most")) \
-        .when(F.col("lang_n") >= LEAST_DOCUMENTS, F.col("lang_most")).otherwise(F.col("total_most"))
+
+    def mixed(n, own, wider):
+        trust = 1 / (1 + F.pow(HALF_TRUSTED / F.col(n), F.lit(2.0)))
+        return F.struct(*((trust * F.col(own)[field] + (1 - trust) * F.col(wider)[field])
+                          .alias(field) for field in (f"_most_{name}" for name in RATIOS)))
+
     return pairs.join(F.broadcast(languages), F.col("_lang").eqNullSafe(F.col("of"))) \
-        .crossJoin(F.broadcast(total)).withColumn("most", most).select("_lang", "_source", "most.*")
+        .crossJoin(F.broadcast(total)) \
+        .withColumn("lang_most", mixed("lang_n", "lang_most", "total_most")) \
+        .withColumn("most", mixed("n", "most", "lang_most")).select("_lang", "_source", "most.*")
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:

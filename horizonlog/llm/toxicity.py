@@ -256,7 +256,8 @@ def _learn_insults(texts: DataFrame, share: float = 0.01, odds: float = 30.0
     A term has at least three toxic texts and a ``share`` of them all, and
     ``odds`` times as large a part of them as of other texts, half a text added
     to each count. A stem has 4 to 6 letters and at least three forms, none of
-    which makes up over half of it. At most 2000 terms, the most frequent, are kept.
+    which makes up over half of it. As each term has its share of the toxic texts, there
+    are at most ``1 / share`` times as many terms as words in a usual text.
     """
     def keyed(batches):
         for batch in batches:
@@ -296,7 +297,7 @@ def _learn_insults(texts: DataFrame, share: float = 0.01, odds: float = 30.0
              F.count_if(F.col("toxic") > 0).alias("forms"), F.max("toxic").alias("most")) \
         .where("forms >= 3 and 2 * most <= toxic")
     top = [F.desc("toxic"), "term"]
-    found = [t.where(telling).select(F.col(c).alias("term"), "toxic").orderBy(*top).limit(1000)
+    found = [t.where(telling).select(F.col(c).alias("term"), "toxic").orderBy(*top)
              for t, c in ((words, "word"), (stems, "stem"))]
     return tuple([r["term"] for r in f.collect()] for f in found)
 
