@@ -31,7 +31,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -242,12 +242,16 @@ def customers_on_days(raw: DataFrame, days: list[dt.date], as_of=DEFAULT_RUN_DAT
     Features use only lines ordered and received by that day. ``churned`` is 1
     when no line received before ``as_of`` was ordered in the ``window`` days
     after it. Lines are first reduced to calendar days, so a customer with very
-    many lines stays a small group.
+    many lines stays a small group. Features are logarithms in steps of a tenth, so
+    customers who differ little are equal.
     """
     received = F.to_date("ingested_at")
     facts = (customer_lines(known_lines(raw, as_of))
              .groupBy("email", "order_day", F.greatest("order_day", received).alias("known_day"))
-             .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")))
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
+             # of the rows of one order day, the first known stands for the day in counts
+             .withColumn("counts", F.col("known_day") == F.min("known_day").over(
+                 Window.partitionBy("email", "order_day"))))
     ordered, known = F.col("order_day"), F.col("known_day")
 
     def follows(day):
@@ -259,29 +263,48 @@ def customers_on_days(raw: DataFrame, days: list[dt.date], as_of=DEFAULT_RUN_DAT
     customers = per_day.groupBy("email", "day").agg(
         F.min(F.when(past, ordered)).alias("first_day"),
         F.max(F.when(past, ordered)).alias("last_day"),
-        F.size(F.collect_set(F.when(past, ordered))).alias("order_days"),
-        F.size(F.collect_set(F.when(past & (ordered > F.date_sub(day, 2 * window)), ordered)))
+        F.count_if(past & F.col("counts")).alias("order_days"),
+        F.count_if(past & F.col("counts") & (ordered > F.date_sub(day, 2 * window)))
         .alias("recent_days"),
         F.sum(F.when(past, F.col("lines"))).alias("lines"),
         F.sum(F.when(past, F.col("revenue"))).alias("spend"),
         F.max(follows(day).cast("int")).alias("stayed")).where("first_day IS NOT NULL")
-    tenure = F.datediff("day", "first_day")
+
+    def graded(value):
+        return F.round(value, 1)
+
+    tenure = graded(F.log1p(F.datediff("day", "first_day")))
     # amounts beyond any real spend must not reach the optimiser as infinities
     spend = F.least(F.greatest(F.coalesce("spend", F.lit(0.0)), F.lit(0.0)), F.lit(1e12))
     return customers.select(
-        "email", "day", F.log1p(F.datediff("day", "last_day")).alias("log_recency"),
-        F.log1p(tenure).alias("log_tenure"), F.log("order_days").alias("log_order_days"),
-        F.log1p("recent_days").alias("log_recent_days"),
-        F.log(F.col("order_days") / (tenure + window)).alias("log_pace"),
-        F.log1p(spend).alias("log_spend"), F.log1p("lines").alias("log_lines"),
+        "email", "day", graded(F.log1p(F.datediff("day", "last_day"))).alias("log_recency"),
+        tenure.alias("log_tenure"), graded(F.log("order_days")).alias("log_order_days"),
+        graded(F.log1p("recent_days")).alias("log_recent_days"),
+        graded(F.log(F.col("order_days") / (F.expm1(tenure) + window))).alias("log_pace"),
+        graded(F.log1p(spend)).alias("log_spend"), graded(F.log1p("lines")).alias("log_lines"),
         (1.0 - F.col("stayed")).alias("churned"))
 
 
 def churn_model(seed: int = 5) -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="churned", maxIter=20, maxDepth=4,
-                      stepSize=0.2, seed=seed)])
+        GBTClassifier(featuresCol="features", labelCol="churned", weightCol="customers",
+                      maxIter=20, maxDepth=4, stepSize=0.2, seed=seed)])
+
+
+def alike(examples: DataFrame) -> DataFrame:
+    """One row for all examples with equal features and outcome; ``customers`` counts them."""
+    return (examples.groupBy(*CHURN_FEATURES, "churned")
+            .agg(F.count(F.lit(1)).cast("double").alias("customers")))
+
+
+def fit_churn(examples: DataFrame):
+    """Learn from every example. Those alike are passed once, with their number as weight.
+
+    Training goes over its rows a hundred times, and their number levels off as
+    customers become more.
+    """
+    return churn_model().fit(materialize(alike(examples), "churn-examples"))
 
 
 def churn_holdout(examples: DataFrame) -> dict:
@@ -295,7 +318,7 @@ def churn_holdout(examples: DataFrame) -> dict:
         p = F.least(F.greatest(p, F.lit(1e-12)), F.lit(1 - 1e-12))
         return F.avg(-F.log(F.when(F.col("churned") == 1, p).otherwise(1 - p)))
 
-    scored = churn_model().fit(train).transform(test)
+    scored = fit_churn(train).transform(test)
     row = scored.agg(F.count(F.lit(1)).alias("customers"),
                      loss(_churn_probability()).alias("model"),
                      loss(F.lit(rate)).alias("constant")).first()
@@ -330,7 +353,7 @@ def churn_prediction(raw: DataFrame, log_lines: DataFrame, as_of=DEFAULT_RUN_DAT
         return current.select("email", F.lit(rate).cast("double").alias("churn_probability"))
     if any(0 < r.rate < 1 for r in outcomes[:-1]):
         log.info("churn, mean log loss on the held-out day: %s", churn_holdout(examples))
-    return churn_model().fit(examples).transform(current).select(
+    return fit_churn(examples).transform(current).select(
         "email", _churn_probability().alias("churn_probability"))
 
 

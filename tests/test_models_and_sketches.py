@@ -147,3 +147,10 @@ def test_hypergeometric_series_is_summed_to_its_end():
     assert np.allclose(models.hyp2f1(1.0, 1.0, 2.0, z), -np.log1p(-z) / z, rtol=1e-10)
     with pytest.raises(ValueError):
         models.hyp2f1(1.0, 1.0, 2.0, 1.0)
+
+
+def test_churn_examples_alike_are_learned_from_once_by_weight(raw):
+    examples = models.customers_on_days(raw, [dt.date(2023, 12, 31), dt.date(2024, 6, 30)], AS_OF)
+    groups = models.alike(examples).agg(F.count("*").alias("rows"),
+                                        F.sum("customers").alias("customers")).first()
+    assert groups.customers == examples.count() > 2 * groups.rows
