@@ -36,3 +36,10 @@ def test_customer_log_plan(spark, sf001):
 def test_point_in_time_pushes_arrival_filter(spark, sf001):
     df = metrics.point_in_time_customer_log(read_line_items(spark, sf001), "2024-07-01")
     assert "LessThan(ingested_at,2024-07-01T00:00)" in _formatted(df)
+
+
+def test_customer_totals_are_added_up_in_sorted_order(spark, sf001):
+    # a hash aggregate would keep wide totals of all of a task's customers in memory
+    text = _formatted(metrics.customer_log(read_line_items(spark, sf001), "2024-12-31"))
+    last = [line for line in text.split("\n\n", 1)[0].splitlines() if "Aggregate" in line][0]
+    assert "SortAggregate" in last
