@@ -10,10 +10,11 @@ week, item or customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from horizonlog.config import DEFAULT_RUN_DATE, HORIZONS
 from horizonlog.functions.calendar import order_week
@@ -282,28 +283,28 @@ def read_weekly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 # --- first-seen customers ------------------------------------------------------------
 
-class _FirstLine(StatefulProcessor):
-    """Lets a customer's first line item through, and nothing of that customer after it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._seen = handle.getValueState("seen", "seen boolean")
-
-    def handleInputRows(self, key, rows, timerValues):
-        if not self._seen.exists():
-            self._seen.update((True,))
-            first_seen_at, line_item_id = min((r.first_seen_at, r.line_item_id) for r in rows)
-            yield Row(email=key[0], first_seen_at=first_seen_at, line_item_id=line_item_id)
-
-    def close(self) -> None:
-        pass
-
-
 def _first_of_each(frames):
     """The earliest line of every customer in each Arrow batch."""
     for frame in frames:
         yield frame.sort_values(["first_seen_at", "line_item_id"]).drop_duplicates("email")
 
 
+def _first_of_all(frames):
+    """The earliest line of every customer in a partition."""
+    first, waiting, rows = None, [], 0
+    for frame in frames:
+        waiting.append(frame)
+        rows += len(frame)
+        # merged whenever as much has come in as is kept, so each row is sorted a few times
+        if rows > max(100_000, 0 if first is None else len(first)):
+            first, = _first_of_each([pd.concat([first, *waiting])])
+            waiting, rows = [], 0
+    if waiting:
+        first, = _first_of_each([pd.concat([first, *waiting])])
+    if first is not None:
+        yield first
+
+
 def start_first_seen_customers(stream: DataFrame, root: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
     """Emit each customer once, when their first line item arrives.
@@ -319,7 +320,9 @@ def start_first_seen_customers(stream: DataFrame, root: str, checkpoint: str,
     first = (stream.where(F.col("email") != "")
              .select("email", F.col("ingested_at").alias("first_seen_at"), "line_item_id")
              .mapInPandas(_first_of_each, schema)
-             .groupBy("email").transformWithState(_FirstLine(), schema, "Append", "None"))
+             .repartition("email").mapInPandas(_first_of_all, schema)
+             # one row per customer of the batch is left; those seen before are dropped
+             .dropDuplicates(["email"]))
     writer = (first.writeStream.format("parquet").option("path", f"{root}/first_seen")
               .option("checkpointLocation", checkpoint).queryName("first_seen_customers"))
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from horizonlog.operators import analytics, metrics, prepare
@@ -159,3 +160,13 @@ def test_replayed_batch_is_not_counted_twice(spark):
     half = new_attempt()                    # batch 1 writes but crashes before committing
     tables.append("t", df, 1, half)
     assert sorted(r.k for r in tables.read("t").collect()) == ["a", "b"]
+
+
+def test_first_lines_are_found_a_partition_at_a_time():
+    frames = [pd.DataFrame({"email": emails, "first_seen_at": pd.to_datetime(days),
+                            "line_item_id": ids})
+              for emails, days, ids in [(["a", "b"], ["2024-01-02", "2024-01-02"], [5, 6]),
+                                        (["b", "a"], ["2024-01-02", "2024-01-03"], [4, 1])]]
+    first, = jobs._first_of_all(frames)
+    assert dict(zip(first["email"], first["line_item_id"])) == {"a": 5, "b": 4}
+    assert not list(jobs._first_of_all([]))
