@@ -87,7 +87,10 @@ def returns_matched_to_purchases(raw: DataFrame) -> DataFrame:
                      F.col("quantity_value").alias("quantity"),
                      F.least(F.abs("quantity_value"), F.lit(MOST_UNITS)).cast(UNITS).alias("units"))
              .where("units > 0"))
-    lines = materialize(unit_numbers(materialize(items, "current-items")), "unit-numbers")
+    items = materialize(items, "current-items")
+    # most products are never returned, so their purchases match nothing
+    returned = items.where("quantity < 0").select(*PRODUCT).distinct()
+    lines = materialize(unit_numbers(items.join(returned, PRODUCT, "left_semi")), "unit-numbers")
     purchases, returns = lines.where("quantity > 0"), lines.where("quantity < 0")
 
     # as many entries as days on which the customer bought the product

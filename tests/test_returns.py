@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from horizonlog.operators import returns
 from horizonlog.operators.prepare import customer_lines, latest_versions
 from horizonlog.operators.returns import returns_matched_to_purchases
 from horizonlog.schema import RAW_LINE_ITEM_SCHEMA
@@ -84,3 +85,14 @@ def test_whole_tables(spark, odd, sf001):
 
 def test_no_lines(spark):
     assert returns_matched_to_purchases(_lines(spark, [])).count() == 0
+
+
+def test_products_never_returned_are_not_numbered(spark, monkeypatch):
+    numbered, unit_numbers = [], returns.unit_numbers
+    monkeypatch.setattr(returns, "unit_numbers",
+                        lambda items: numbered.append(items.count()) or unit_numbers(items))
+    found = returns.returns_matched_to_purchases(_lines(spark, [
+        (1, "a@x.test", 1, "2", "5"), (2, "a@x.test", 2, "-1", "5"), (3, "b@x.test", 1, "1", "5")]))
+    assert [(r.return_line_item_id, r.purchase_line_item_id, r.refund)
+            for r in found.collect()] == [(2, 1, 5.0)]
+    assert numbered == [2]
