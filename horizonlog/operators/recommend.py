@@ -12,6 +12,7 @@ set. A set is no larger than the catalogue, however many lines a customer has.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,11 +70,19 @@ def companions(sets: DataFrame, n_customers: int) -> DataFrame:
             .select("owned", "sku", (F.col("both") / F.col("owned_by")).alias("chance")))
 
 
-def recommend(owned: DataFrame, personal: bool = True) -> DataFrame:
-    """``rank`` 1 to 5 of each customer's likeliest products; fewer if none are left.
+class ProductSets(NamedTuple):
+    """What offers are made from: see ``product_sets``."""
+
+    candidates: DataFrame
+    customers: DataFrame
+    sets: DataFrame
+    n_customers: int
+
+
+def product_sets(owned: DataFrame) -> ProductSets:
+    """Ranked products, each customer's ``set_id``, and every different set of products.
 
-    ``owned`` comes from ``owned_products``. Without ``personal``, everyone is offered
-    what most customers bought lately, apart from what they own.
+    ``owned`` comes from ``owned_products``.
     """
     candidates = materialize(ranked_candidates(owned), "candidates")
     customers = materialize(
@@ -84,8 +93,16 @@ def recommend(owned: DataFrame, personal: bool = True) -> DataFrame:
     sets = materialize(customers.groupBy("set_id").agg(
         F.any_value("skus").alias("skus"), F.any_value("places").alias("places"),
         F.count("*").alias("n")), "product-sets")
-    n_customers = customers.count()
+    return ProductSets(candidates, customers.select("email", "set_id"), sets, customers.count())
 
+
+def recommend(products: ProductSets, personal: bool = True) -> DataFrame:
+    """``rank`` 1 to 5 of each customer's likeliest products; fewer if none are left.
+
+    Without ``personal``, everyone is offered what most customers bought lately, apart
+    from what they own.
+    """
+    candidates, customers, sets, n_customers = products
     # among the first places there are always enough that a set doesn't hold
     free = F.array_except(F.sequence(F.lit(1), F.size("places") + OFFERS), "places")
     offers = (sets.select("set_id", F.explode(F.slice(free, 1, OFFERS)).alias("place"))
@@ -101,7 +118,7 @@ def recommend(owned: DataFrame, personal: bool = True) -> DataFrame:
     likeliest = Window.partitionBy("set_id").orderBy(F.desc("chance"), "place")
     chosen = (offers.groupBy("set_id", "sku", "place").agg(F.max("chance").alias("chance"))
               .withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= OFFERS))
-    return customers.select("email", "set_id").join(chosen, "set_id").select("email", "rank", "sku")
+    return customers.join(chosen, "set_id").select("email", "rank", "sku")
 
 
 def product_recommendations(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame:
@@ -110,7 +127,7 @@ def product_recommendations(raw: DataFrame, as_of=DEFAULT_RUN_DATE) -> DataFrame
     Only lines known by ``as_of`` count. Products that the customer has, or that nobody
     bought in the 120 days before, aren't offered.
     """
-    return recommend(materialize(owned_products(raw, as_of), "owned-products"))
+    return recommend(product_sets(materialize(owned_products(raw, as_of), "owned-products")))
 
 
 def recommendation_hits(raw: DataFrame, as_of) -> DataFrame:
@@ -127,9 +144,13 @@ def recommendation_hits(raw: DataFrame, as_of) -> DataFrame:
               .select("email", "sku").distinct())
     new = materialize(bought.join(owned.select("email").distinct(), "email", "left_semi")
                       .join(owned, ["email", "sku"], "left_anti"), "new-purchases")
+    products = product_sets(owned)
+    # only who bought something new can have found it among the offers
+    products = products._replace(customers=materialize(products.customers.join(
+        new.select("email").distinct(), "email", "left_semi"), "new-buyers"))
     rows = new.select("email").distinct()
     for name, personal in (("offered", True), ("most_sold", False)):
-        hits = recommend(owned, personal).join(new, ["email", "sku"], "left_semi") \
+        hits = recommend(products, personal).join(new, ["email", "sku"], "left_semi") \
             .select("email", F.lit(1).alias(name)).distinct()
         rows = rows.join(hits, "email", "left")
     return rows.agg(F.lit(first).alias("as_of"), F.count("*").alias("customers"),

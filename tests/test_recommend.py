@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from horizonlog.operators import recommend
 from horizonlog.operators.recommend import product_recommendations, recommendation_hits
 from horizonlog.schema import RAW_LINE_ITEM_SCHEMA
 from horizonlog.sources.tables import read_line_items
@@ -60,3 +61,11 @@ def test_past_offers_are_bought_as_often_as_what_sold_most(spark, sf001, as_of):
     result = recommendation_hits(read_line_items(spark, sf001), as_of).first()
     assert result.customers >= 100
     assert result.offered_share >= 0.95 * result.most_sold_share > 0
+
+
+def test_both_kinds_of_offers_share_the_customers_product_sets(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(recommend, "materialize",
+                        lambda df, purpose: stored.append(purpose) or df)
+    recommendation_hits(_bought(spark, [("a@x.test", "A", 3), ("a@x.test", "B", -3)]), "2024-07-01")
+    assert stored.count("product-sets") == stored.count("customer-products") == 1
