@@ -150,7 +150,9 @@ def test_hypergeometric_series_is_summed_to_its_end():
 
 
 def test_churn_examples_alike_are_learned_from_once_by_weight(raw):
-    examples = models.customers_on_days(raw, [dt.date(2023, 12, 31), dt.date(2024, 6, 30)], AS_OF)
-    groups = models.alike(examples).agg(F.count("*").alias("rows"),
-                                        F.sum("customers").alias("customers")).first()
-    assert groups.customers == examples.count() > 2 * groups.rows
+    examples = models.customers_on_days(raw, [dt.date(2023, 12, 31)], AS_OF).persist()
+    once, twice = (models.alike(rows).agg(F.count("*"), F.sum("customers")).first()
+                   for rows in (examples, examples.unionByName(examples)))
+    assert once[1] == examples.count() > once[0]
+    assert tuple(twice) == (once[0], 2 * once[1])
+    examples.unpersist()
