@@ -194,6 +194,16 @@ def current_item_tables(spark: SparkSession, root: str) -> VersionedTables:
         RAW_LINE_ITEM_SCHEMA.fields + [T.StructField("part", T.IntegerType())])})
 
 
+def latest_of_parts(lines: DataFrame, parts: list[int]) -> DataFrame:
+    """The latest version of every line item, each part whole in one task.
+
+    The task that finds a part's versions can write them too, so lines are shuffled
+    once. The range of ids that a part holds bounds what a task gets.
+    """
+    gathered = lines.repartitionById(max(parts) - min(parts) + 1, "part")
+    return latest_versions(gathered, ("part", "line_item_id"))
+
+
 def start_current_line_items(stream: DataFrame, root: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Keep one current row per line item while exports deliver lines again or corrected.
@@ -209,12 +219,12 @@ def start_current_line_items(stream: DataFrame, root: str, checkpoint: str,
         before = tables.latest()
         if before.batch_id >= batch_id:
             return
-        arrived = latest_versions(batch).withColumn("part", part).persist()
+        arrived = batch.withColumn("part", part)
         parts = [r["part"] for r in arrived.select("part").distinct().collect()]
-        stored = tables.read("items", before, parts)
-        current = latest_versions(stored.unionByName(arrived)).withColumn("part", part)
-        tables.publish(before, batch_id, replaced={"items": (current, parts)})
-        arrived.unpersist()
+        if not parts:
+            return
+        current = latest_of_parts(tables.read("items", before, parts).unionByName(arrived), parts)
+        tables.publish(before, batch_id, replaced={"items": (current, parts)}, gathered=True)
 
     return _start(stream, handle, checkpoint, "current_line_items", available_now)
 

@@ -67,32 +67,37 @@ class VersionedTables:
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}") \
             .parquet(*paths).select(*schema.names)
 
-    def write(self, name: str, rows: DataFrame) -> tuple[str, list[str]]:
+    def write(self, name: str, rows: DataFrame, gathered: bool = False) -> tuple[str, list[str]]:
         """Write rows into a new folder; returns it and the parts it has."""
         folder = uuid.uuid4().hex
         path = f"{self.root}/{name}/folder={folder}"
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schemas[name].fields]
-        # gathers each part in few files, and splits a part that is too large for one task
-        rows.select(*columns).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        rows = rows.select(*columns)
+        if not gathered:
+            # gathers each part in few files, and splits a part that is too large for one task
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").option("compression", "zstd").parquet(path)
         return folder, [p.removeprefix(_PART) for p in list_folder(self.spark, path)
                         if p.startswith(_PART)]
 
     def publish(self, before: Version, batch_id: int, added: dict[str, DataFrame] | None = None,
-                replaced: dict[str, tuple[DataFrame, list]] | None = None) -> None:
+                replaced: dict[str, tuple[DataFrame, list]] | None = None,
+                gathered: bool = False) -> None:
         """Write rows and make them current, all in one step.
 
         ``added`` rows join those of their parts. ``replaced`` gives a table's new
-        rows with the parts they stand for; such a part has no other rows then.
+        rows with the parts they stand for; such a part has no other rows then. Rows
+        are shuffled to gather each part, unless they are ``gathered`` already.
         """
         folders = {name: {part: list(x) for part, x in parts.items()}
                    for name, parts in before.folders.items()}
         for name, (rows, parts) in (replaced or {}).items():
-            folder, written = self.write(name, rows)
+            folder, written = self.write(name, rows, gathered)
             for part in parts:
                 folders.setdefault(name, {}).pop(str(part), None)
             folders.setdefault(name, {}).update({part: [folder] for part in written})
         for name, rows in (added or {}).items():
-            folder, written = self.write(name, rows)
+            folder, written = self.write(name, rows, gathered)
             for part in written:
                 folders.setdefault(name, {}).setdefault(part, []).append(folder)
         step = before.step + 1 if batch_id == before.batch_id else 0

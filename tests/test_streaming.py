@@ -4,6 +4,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from horizonlog.operators import analytics, metrics, prepare
 from horizonlog.schema import RAW_LINE_ITEM_SCHEMA
@@ -102,6 +103,16 @@ def test_current_line_items_in_any_order(spark, order):
         deliveries[1][0], deliveries[1][1], deliveries[1][2]]
 
 
+def test_versions_of_a_part_are_found_where_it_is_written(spark, capsys):
+    lines = spark.createDataFrame(sum(_versions(spark), []), RAW_LINE_ITEM_SCHEMA) \
+        .withColumn("part", (F.col("line_item_id") % 3 + 7).cast("int"))
+    current = jobs.latest_of_parts(lines, [7, 8, 9])
+    current.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    where = current.select("part", F.spark_partition_id()).collect()
+    assert sorted(r[0] for r in where) == [7, 8, 9] and len({r[1] for r in where}) == 3
+
+
 def test_a_batch_reads_the_parts_it_touches(spark):
     state = _run(spark, jobs.start_weekly_revenue)
     tables = jobs.weekly_tables(spark, state)
