@@ -51,6 +51,10 @@ ORDER_DAY_SCHEMA = T.StructType([
 # A customer's order facts and totals are stored in one of this many parts.
 CUSTOMER_PARTS = 64
 
+# Orders of one part are merged in up to this many tasks, so that a customer with a
+# large share of all orders doesn't hold up one.
+ORDER_SPREAD = 16
+
 # Line items are stored by ranges of this many ids. Exports number lines in order, so
 # a batch of new lines touches few of them. Beyond MOST_ITEM_PARTS ranges, parts
 # hold several each.
@@ -125,10 +129,28 @@ def customer_log_tables(spark: SparkSession, root: str, horizons=HORIZONS) -> Ve
 
 
 def _merged_order_days(facts: DataFrame) -> DataFrame:
-    return (facts.groupBy("email", "order_id", "order_day", "part")
+    """One row per (email, order, day), partitioned by part and ``spread``.
+
+    Every order is in one partition, so later steps on orders need no shuffle.
+    """
+    spread = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_SPREAD)).cast("int")
+    return (facts.withColumn("spread", spread).repartition("part", "spread")
+            .groupBy("part", "spread", "email", "order_id", "order_day")
             .agg(*(F.sum(c).alias(c) for c in ("rev", "rev_huge", "lines"))))
 
 
+def totals_of_parts(order_days: DataFrame, horizons=HORIZONS) -> DataFrame:
+    """Totals of all customers in some parts, each part whole in one task.
+
+    Order facts are shuffled once by order. A customer's days, which the calendar
+    bounds, are shuffled once more, to the task that can write their part.
+    """
+    days = customer_day_facts(_merged_order_days(order_days), ("part", "spread"))
+    days = (days.repartitionById(CUSTOMER_PARTS, "part").groupBy("part", "email", "order_day")
+            .agg(*(F.sum(c).alias(c) for c in ("rev", "rev_huge", "orders_started", "lines"))))
+    return customer_totals(days, horizons, ("part",))
+
+
 def start_incremental_customer_log(stream: DataFrame, root: str, checkpoint: str,
                                    horizons=HORIZONS,
                                    available_now: bool = True) -> StreamingQuery:
@@ -136,8 +158,8 @@ def start_incremental_customer_log(stream: DataFrame, root: str, checkpoint: str
 
     Customers are spread over parts by a hash of their email. A micro-batch adds
     its (email, order, day) facts to the parts it touches, computes the totals of
-    its own customers from all of their facts, and puts them in place of the old
-    ones. Facts pile up with the batches until ``compact_customer_log`` merges them.
+    these parts from all of their facts, and puts them in place of the old ones.
+    Facts pile up with the batches until ``compact_customer_log`` merges them.
     """
     tables = customer_log_tables(stream.sparkSession, root, horizons)
 
@@ -145,18 +167,10 @@ def start_incremental_customer_log(stream: DataFrame, root: str, checkpoint: str
         before = tables.latest()
         if before.batch_id >= batch_id:
             return
-        facts = (order_day_facts(customer_lines(batch))
-                 .withColumn("part", customer_part()).persist())
-        touched = facts.select("email").distinct()
-        parts = [r["part"] for r in facts.select("part").distinct().collect()]
-        history = _merged_order_days(tables.read("order_days", before, parts)
-                                     .join(touched, "email", "left_semi").unionByName(facts))
-        totals = (customer_totals(customer_day_facts(history), horizons)
-                  .withColumn("part", customer_part()))
-        others = tables.read("totals", before, parts).join(touched, "email", "left_anti")
-        tables.publish(before, batch_id, added={"order_days": facts},
-                       replaced={"totals": (others.unionByName(totals), parts)})
-        facts.unpersist()
+        facts = order_day_facts(customer_lines(batch)).withColumn("part", customer_part())
+        grown, parts = tables.add(before, "order_days", facts)
+        totals = totals_of_parts(tables.read("order_days", grown, parts), horizons)
+        tables.publish(grown, batch_id, replaced={"totals": (totals, parts)}, gathered=True)
 
     return _start(stream, handle, checkpoint, "incremental_customer_log", available_now)
 

@@ -80,6 +80,19 @@ class VersionedTables:
         return folder, [p.removeprefix(_PART) for p in list_folder(self.spark, path)
                         if p.startswith(_PART)]
 
+    def add(self, before: Version, name: str, rows: DataFrame,
+            gathered: bool = False) -> tuple[Version, list[str]]:
+        """Write rows that join those of their parts; returns these parts too.
+
+        The version returned can be read and published; until then, no reader sees it.
+        """
+        folder, written = self.write(name, rows, gathered)
+        folders = {n: {part: list(x) for part, x in parts.items()}
+                   for n, parts in before.folders.items()}
+        for part in written:
+            folders.setdefault(name, {}).setdefault(part, []).append(folder)
+        return Version(before.batch_id, before.step, folders), written
+
     def publish(self, before: Version, batch_id: int, added: dict[str, DataFrame] | None = None,
                 replaced: dict[str, tuple[DataFrame, list]] | None = None,
                 gathered: bool = False) -> None:
@@ -89,6 +102,8 @@ class VersionedTables:
         rows with the parts they stand for; such a part has no other rows then. Rows
         are shuffled to gather each part, unless they are ``gathered`` already.
         """
+        for name, rows in (added or {}).items():
+            before, _ = self.add(before, name, rows, gathered)
         folders = {name: {part: list(x) for part, x in parts.items()}
                    for name, parts in before.folders.items()}
         for name, (rows, parts) in (replaced or {}).items():
@@ -96,10 +111,6 @@ class VersionedTables:
             for part in parts:
                 folders.setdefault(name, {}).pop(str(part), None)
             folders.setdefault(name, {}).update({part: [folder] for part in written})
-        for name, rows in (added or {}).items():
-            folder, written = self.write(name, rows, gathered)
-            for part in written:
-                folders.setdefault(name, {}).setdefault(part, []).append(folder)
         step = before.step + 1 if batch_id == before.batch_id else 0
         rows = [(name, part, folder) for name, parts in folders.items()
                 for part, held in parts.items() for folder in held]

@@ -113,6 +113,22 @@ def test_versions_of_a_part_are_found_where_it_is_written(spark, capsys):
     assert sorted(r[0] for r in where) == [7, 8, 9] and len({r[1] for r in where}) == 3
 
 
+def test_totals_shuffle_order_facts_once_and_days_once(spark, capsys):
+    # made-up facts: one customer has nearly all orders
+    facts = spark.range(2000).selectExpr(
+        "if(id % 100 = 0, concat('c', id), 'shop@example.com') email", "string(id) order_id",
+        "date'2024-01-01' order_day", "decimal(1) rev", "double(null) rev_huge", "1L lines") \
+        .withColumn("part", jobs.customer_part())
+    totals = jobs.totals_of_parts(facts)
+    totals.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    orders = {r["email"]: r["lifetime_orders"] for r in totals.collect()}
+    assert len(orders) == 21 and orders["shop@example.com"] == 1980 and orders["c100"] == 1
+    days = metrics.customer_day_facts(jobs._merged_order_days(facts), ("part", "spread"))
+    shared = days.where("email = 'shop@example.com'").select("orders_started").collect()
+    assert len(shared) == jobs.ORDER_SPREAD and max(r[0] for r in shared) < 200
+
+
 def test_a_batch_reads_the_parts_it_touches(spark):
     state = _run(spark, jobs.start_weekly_revenue)
     tables = jobs.weekly_tables(spark, state)
