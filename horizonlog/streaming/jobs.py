@@ -190,7 +190,8 @@ def compact_customer_log(spark: SparkSession, root: str, horizons=HORIZONS) -> i
              if len(folders) > 1]
     if piled:
         merged = _merged_order_days(tables.read("order_days", before, piled))
-        tables.publish(before, before.batch_id, replaced={"order_days": (merged, piled)})
+        tables.publish(before, before.batch_id, replaced={"order_days": (merged, piled)},
+                       gathered=True)
     return len(piled)
 
 
