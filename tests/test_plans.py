@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from horizonlog.operators import metrics
+from horizonlog.operators import analytics, metrics
 from horizonlog.sources.tables import read_line_items
 
 
@@ -43,3 +43,10 @@ def test_customer_totals_are_added_up_in_sorted_order(spark, sf001):
     text = _formatted(metrics.customer_log(read_line_items(spark, sf001), "2024-12-31"))
     last = [line for line in text.split("\n\n", 1)[0].splitlines() if "Aggregate" in line][0]
     assert "SortAggregate" in last
+
+
+def test_customer_totals_are_added_up_in_sorted_order_without_emails_in_the_result(spark, sf001):
+    text = _formatted(analytics.horizon_maturity_counts(read_line_items(spark, sf001)))
+    # from the last step down: two aggregates count customers, the next adds up each one
+    kinds = re.findall(r"\b(\w*Aggregate)\b", text.split("\n\n", 1)[0])
+    assert kinds[2] == "SortAggregate"
